@@ -7,23 +7,43 @@ trade at ``time``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Prices are summed as decimals with this many fractional digits, so a mean is exact before its one
+# final rounding to a double: equal sets of prices always give equal means, whatever the order in
+# which partial sums meet. Values outside the decimal range fall back to a double mean.
+EXACT_SCALE = 18
+_EXACT_LIMIT = 1e12
+
+
+def exact_mean(value: Column) -> Column:
+    """Mean of non-null values, exact up to the final rounding; NaN if any value is NaN.
+
+    A double sum depends on the order of its terms, so two windows holding the same ticks could get
+    means differing in the last bit, which flips comparisons such as "the mean three bars ahead is
+    higher". Summing decimals is exact, so ties stay ties.
+    """
+    special = F.isnan(value) | (F.abs(value) >= F.lit(_EXACT_LIMIT))
+    exact = F.when(~special, value).cast(f"decimal(38,{EXACT_SCALE})")
+    return (F.when(F.count(F.when(special, 1)) > 0, F.avg(value))
+            .otherwise(F.avg(exact).cast("double")))
+
 
 def sliding_bars(ticks: DataFrame, window: str = "1 minute", slide: str = "10 seconds",
                  time_col: str = "ts", key: str = "symbol", value: str = "price",
-                 count_col: str | None = None) -> DataFrame:
+                 count_col: str | None = None, exact: bool = True) -> DataFrame:
     """Unweighted mean of ``value`` per key over epoch-aligned windows ``[start, start + window)``.
 
     Windows start every ``slide``, so each tick lies in ``window / slide`` of them; empty windows
     give no row. Nulls are ignored (all-null gives null), one NaN makes the mean NaN, and a null key
-    forms its own group. Works on batch and streaming frames. Catalyst expands each tick into its
+    forms its own group. ``exact`` sums as decimals (see ``exact_mean``); otherwise the mean is a plain
+    double average. Works on batch and streaming frames. Catalyst expands each tick into its
     windows and aggregates partially before the one shuffle on (window, key), so a busy key spreads
     over many windows rather than one task.
     """
     win = F.window(F.col(time_col), window, slide)
-    aggs = [F.avg(value).alias("ma1")]
+    aggs = [(exact_mean(F.col(value)) if exact else F.avg(value)).alias("ma1")]
     if count_col:
         aggs.append(F.count(F.lit(1)).alias(count_col))
     return (ticks.where(F.col(time_col).isNotNull())
@@ -33,6 +53,6 @@ def sliding_bars(ticks: DataFrame, window: str = "1 minute", slide: str = "10 se
 
 
 def tumbling_bars(ticks: DataFrame, window: str = "1 minute", time_col: str = "ts",
-                  key: str = "symbol", value: str = "price") -> DataFrame:
+                  key: str = "symbol", value: str = "price", exact: bool = True) -> DataFrame:
     """Mean price and tick count per key for each whole window (slide equal to the window)."""
-    return sliding_bars(ticks, window, window, time_col, key, value, count_col="ticks")
+    return sliding_bars(ticks, window, window, time_col, key, value, count_col="ticks", exact=exact)

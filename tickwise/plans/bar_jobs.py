@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators.audits import bar_coverage
 from tickwise.operators.cleaning import clean_bars as clean, cleaning_report as report
 from tickwise.operators.features import build_features as features_of, features_preview as earliest
+from tickwise.plans import sql_parts
 from tickwise.plans.common import sink_bars
 from tickwise.plans.report import log_rows
 from tickwise.session import scratch_path, use_utc
@@ -60,3 +61,46 @@ def preview_bar_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows of the first five non-empty Parquet files of the bar folder, tagged by file name."""
     use_utc(spark)
     return preview_files(spark, f"{tables_dir.rstrip('/')}/sink_bars.parquet", 5)
+
+
+# Reference SQL (DuckDB) of the bar jobs, used by the tests.
+
+CLEAN_BARS_SQL = f"""
+WITH {sql_parts.CLEAN_BARS_CTE}
+SELECT time, symbol, ma1 FROM clean
+"""
+
+CLEANING_COUNTS_SQL = """
+WITH flagged AS (
+    SELECT *, (time IS NULL OR symbol IS NULL OR ma1 IS NULL OR isnan(ma1)) AS incomplete FROM sink_bars
+)
+SELECT count(*) AS rows_in,
+       count(*) FILTER (WHERE incomplete) AS rows_incomplete,
+       count(*) - count(*) FILTER (WHERE incomplete)
+         - (SELECT count(*) FROM (SELECT DISTINCT time, symbol, ma1 FROM flagged WHERE NOT incomplete)) AS rows_duplicate,
+       (SELECT count(*) FROM (SELECT DISTINCT time, symbol, ma1 FROM flagged WHERE NOT incomplete)) AS rows_out
+FROM flagged
+"""
+
+FEATURES_SQL = f"""
+WITH {sql_parts.CLEAN_BARS_CTE}, {sql_parts.features_cte('clean')}
+SELECT * FROM features
+"""
+
+FEATURES_PREVIEW_SQL = f"""
+WITH {sql_parts.CLEAN_BARS_CTE}, {sql_parts.features_cte('clean')}
+SELECT (row_number() OVER (ORDER BY time, symbol, ma1))::INTEGER AS rank, *
+FROM features ORDER BY time, symbol, ma1 LIMIT 10
+"""
+
+BAR_COVERAGE_SQL = """
+WITH per_time AS (
+    SELECT symbol, (time AT TIME ZONE 'UTC')::DATE AS day, time, count(*) AS n,
+           count(DISTINCT ma1) AS values
+    FROM sink_bars GROUP BY ALL
+)
+SELECT symbol, day, sum(n)::BIGINT AS rows, count(*) AS windows, min(time) AS first_time, max(time) AS last_time,
+       ((epoch(max(time)) - epoch(min(time))) / 10)::BIGINT + 1 - count(*) AS missing_windows,
+       count(*) FILTER (WHERE values >= 2) AS conflicting_windows
+FROM per_time GROUP BY symbol, day
+"""

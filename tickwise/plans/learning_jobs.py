@@ -18,6 +18,7 @@ from tickwise.operators.trainers import (
     score_trading,
     write_decisions,
 )
+from tickwise.plans import sql_parts
 from tickwise.plans.bar_jobs import feature_table
 from tickwise.plans.common import trade_settings
 from tickwise.plans.report import log_rows
@@ -123,3 +124,36 @@ def threshold_fee_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
             "setting_id", "symbol", "n", "accuracy", "trades", "pnl")
         results = swept if results is None else results.unionByName(swept)
     return results
+
+
+# Reference SQL (DuckDB) of the example builders, used by the tests.
+
+_FEATURE_LIST = ", ".join(TRADING_FEATURES[:-1])
+
+TRADING_EXAMPLES_SQL = f"""
+WITH {sql_parts.CLEAN_BARS_CTE}, {sql_parts.features_cte('clean')},
+ahead AS (
+    SELECT *, lead(ma1, 6) OVER (PARTITION BY symbol ORDER BY time, ma1) AS ma1_fwd FROM features
+),
+kept AS (
+    SELECT *, ma1_fwd / ma1 - 1 AS ret_fwd FROM ahead WHERE ma1_fwd IS NOT NULL AND ma1 <> 0
+)
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY time, ma1) AS n, time,
+       CASE WHEN ret_fwd > 0 THEN 1 ELSE 0 END AS label, ret_fwd, {_FEATURE_LIST}, ma_cross::DOUBLE AS ma_cross
+FROM kept
+"""
+
+MONITORING_EXAMPLES_SQL = f"""
+WITH {sql_parts.CLEAN_BARS_CTE}, {sql_parts.features_cte('clean')},
+labelled AS (
+    SELECT *,
+           CASE WHEN lead(ma1, 3) OVER w > ma1 THEN 1 ELSE 0 END AS label,
+           ma1 - lag(ma1, 1) OVER w AS delta1,
+           ma1 - lag(ma1, 3) OVER w AS delta3
+    FROM features WINDOW w AS (PARTITION BY symbol ORDER BY time, ma1)
+),
+kept AS (SELECT * FROM labelled WHERE delta1 IS NOT NULL AND delta3 IS NOT NULL)
+SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY time, ma1) AS n, time, label::INTEGER AS label,
+       {_FEATURE_LIST}, ma_cross::DOUBLE AS ma_cross, delta1, delta3
+FROM kept
+"""

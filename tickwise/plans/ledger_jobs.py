@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators.ledger import clean_ledger as clean_lines
 from tickwise.operators.ledger import latest_line, latest_per_symbol, quarantine_ledger, typed_lines
+from tickwise.plans import sql_parts
 from tickwise.plans.common import ledger_lines
 from tickwise.session import scratch_path
 from tickwise.sources.tables import read_table, write_table
@@ -35,3 +36,46 @@ def clean_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The typed, de-duplicated ledger, written as a table that replaces the previous one."""
     path = write_table(clean_lines(ledger_lines(spark, tables_dir)), scratch_path(spark, "clean_ledger"))
     return read_table(spark, path)
+
+
+# Reference SQL (DuckDB) of the ledger jobs, used by the tests.
+
+TYPED_LEDGER_SQL = f"""
+SELECT line_no, timestamp, symbol, {sql_parts.decimal('price')} AS price FROM price_ledger
+"""
+
+LATEST_LINE_SQL = TYPED_LEDGER_SQL + " ORDER BY line_no DESC LIMIT 1"
+
+LATEST_PER_SYMBOL_SQL = f"""
+SELECT symbol, max(line_no) AS line_no, arg_max(timestamp, line_no) AS timestamp,
+       arg_max({sql_parts.finite_decimal('price')}, line_no) AS price
+FROM price_ledger
+WHERE symbol IS NOT NULL AND {sql_parts.finite_decimal('price')} IS NOT NULL
+GROUP BY symbol
+"""
+
+_CHECKED_LEDGER_CTE = f"""
+checked AS (
+    SELECT *,
+           CASE WHEN timestamp = 'timestamp' AND symbol = 'symbol' AND price = 'price' THEN 'header'
+                WHEN timestamp IS NULL
+                     OR NOT regexp_full_match(timestamp, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                     OR try_strptime(timestamp, '%Y-%m-%d %H:%M:%S') IS NULL THEN 'bad_timestamp'
+                WHEN symbol IS NULL OR regexp_full_match(symbol, '[\\s\\x{{00a0}}]*') THEN 'bad_symbol'
+                WHEN {sql_parts.finite_decimal('price')} IS NULL THEN 'bad_price'
+           END AS reason
+    FROM price_ledger
+)"""
+
+LEDGER_QUARANTINE_SQL = f"""
+WITH {_CHECKED_LEDGER_CTE}
+SELECT line_no, reason, timestamp, symbol, price FROM checked WHERE reason IS NOT NULL
+"""
+
+CLEAN_LEDGER_SQL = f"""
+WITH {_CHECKED_LEDGER_CTE}
+SELECT min(line_no) AS line_no, strptime(timestamp, '%Y-%m-%d %H:%M:%S')::TIMESTAMP AS logged_at, symbol,
+       TRY_CAST(trim(price) AS DOUBLE) AS price
+FROM checked WHERE reason IS NULL
+GROUP BY timestamp, symbol, price
+"""

@@ -15,6 +15,7 @@ from tickwise.operators.cleaning import clean_bars, cleaning_report
 from tickwise.operators.evaluation import trading_summary
 from tickwise.operators.features import build_features
 from tickwise.operators.trainers import evaluate_online, evaluate_trading, online_progress, write_decisions
+from tickwise.plans import sql_parts
 from tickwise.plans.common import decoded_ticks
 from tickwise.plans.report import log_rows
 from tickwise.session import scratch_path
@@ -60,3 +61,15 @@ def ticks_to_online_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
     features = read_table(spark, ticks_to_feature_folders(spark, tables_dir).features)
     log_rows("monitoring progress", online_progress(features, every=1000), 100)
     return evaluate_online(features)
+
+
+# Reference SQL (DuckDB) of the tick-to-feature chain, used by the tests.
+
+TICK_FEATURES_SQL = f"""
+WITH {sql_parts.BARS_CTE},
+clean AS (
+    SELECT DISTINCT time, symbol, ma1 FROM bars WHERE symbol IS NOT NULL AND ma1 IS NOT NULL AND NOT isnan(ma1)
+),
+{sql_parts.features_cte('clean')}
+SELECT * FROM features
+"""

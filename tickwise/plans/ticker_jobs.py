@@ -9,9 +9,10 @@ from pyspark.sql import types as T
 from tickwise.operators.ledger import format_ledger
 from tickwise.operators.tickers import fetch_health, parse_tickers
 from tickwise.operators.ticks import encode_ticks
+from tickwise.plans import sql_parts
 from tickwise.plans.common import ticker_responses
 from tickwise.session import scratch_path
-from tickwise.sources.ledger import append_ledger
+from tickwise.sources.ledger import append_ledger, read_ledger_text
 from tickwise.sources.topic import write_messages
 
 
@@ -29,9 +30,7 @@ def poll_tickers_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = format_ledger(prices.withColumnRenamed("fetch_id", "seq"), time_col="fetched_at", keep=("seq",))
     path = scratch_path(spark, "ledger")
     append_ledger(lines, path, extra=("seq",))
-    schema = T.StructType([T.StructField("timestamp", T.StringType()), T.StructField("symbol", T.StringType()),
-                           T.StructField("price", T.StringType()), T.StructField("seq", T.LongType())])
-    back = spark.read.schema(schema).option("header", True).csv(path)
+    back = read_ledger_text(spark, path, T.StructType([T.StructField("seq", T.LongType())]))
     return back.select("seq", "timestamp", "symbol", "price")
 
 
@@ -50,3 +49,44 @@ def publish_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Poller health per pair and UTC hour."""
     return fetch_health(ticker_responses(spark, tables_dir))
+
+
+# Reference SQL (DuckDB) of the ticker jobs, used by the tests.
+
+_PARSED_REPLIES_CTE = f"""
+replies AS (
+    SELECT *, trim(body) AS b FROM ticker_responses
+),
+docs AS (
+    SELECT *, CASE WHEN json_valid(b) AND json_type(b::JSON) = 'OBJECT' THEN b::JSON END AS doc FROM replies
+),
+members AS (
+    SELECT *, json_type(doc, '$.price') AS kind, json_extract_string(doc, '$.price') AS text FROM docs
+),
+priced AS (
+    SELECT fetch_id, fetched_at, symbol, http_status,
+           CASE WHEN kind = 'VARCHAR' THEN {sql_parts.decimal('text')}
+                WHEN kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST(text AS DOUBLE) END AS price
+    FROM members
+)"""
+
+PARSED_TICKERS_SQL = f"""
+WITH {_PARSED_REPLIES_CTE}
+SELECT fetch_id, fetched_at, symbol, price FROM priced WHERE price IS NOT NULL
+"""
+
+POLLED_LEDGER_SQL = f"""
+WITH {_PARSED_REPLIES_CTE}
+SELECT fetch_id AS seq, strftime(make_timestamp(epoch_us(fetched_at)), '%Y-%m-%d %H:%M:%S') AS timestamp,
+       symbol, printf('%.2f', price) AS price
+FROM priced WHERE price IS NOT NULL
+"""
+
+FETCH_HEALTH_SQL = f"""
+WITH {_PARSED_REPLIES_CTE}
+SELECT symbol, to_timestamp(floor(epoch(fetched_at) / 3600)::BIGINT * 3600) AS hour,
+       count(*) AS polls, count(price) AS priced,
+       count(*) FILTER (WHERE http_status IS NULL) AS timeouts,
+       count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200) AS errors
+FROM priced GROUP BY ALL
+"""

@@ -7,7 +7,7 @@ from tickwise.sources.topic import (
     records_from_kafka,
     write_messages,
 )
-from tickwise.sources.ledger import append_ledger, read_ledger
+from tickwise.sources.ledger import append_ledger, read_ledger, read_ledger_text
 
 __all__ = [
     "load_table",
@@ -20,4 +20,5 @@ __all__ = [
     "write_messages",
     "append_ledger",
     "read_ledger",
+    "read_ledger_text",
 ]
