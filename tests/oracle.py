@@ -71,6 +71,10 @@ def _same(a, b, rtol: float, atol: float) -> bool:
     return a == b
 
 
+# A flag decided by comparing two columns may take either value when those agree within 1e-12.
+TIE_FLAGS = {"ma_cross": ("ma_short_10", "ma_long_20")}
+
+
 def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rtol: float = 1e-9, atol: float = 1e-9,
             max_report: int = 5) -> list[str]:
     """Differences between the two results (empty when equal as multisets of rows)."""
@@ -88,9 +92,18 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, rtol: float = 1e
             frame[c] = [None if (isinstance(v, float) and math.isnan(v) and False) else v for v in frame[c]]
     g_rows = sorted((tuple(r) for r in g.itertuples(index=False)), key=lambda r: tuple(_sort_key(v) for v in r))
     w_rows = sorted((tuple(r) for r in w.itertuples(index=False)), key=lambda r: tuple(_sort_key(v) for v in r))
+    cols = list(got.columns)
+    loose = {cols.index(f): (cols.index(x), cols.index(y)) for f, (x, y) in TIE_FLAGS.items()
+             if f in cols and x in cols and y in cols}
+
+    def tied(row, i):
+        x, y = row[loose[i][0]], row[loose[i][1]]
+        return x is not None and y is not None and math.isclose(x, y, rel_tol=1e-12, abs_tol=0.0)
+
     bad = 0
     for a, b in zip(g_rows, w_rows):
-        if not all(_same(x, y, rtol, atol) for x, y in zip(a, b)):
+        if not all(_same(x, y, rtol, atol) or (i in loose and tied(a, i) and tied(b, i))
+                   for i, (x, y) in enumerate(zip(a, b))):
             bad += 1
             if bad <= max_report:
                 problems.append(f"row differs:\n  spark  {a}\n  duckdb {b}")

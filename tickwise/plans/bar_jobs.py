@@ -72,7 +72,7 @@ SELECT time, symbol, ma1 FROM clean
 
 CLEANING_COUNTS_SQL = """
 WITH flagged AS (
-    SELECT *, (time IS NULL OR symbol IS NULL OR ma1 IS NULL OR isnan(ma1)) AS incomplete FROM sink_bars
+    SELECT *, (time IS NULL OR symbol IS NULL OR ma1 IS NULL OR (isnan(ma1) OR CAST(ma1 AS VARCHAR) ILIKE '%nan')) AS incomplete FROM sink_bars
 )
 SELECT count(*) AS rows_in,
        count(*) FILTER (WHERE incomplete) AS rows_incomplete,

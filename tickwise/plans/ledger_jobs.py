@@ -44,14 +44,19 @@ TYPED_LEDGER_SQL = f"""
 SELECT line_no, timestamp, symbol, {sql_parts.decimal('price')} AS price FROM price_ledger
 """
 
-LATEST_LINE_SQL = TYPED_LEDGER_SQL + " ORDER BY line_no DESC LIMIT 1"
+LATEST_LINE_SQL = TYPED_LEDGER_SQL + """
+ORDER BY line_no DESC NULLS LAST, timestamp DESC NULLS LAST, symbol DESC NULLS LAST, price DESC NULLS LAST
+LIMIT 1"""
 
 LATEST_PER_SYMBOL_SQL = f"""
-SELECT symbol, max(line_no) AS line_no, arg_max(timestamp, line_no) AS timestamp,
-       arg_max({sql_parts.finite_decimal('price')}, line_no) AS price
-FROM price_ledger
-WHERE symbol IS NOT NULL AND {sql_parts.finite_decimal('price')} IS NOT NULL
-GROUP BY symbol
+WITH ranked AS (
+    SELECT symbol, line_no, timestamp, {sql_parts.finite_decimal('price')} AS price,
+           row_number() OVER (PARTITION BY symbol ORDER BY line_no DESC NULLS LAST, timestamp DESC NULLS LAST,
+                                                           price DESC NULLS LAST) AS rn
+    FROM price_ledger
+    WHERE symbol IS NOT NULL AND {sql_parts.finite_decimal('price')} IS NOT NULL
+)
+SELECT symbol, line_no, timestamp, price FROM ranked WHERE rn = 1
 """
 
 _CHECKED_LEDGER_CTE = f"""

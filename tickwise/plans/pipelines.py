@@ -68,7 +68,7 @@ def ticks_to_online_evaluation(spark: SparkSession, tables_dir: str) -> DataFram
 TICK_FEATURES_SQL = f"""
 WITH {sql_parts.BARS_CTE},
 clean AS (
-    SELECT DISTINCT time, symbol, ma1 FROM bars WHERE symbol IS NOT NULL AND ma1 IS NOT NULL AND NOT isnan(ma1)
+    SELECT DISTINCT time, symbol, ma1 FROM bars WHERE symbol IS NOT NULL AND ma1 IS NOT NULL AND NOT (isnan(ma1) OR CAST(ma1 AS VARCHAR) ILIKE '%nan')
 ),
 {sql_parts.features_cte('clean')}
 SELECT * FROM features

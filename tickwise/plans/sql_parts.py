@@ -18,8 +18,8 @@ def finite_decimal(expr: str) -> str:
 
 
 # Mean of ``price``, exact up to the final rounding (decimal sum), NaN if any price is NaN.
-EXACT_MEAN = ("(CASE WHEN count(*) FILTER (WHERE isnan(price) OR abs(price) >= 1e12) > 0 THEN avg(price) "
-              "ELSE avg(CASE WHEN NOT isnan(price) AND abs(price) < 1e12 THEN price END::VARCHAR::DECIMAL(38,18))::DOUBLE END)")
+EXACT_MEAN = ("(CASE WHEN count(*) FILTER (WHERE (isnan(price) OR CAST(price AS VARCHAR) ILIKE '%nan') OR abs(price) >= 1e12) > 0 THEN avg(price) "
+              "ELSE avg(CASE WHEN NOT (isnan(price) OR CAST(price AS VARCHAR) ILIKE '%nan') AND abs(price) < 1e12 THEN price END::VARCHAR::DECIMAL(38,18))::DOUBLE END)")
 
 
 def exact_mean(col: str) -> str:
@@ -62,7 +62,7 @@ bars AS (
 CLEAN_BARS_CTE = """
 clean AS (
     SELECT DISTINCT time, symbol, ma1 FROM sink_bars
-    WHERE time IS NOT NULL AND symbol IS NOT NULL AND ma1 IS NOT NULL AND NOT isnan(ma1)
+    WHERE time IS NOT NULL AND symbol IS NOT NULL AND ma1 IS NOT NULL AND NOT (isnan(ma1) OR CAST(ma1 AS VARCHAR) ILIKE '%nan')
 )"""
 
 
@@ -104,8 +104,8 @@ features AS (
     WHERE ma1_prev IS NOT NULL AND ma1_diff IS NOT NULL AND ma1_pct IS NOT NULL
       AND ma1_std_6 IS NOT NULL AND ma1_std_20 IS NOT NULL AND zscore_6 IS NOT NULL
       AND vol_20 IS NOT NULL AND ma1_fwd3 IS NOT NULL
-      AND NOT isnan(ma1) AND NOT isnan(ma1_prev) AND NOT isnan(ma1_diff) AND NOT isnan(ma1_pct)
-      AND NOT isnan(ma1_mean_6) AND NOT isnan(ma1_std_6) AND NOT isnan(ma1_mean_20)
-      AND NOT isnan(ma1_std_20) AND NOT isnan(zscore_6) AND NOT isnan(vol_20)
-      AND NOT isnan(ma_short_10) AND NOT isnan(ma1_fwd3)
+      AND NOT (isnan(ma1) OR CAST(ma1 AS VARCHAR) ILIKE '%nan') AND NOT (isnan(ma1_prev) OR CAST(ma1_prev AS VARCHAR) ILIKE '%nan') AND NOT (isnan(ma1_diff) OR CAST(ma1_diff AS VARCHAR) ILIKE '%nan') AND NOT (isnan(ma1_pct) OR CAST(ma1_pct AS VARCHAR) ILIKE '%nan')
+      AND NOT (isnan(ma1_mean_6) OR CAST(ma1_mean_6 AS VARCHAR) ILIKE '%nan') AND NOT (isnan(ma1_std_6) OR CAST(ma1_std_6 AS VARCHAR) ILIKE '%nan') AND NOT (isnan(ma1_mean_20) OR CAST(ma1_mean_20 AS VARCHAR) ILIKE '%nan')
+      AND NOT (isnan(ma1_std_20) OR CAST(ma1_std_20 AS VARCHAR) ILIKE '%nan') AND NOT (isnan(zscore_6) OR CAST(zscore_6 AS VARCHAR) ILIKE '%nan') AND NOT (isnan(vol_20) OR CAST(vol_20 AS VARCHAR) ILIKE '%nan')
+      AND NOT (isnan(ma_short_10) OR CAST(ma_short_10 AS VARCHAR) ILIKE '%nan') AND NOT (isnan(ma1_fwd3) OR CAST(ma1_fwd3 AS VARCHAR) ILIKE '%nan')
 )"""
