@@ -10,11 +10,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Prices are summed as decimals with this many fractional digits, so a mean is exact before its one
-# final rounding to a double: equal sets of prices always give equal means, whatever the order in
-# which partial sums meet. Values outside the decimal range fall back to a double mean.
-EXACT_SCALE = 18
-_EXACT_LIMIT = 1e12
+# Means are exact before their one final rounding to a double, so equal sets of prices always give
+# equal means whatever the order in which partial sums meet. Prices on a grid of 1e-8 below 1e6 (the
+# feed writes eight decimals) are summed as whole units of 1e-8 in a long; a window holding any other
+# finite price is averaged as decimals; a NaN or a huge value falls back to a plain double mean.
+UNIT = 1e8
+_UNIT_LIMIT = 1e6
+_DECIMAL_LIMIT = 1e12
 
 
 def exact_mean(value: Column) -> Column:
@@ -22,12 +24,20 @@ def exact_mean(value: Column) -> Column:
 
     A double sum depends on the order of its terms, so two windows holding the same ticks could get
     means differing in the last bit, which flips comparisons such as "the mean three bars ahead is
-    higher". Summing decimals is exact, so ties stay ties.
+    higher". Integer and decimal sums are exact, so ties stay ties.
     """
-    special = F.isnan(value) | (F.abs(value) >= F.lit(_EXACT_LIMIT))
-    exact = F.when(~special, value).cast(f"decimal(38,{EXACT_SCALE})")
-    return (F.when(F.count(F.when(special, 1)) > 0, F.avg(value))
-            .otherwise(F.avg(exact).cast("double")))
+    special = F.isnan(value) | (F.abs(value) >= F.lit(_DECIMAL_LIMIT))
+    scaled = value * F.lit(UNIT)
+    whole = F.round(scaled)
+    on_grid = ~special & (F.abs(value) < F.lit(_UNIT_LIMIT)) & (F.abs(scaled - whole) < F.lit(0.05))
+    units = F.when(on_grid, whole.cast("long"))
+    off_grid = F.when(~special & ~on_grid, value.cast("decimal(38,18)"))
+    n_units = F.count(units)
+    plain = F.avg(value)
+    from_units = F.sum(units).cast("double") / (n_units.cast("double") * F.lit(UNIT))
+    return (F.when(F.count(F.when(special, 1)) > 0, plain)
+            .when(F.count(off_grid) > 0, F.when(n_units > 0, plain).otherwise(F.avg(off_grid).cast("double")))
+            .when(n_units > 0, from_units))
 
 
 def sliding_bars(ticks: DataFrame, window: str = "1 minute", slide: str = "10 seconds",
@@ -37,8 +47,8 @@ def sliding_bars(ticks: DataFrame, window: str = "1 minute", slide: str = "10 se
 
     Windows start every ``slide``, so each tick lies in ``window / slide`` of them; empty windows
     give no row. Nulls are ignored (all-null gives null), one NaN makes the mean NaN, and a null key
-    forms its own group. ``exact`` sums as decimals (see ``exact_mean``); otherwise the mean is a plain
-    double average. Works on batch and streaming frames. Catalyst expands each tick into its
+    forms its own group. ``exact`` sums without rounding (see ``exact_mean``); otherwise the mean is a
+    plain double average. Works on batch and streaming frames. Catalyst expands each tick into its
     windows and aggregates partially before the one shuffle on (window, key), so a busy key spreads
     over many windows rather than one task.
     """

@@ -24,10 +24,11 @@ _BLANK = r"(?U)^\s*$"
 def distinct_records(records: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): ranges landed twice count once.
 
-    Copies of a record are equal, so keeping any one is exact. Producer retries sit at other offsets
-    and stay. The aggregate is partial on the map side, so landed copies within a file never shuffle.
+    Rows sharing a record key are copies of one record, so a distinct over whole rows is exact. It
+    plans as a hash aggregate keyed by the row (a per-key ``first`` over text or binary columns would
+    need a sort), partial on the map side. Producer retries sit at other offsets and stay.
     """
-    return records.dropDuplicates(RECORD_KEY)
+    return records.distinct()
 
 
 def _fields(value: Column) -> Column:
@@ -41,8 +42,6 @@ def decode_ticks(records: DataFrame, strict: bool = False, keep: tuple[str, ...]
     are ignored. ``ts`` is the epoch cut toward zero to whole seconds, UTC. With ``strict=True`` the job
     fails on the first malformed record (see ``message_defect``) and yields no rows.
     """
-    parts = _fields(F.col("value"))
-    epoch_s = decimal_or_null(F.get(parts, 0))
     out = records
     if strict:
         defect = message_defect(F.col("value"))
@@ -51,13 +50,11 @@ def decode_ticks(records: DataFrame, strict: bool = False, keep: tuple[str, ...]
             F.lit(" partition="), F.coalesce(F.col("kafka_partition").cast("string"), F.lit("null")),
             F.lit(" offset="), F.coalesce(F.col("kafka_offset").cast("string"), F.lit("null")),
             F.lit(": "), defect))).otherwise(F.lit(True)))
-    return out.select(
-        *keep,
-        epoch_s.alias("epoch_s"),
-        F.get(parts, 1).alias("symbol"),
-        price_or_nan(F.get(parts, 2)).alias("price"),
-        epoch_to_timestamp(epoch_s).alias("ts"),
-    )
+    # Split once and parse the epoch once; later expressions refer to those columns.
+    split = out.select(*keep, _fields(F.col("value")).alias("_p"))
+    fields = split.select(*keep, decimal_or_null(F.get(F.col("_p"), 0)).alias("epoch_s"),
+                          F.get(F.col("_p"), 1).alias("symbol"), price_or_nan(F.get(F.col("_p"), 2)).alias("price"))
+    return fields.select(*keep, "epoch_s", "symbol", "price", epoch_to_timestamp(F.col("epoch_s")).alias("ts"))
 
 
 def message_defect(value: Column) -> Column:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators.ticks import decode_ticks, distinct_records
+from tickwise.operators.ticks import RECORD_KEY, decode_ticks, distinct_records
 from tickwise.schemas import LEDGER_LINE, TICKER_RESPONSE, TOPIC_RECORD
 from tickwise.session import use_utc
 from tickwise.sources.tables import load_table
@@ -18,8 +18,17 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decoded_ticks(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("topic", "kafka_partition",
                                                                                  "kafka_offset")) -> DataFrame:
-    """One decoded tick per distinct record (lenient decoding)."""
-    return distinct_records(decode_ticks(topic_records(spark, tables_dir), keep=keep))
+    """One decoded tick per distinct record (lenient decoding).
+
+    Records are hash-partitioned by their key once; copies then meet in one task and are dropped
+    there, and decoding runs in parallel over all partitions, whatever the layout of the landed files.
+    A raw record is hardly larger than its decoded tick, so this one shuffle costs what shuffling
+    decoded ticks would.
+    """
+    records = topic_records(spark, tables_dir)
+    cols = list(dict.fromkeys([*RECORD_KEY, *keep, "value"]))
+    spread = records.select(*cols).repartition(*RECORD_KEY)
+    return decode_ticks(distinct_records(spread), keep=keep)
 
 
 def ticker_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
