@@ -3,55 +3,110 @@
 A bar's ``time`` is its window **start**: the bar at ``time`` averages prices up to one window length
 after it, and neighbouring sliding bars share ticks. ``ma1`` is therefore not a price anyone could
 trade at ``time``.
+
+Batch bars are built in two steps. Ticks are first reduced to one partial line per key and slot (a
+slide-long interval), one hash update per tick; each slot line then feeds the ``window / slide``
+windows that cover it. Only slot lines are multiplied, never ticks, and a busy key spreads over its
+many slots. When the ticks are already partitioned by key and slot (see ``plans.common``), the first
+step runs without a shuffle and the only exchange moves slot lines.
+
+Means are exact before their one final rounding to a double, so equal sets of prices always give
+equal means whatever the order in which partial sums meet (a double sum depends on that order, which
+could flip comparisons such as "the mean three bars ahead is higher"). Prices on the 1e-8 grid below
+1e6 (the feed writes eight decimals) are summed as whole units of 1e-8 in a long. A window holding a
+NaN, a huge value or a price off that grid falls back to a plain double mean.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Means are exact before their one final rounding to a double, so equal sets of prices always give
-# equal means whatever the order in which partial sums meet. Prices on a grid of 1e-8 below 1e6 (the
-# feed writes eight decimals) are summed as whole units of 1e-8 in a long; a window holding any other
-# finite price is averaged as decimals; a NaN or a huge value falls back to a plain double mean.
 UNIT = 1e8
 _UNIT_LIMIT = 1e6
-_DECIMAL_LIMIT = 1e12
 
+_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
 
-def exact_mean(value: Column) -> Column:
-    """Mean of non-null values, exact up to the final rounding; NaN if any value is NaN.
 
-    A double sum depends on the order of its terms, so two windows holding the same ticks could get
-    means differing in the last bit, which flips comparisons such as "the mean three bars ahead is
-    higher". Integer and decimal sums are exact, so ties stay ties.
-    """
-    special = F.isnan(value) | (F.abs(value) >= F.lit(_DECIMAL_LIMIT))
+def duration_seconds(text: str) -> int | None:
+    """Whole seconds of a duration such as ``"10 seconds"`` or ``"6 hours"``; None if not understood."""
+    m = re.fullmatch(r"\s*(\d+)\s*(second|minute|hour|day|week)s?\s*", text.lower())
+    return int(m.group(1)) * _SECONDS[m.group(2)] if m else None
+
+
+def _units(value: Column) -> Column:
+    """The value in whole units of 1e-8 when it lies on that grid below 1e6, else null."""
     scaled = value * F.lit(UNIT)
     whole = F.round(scaled)
-    on_grid = ~special & (F.abs(value) < F.lit(_UNIT_LIMIT)) & (F.abs(scaled - whole) < F.lit(0.05))
-    units = F.when(on_grid, whole.cast("long"))
-    off_grid = F.when(~special & ~on_grid, value.cast("decimal(38,18)"))
-    n_units = F.count(units)
-    plain = F.avg(value)
-    from_units = F.sum(units).cast("double") / (n_units.cast("double") * F.lit(UNIT))
-    return (F.when(F.count(F.when(special, 1)) > 0, plain)
-            .when(F.count(off_grid) > 0, F.when(n_units > 0, plain).otherwise(F.avg(off_grid).cast("double")))
-            .when(n_units > 0, from_units))
+    on_grid = ~F.isnan(value) & (F.abs(value) < F.lit(_UNIT_LIMIT)) & (F.abs(scaled - whole) < F.lit(0.05))
+    return F.when(on_grid, whole.cast("long"))
+
+
+def _mean_of(n: Column, n_units: Column, sum_units: Column, total: Column) -> Column:
+    exact = sum_units.cast("double") / (n_units.cast("double") * F.lit(UNIT))
+    return F.when(n > 0, F.when(n_units == n, exact).otherwise(total / n.cast("double")))
+
+
+def exact_mean(value: Column) -> Column:
+    """Aggregate: mean of non-null values, exact up to the final rounding; NaN if any value is NaN."""
+    return _mean_of(F.count(value), F.count(_units(value)), F.sum(_units(value)), F.sum(value))
+
+
+def slot_partials(ticks: DataFrame, slide_seconds: int, time_col: str = "ts", key: str = "symbol",
+                  value: str = "price", slot_col: str | None = None) -> DataFrame:
+    """One line per key and slot: ``symbol, slot, n, n_units, sum_units, total, rows``.
+
+    ``slot`` counts slides since the Unix epoch. ``slot_col`` names an existing slot column (already
+    computed, for instance to partition by it); otherwise it is derived from ``time_col``. Ticks
+    without a time are left out through the aggregates themselves rather than a filter, so that the
+    test is not pushed below an earlier shuffle and evaluated twice.
+    """
+    us = F.lit(slide_seconds * 1_000_000)
+    slot = F.col(slot_col) if slot_col else F.floor(F.unix_micros(F.col(time_col)) / us)
+    timed = F.col(time_col).isNotNull()
+    v = F.when(timed, F.col(value))
+    grouped = ticks.groupBy(F.col(key).alias("symbol"), slot.alias("slot")).agg(
+        F.count(v).alias("n"), F.count(_units(v)).alias("n_units"), F.sum(_units(v)).alias("sum_units"),
+        F.sum(v).alias("total"), F.count(F.when(timed, 1)).alias("rows"))
+    return grouped.where(F.col("rows") > 0)
+
+
+def bars_from_partials(partials: DataFrame, window_seconds: int, slide_seconds: int,
+                       count_col: str | None = None, exact: bool = True) -> DataFrame:
+    """Bars of slot lines: each slot feeds the ``window / slide`` windows covering it."""
+    span = window_seconds // slide_seconds
+    starts = partials.select("*", F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("_k")) \
+        .withColumn("_start", F.col("slot") - F.col("_k"))
+    merged = starts.groupBy("symbol", "_start").agg(
+        F.sum("n").alias("n"), F.sum("n_units").alias("n_units"), F.sum("sum_units").alias("sum_units"),
+        F.sum("total").alias("total"), F.sum("rows").alias("rows"))
+    if exact:
+        mean = _mean_of(F.col("n"), F.col("n_units"), F.col("sum_units"), F.col("total"))
+    else:
+        mean = F.when(F.col("n") > 0, F.col("total") / F.col("n").cast("double"))
+    cols = [F.timestamp_seconds(F.col("_start") * slide_seconds).alias("time"), "symbol", mean.alias("ma1")]
+    if count_col:
+        cols.append(F.col("rows").alias(count_col))
+    return merged.select(*cols)
 
 
 def sliding_bars(ticks: DataFrame, window: str = "1 minute", slide: str = "10 seconds",
                  time_col: str = "ts", key: str = "symbol", value: str = "price",
-                 count_col: str | None = None, exact: bool = True) -> DataFrame:
+                 count_col: str | None = None, exact: bool = True, slot_col: str | None = None) -> DataFrame:
     """Unweighted mean of ``value`` per key over epoch-aligned windows ``[start, start + window)``.
 
-    Windows start every ``slide``, so each tick lies in ``window / slide`` of them; empty windows
-    give no row. Nulls are ignored (all-null gives null), one NaN makes the mean NaN, and a null key
-    forms its own group. ``exact`` sums without rounding (see ``exact_mean``); otherwise the mean is a
-    plain double average. Works on batch and streaming frames. Catalyst expands each tick into its
-    windows and aggregates partially before the one shuffle on (window, key), so a busy key spreads
-    over many windows rather than one task.
+    Windows start every ``slide``, so each tick lies in ``window / slide`` of them; empty windows give
+    no row. Nulls are ignored (all-null gives null), one NaN makes the mean NaN, and a null key forms
+    its own group. ``exact`` sums without rounding (see the module notes); otherwise the mean is a
+    plain double average. Streaming frames, and windows that are not a whole number of slides, use
+    Spark's ``window`` grouping directly.
     """
+    w_s, s_s = duration_seconds(window), duration_seconds(slide)
+    if not ticks.isStreaming and w_s and s_s and w_s % s_s == 0:
+        partials = slot_partials(ticks, s_s, time_col, key, value, slot_col)
+        return bars_from_partials(partials, w_s, s_s, count_col, exact)
     win = F.window(F.col(time_col), window, slide)
     aggs = [(exact_mean(F.col(value)) if exact else F.avg(value)).alias("ma1")]
     if count_col:
@@ -63,6 +118,8 @@ def sliding_bars(ticks: DataFrame, window: str = "1 minute", slide: str = "10 se
 
 
 def tumbling_bars(ticks: DataFrame, window: str = "1 minute", time_col: str = "ts",
-                  key: str = "symbol", value: str = "price", exact: bool = True) -> DataFrame:
+                  key: str = "symbol", value: str = "price", exact: bool = True,
+                  slot_col: str | None = None) -> DataFrame:
     """Mean price and tick count per key for each whole window (slide equal to the window)."""
-    return sliding_bars(ticks, window, window, time_col, key, value, count_col="ticks", exact=exact)
+    return sliding_bars(ticks, window, window, time_col, key, value, count_col="ticks", exact=exact,
+                        slot_col=slot_col)

@@ -35,12 +35,15 @@ def _fields(value: Column) -> Column:
     return F.split(value.cast("string"), ",", -1)
 
 
-def decode_ticks(records: DataFrame, strict: bool = False, keep: tuple[str, ...] = tuple(RECORD_KEY)) -> DataFrame:
+def decode_ticks(records: DataFrame, strict: bool = False, keep: tuple[str, ...] = tuple(RECORD_KEY),
+                 symbol_col: str | None = None) -> DataFrame:
     """Split and type each message into ``epoch_s, symbol, price, ts``.
 
     Lenient by default: a bad field becomes null (``NaN`` prices stay NaN) and fields after the third
     are ignored. ``ts`` is the epoch cut toward zero to whole seconds, UTC. With ``strict=True`` the job
-    fails on the first malformed record (see ``message_defect``) and yields no rows.
+    fails on the first malformed record (see ``message_defect``) and yields no rows. ``symbol_col``
+    names a column already holding the second field (taken before a shuffle, so that partitioning by
+    it carries over); otherwise the field is read here.
     """
     out = records
     if strict:
@@ -51,12 +54,26 @@ def decode_ticks(records: DataFrame, strict: bool = False, keep: tuple[str, ...]
             F.lit(" offset="), F.coalesce(F.col("kafka_offset").cast("string"), F.lit("null")),
             F.lit(": "), defect))).otherwise(F.lit(True)))
     # Split once and parse the epoch once; later expressions refer to those columns.
-    split = out.select(*keep, _fields(F.col("value")).alias("_p"))
-    fields = split.select(*keep, decimal_or_null(F.get(F.col("_p"), 0)).alias("epoch_s"),
-                          F.get(F.col("_p"), 1).alias("symbol"), price_or_nan(F.get(F.col("_p"), 2)).alias("price"))
+    carried = [symbol_col] if symbol_col else []
+    split = out.select(*keep, *carried, _fields(F.col("value")).alias("_p"))
+    symbol = F.col(symbol_col).alias("symbol") if symbol_col else F.get(F.col("_p"), 1).alias("symbol")
+    fields = split.select(*keep, decimal_or_null(F.get(F.col("_p"), 0)).alias("epoch_s"), symbol,
+                          price_or_nan(F.get(F.col("_p"), 2)).alias("price"))
     return fields.select(*keep, "epoch_s", "symbol", "price", epoch_to_timestamp(F.col("epoch_s")).alias("ts"))
 
 
+def partition_hints(value: Column, slot_seconds: int) -> tuple[Column, Column]:
+    """``(symbol, slot)`` of a raw message, cheap enough to compute before decoding.
+
+    For every message with a valid event time these equal the decoded pair and the slot
+    ``floor(ts / slot_seconds)``; for others they are still a fixed function of the bytes, so copies
+    of a record always agree.
+    """
+    parts = _fields(value)
+    secs = F.trim(F.get(parts, 0)).try_cast("double").try_cast("bigint")
+    return F.get(parts, 1), F.floor(secs / F.lit(slot_seconds))
+
+
 def message_defect(value: Column) -> Column:
     """The first failed check of a message, or null when it is well formed.
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickwise.operators.ticks import RECORD_KEY, decode_ticks, distinct_records
+from tickwise.operators.ticks import RECORD_KEY, decode_ticks, distinct_records, partition_hints
 from tickwise.schemas import LEDGER_LINE, TICKER_RESPONSE, TOPIC_RECORD
 from tickwise.session import use_utc
 from tickwise.sources.tables import load_table
@@ -16,19 +17,24 @@ def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "tick_messages", TOPIC_RECORD)
 
 
-def decoded_ticks(spark: SparkSession, tables_dir: str, keep: tuple[str, ...] = ("topic", "kafka_partition",
-                                                                                 "kafka_offset")) -> DataFrame:
-    """One decoded tick per distinct record (lenient decoding).
+def decoded_ticks(spark: SparkSession, tables_dir: str,
+                  keep: tuple[str, ...] = ("topic", "kafka_partition", "kafka_offset"),
+                  slot_seconds: int = 10) -> DataFrame:
+    """One decoded tick per distinct record (lenient decoding), with its ``_slot``.
 
-    Records are hash-partitioned by their key once; copies then meet in one task and are dropped
-    there, and decoding runs in parallel over all partitions, whatever the layout of the landed files.
-    A raw record is hardly larger than its decoded tick, so this one shuffle costs what shuffling
-    decoded ticks would.
+    Raw records are hash-partitioned once by pair and ``slot_seconds`` slot, read cheaply from the
+    message text. Copies of a record are byte-equal, so they meet in one task and are dropped there;
+    decoding then runs in parallel over all partitions whatever the layout of the landed files; and
+    bars aggregate their first step (per pair and slot) without another shuffle. A raw record is
+    hardly larger than its decoded tick, so this one exchange costs what shuffling ticks would. A busy
+    pair spreads over its many slots.
     """
     records = topic_records(spark, tables_dir)
+    symbol, slot = partition_hints(F.col("value"), slot_seconds)
     cols = list(dict.fromkeys([*RECORD_KEY, *keep, "value"]))
-    spread = records.select(*cols).repartition(*RECORD_KEY)
-    return decode_ticks(distinct_records(spread), keep=keep)
+    raw = records.select(*cols, symbol.alias("_symbol"), slot.alias("_slot"))
+    unique = distinct_records(raw.repartition("_symbol", "_slot"))
+    return decode_ticks(unique, keep=(*keep, "_slot"), symbol_col="_symbol")
 
 
 def ticker_responses(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -34,7 +34,7 @@ class FeatureRun:
 def ticks_to_feature_folders(spark: SparkSession, tables_dir: str) -> FeatureRun:
     """Run bars -> clean bars -> features, writing each stage; logs the cleaning counts."""
     root = scratch_path(spark, "chain")
-    bars_path = write_table(sliding_bars(decoded_ticks(spark, tables_dir)), f"{root}/bars")
+    bars_path = write_table(sliding_bars(decoded_ticks(spark, tables_dir, keep=()), slot_col="_slot"), f"{root}/bars")
     bars = read_table(spark, bars_path)
     log_rows("cleaning report", cleaning_report(bars))
     clean_path = write_table(clean_bars(bars), f"{root}/bars_clean")
