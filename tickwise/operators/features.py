@@ -77,37 +77,102 @@ def direction_label(bars: DataFrame, horizon: int = 3, key: str = "symbol") -> D
             .withColumn("label_up3", F.when(F.col("ma1_fwd3") > F.col("ma1"), F.lit(1)).otherwise(F.lit(0))))
 
 
-def build_features(bars: DataFrame, key: str = "symbol") -> DataFrame:
-    """The feature table of clean bars: ``time``, ``symbol``, ``ma1`` and 14 derived columns.
+def _feature_columns(bars: DataFrame, w: WindowSpec, key: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    def frame(rows: int) -> WindowSpec:
+        return w.rowsBetween(-(rows - 1), Window.currentRow)
 
-    Rows holding any null or NaN are dropped at the end, which removes each series' first row, its
-    last three rows, rows after a non-positive mean and rows whose last six means are equal.
-    """
-    w = series_window(key)
     prev = F.lag("ma1").over(w)
-    pct = F.when(prev > 0, F.col("ma1") / prev - 1)
     first = bars.select(
-        "time", key, "ma1",
+        "time", key, "ma1", *keep,
         prev.alias("ma1_prev"),
         (F.col("ma1") - prev).alias("ma1_diff"),
-        pct.alias("ma1_pct"),
-        F.avg("ma1").over(rows_frame(6, key)).alias("ma1_mean_6"),
-        F.stddev_samp("ma1").over(rows_frame(6, key)).alias("ma1_std_6"),
-        F.avg("ma1").over(rows_frame(21, key)).alias("ma1_mean_20"),
-        F.stddev_samp("ma1").over(rows_frame(21, key)).alias("ma1_std_20"),
-        F.avg("ma1").over(rows_frame(11, key)).alias("ma_short_10"),
+        F.when(prev > 0, F.col("ma1") / prev - 1).alias("ma1_pct"),
+        F.avg("ma1").over(frame(6)).alias("ma1_mean_6"),
+        F.stddev_samp("ma1").over(frame(6)).alias("ma1_std_6"),
+        F.avg("ma1").over(frame(21)).alias("ma1_mean_20"),
+        F.stddev_samp("ma1").over(frame(21)).alias("ma1_std_20"),
+        F.avg("ma1").over(frame(11)).alias("ma_short_10"),
         F.lead("ma1", 3).over(w).alias("ma1_fwd3"),
     )
-    second = first.select(
+    return first.select(
         "*",
         F.when(F.col("ma1_std_6") > 0, (F.col("ma1") - F.col("ma1_mean_6")) / F.col("ma1_std_6")).alias("zscore_6"),
-        F.avg(F.abs(F.col("ma1_pct"))).over(rows_frame(21, key)).alias("vol_20"),
+        F.avg(F.abs(F.col("ma1_pct"))).over(frame(21)).alias("vol_20"),
         F.col("ma1_mean_20").alias("ma_long_20"),
         F.when(F.col("ma_short_10") > F.col("ma1_mean_20"), F.lit(1)).otherwise(F.lit(0)).alias("ma_cross"),
         F.when(F.col("ma1_fwd3") > F.col("ma1"), F.lit(1)).otherwise(F.lit(0)).alias("label_up3"),
     )
+
+
+# Rows a feature reaches behind (21-row frames over the change, which itself looks one row back) and
+# ahead (the 3-row look-ahead label).
+FEATURE_REACH_BACK = 21
+FEATURE_REACH_AHEAD = 3
+
+
+def build_features(bars: DataFrame, key: str = "symbol", split_rows: int | None = 200_000,
+                   bucket_seconds: int = 86_400) -> DataFrame:
+    """The feature table of clean bars: ``time``, ``symbol``, ``ma1`` and 14 derived columns.
+
+    Rows holding any null or NaN are dropped at the end, which removes each series' first row, its
+    last three rows, rows after a non-positive mean and rows whose last six means are equal.
+
+    With ``split_rows`` (the default) each series is cut into chunks of that many rows, each with
+    copies of the 21 rows before it and the 3 rows after it, so one busy pair spreads over many tasks
+    and no window ever buffers a whole series; results equal the unsplit plan exactly. Positions come
+    from per-day row counts (see ``series_positions``). ``split_rows=None`` plans one window per pair
+    (one shuffle, one sort), the cheaper choice when every series is short.
+    """
     cols = [key if c == "symbol" else c for c in FEATURE_COLUMNS]
-    return second.select(*cols).dropna(how="any")
+    if split_rows is None:
+        return _feature_columns(bars, series_window(key), key).select(*cols).dropna(how="any")
+    positioned = series_positions(bars.select("time", key, "ma1"), key, ("time", "ma1"), bucket_seconds)
+    chunked = with_overlap(positioned, split_rows, FEATURE_REACH_BACK, FEATURE_REACH_AHEAD)
+    w = Window.partitionBy(key, "_chunk").orderBy("_pos")
+    out = _feature_columns(chunked, w, key, keep=("_home", "_chunk", "_pos")).where(F.col("_home"))
+    return out.select(*cols).dropna(how="any")
+
+
+def series_positions(df: DataFrame, key: str = "symbol", order: tuple[str, ...] = ("time", "ma1"),
+                     bucket_seconds: int = 86_400) -> DataFrame:
+    """Adds ``_pos``: the 1-based position of each row in its key's series, computed without one
+    task per key.
+
+    Rows are counted per key and time bucket (a small table: one row per key and day), the counts are
+    summed into each bucket's starting offset, and the rows are numbered within their bucket. Every
+    step works on one bucket of one key at a time, so a busy key is spread over its buckets. ``order``
+    must start with ``time``.
+    """
+    bucket = F.floor(F.unix_seconds(F.col("time")) / F.lit(bucket_seconds))
+    b = df.withColumn("_bucket", bucket)
+    counts = b.groupBy(key, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"),
+                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    joined = b.join(offsets, b[key].eqNullSafe(offsets["_k"]) & (b["_bucket"] == offsets["_b"]))
+    within = Window.partitionBy(key, "_bucket").orderBy(*order)
+    return (joined.withColumn("_pos", F.col("_offset") + F.row_number().over(within))
+            .drop("_k", "_b", "_offset", "_bucket"))
+
+
+def with_overlap(positioned: DataFrame, chunk_rows: int, back: int, ahead: int) -> DataFrame:
+    """Cut series into chunks of ``chunk_rows`` positions, adding overlap copies of the ``back`` rows
+    before and the ``ahead`` rows after each chunk; ``_home`` marks the rows a chunk owns.
+
+    Each row is emitted once for its own chunk and at most once more for each neighbour, in one pass.
+    """
+    if chunk_rows <= back + ahead:
+        raise ValueError("chunk_rows must exceed the overlap")
+    idx = F.col("_pos") - 1
+    chunk = F.floor(idx / F.lit(chunk_rows))
+    offset = idx - chunk * F.lit(chunk_rows)
+    slots = F.array(
+        F.struct(chunk.alias("c"), F.lit(True).alias("h")),
+        F.when(offset >= chunk_rows - back, F.struct((chunk + 1).alias("c"), F.lit(False).alias("h"))),
+        F.when(offset < ahead, F.struct((chunk - 1).alias("c"), F.lit(False).alias("h"))),
+    )
+    exploded = positioned.select("*", F.explode(F.filter(slots, lambda x: x.isNotNull())).alias("_slot"))
+    return exploded.select(*positioned.columns, F.col("_slot.c").alias("_chunk"), F.col("_slot.h").alias("_home"))
 
 
 def preview(df: DataFrame, n: int = 10, order_by: tuple[str, ...] | None = None) -> DataFrame:
