@@ -15,10 +15,11 @@ def test_usable_prices_are_extracted_and_failures_skipped(spark):
     bodies = ['{"symbol":"BTCUSDT","price":"42000.12000000"}', '{"price":7.5}', '{"msg":"error"}', "not json",
               '{"price":"1.5"', '{"price": null}', '{"price":"abc"}', '{"err":{"price":3}}',
               '  {\n "price" : "2.5"\n}  ', '{"price":true}', None, '{"symbol":"ETHUSDT","price":0}',
-              '{"price":7}']
+              '{"price":7}', '{"price":0.00035}', '{"price":12345678.9}']
     got = {r.fetch_id: (r.price, r.price_text, r.symbol) for r in parse_tickers(replies(spark, bodies)).collect()}
     assert got == {0: (42000.12, "42000.12000000", "BTCUSDT"), 1: (7.5, "7.5", "BTCUSDT"),
-                   8: (2.5, "2.5", "BTCUSDT"), 11: (0.0, "0.0", "BTCUSDT"), 12: (7.0, "7.0", "BTCUSDT")}
+                   8: (2.5, "2.5", "BTCUSDT"), 11: (0.0, "0.0", "BTCUSDT"), 12: (7.0, "7.0", "BTCUSDT"),
+                   13: (0.00035, "0.00035", "BTCUSDT"), 14: (12345678.9, "12345678.9", "BTCUSDT")}
 
 
 def test_fetch_health_counts(spark):
@@ -27,3 +28,23 @@ def test_fetch_health_counts(spark):
     assert len(rows) == 1
     r = rows[0]
     assert (r.polls, r.priced, r.timeouts, r.errors) == (4, 1, 1, 2)
+
+
+def test_published_messages_decode_back_to_the_polled_prices(spark, data_root):
+    import os
+
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.ticks import decode_ticks
+    from tickwise.plans.ticker_jobs import parse_ticker_responses, publish_ticks
+
+    tables = os.path.join(data_root, "sf0.001")
+    published = publish_ticks(spark, tables).withColumn("value", F.col("value").cast("binary"))
+    back = decode_ticks(published, keep=("fetch_id",))
+    polled = parse_ticker_responses(spark, tables)
+    joined = back.join(polled, "fetch_id").select(
+        "fetch_id", back.symbol.alias("a_sym"), polled.symbol.alias("b_sym"), back.price.alias("a_price"),
+        polled.price.alias("b_price"), back.ts, F.timestamp_seconds(F.unix_seconds(polled.fetched_at)).alias("b_ts"))
+    rows = joined.collect()
+    assert len(rows) == polled.count() > 0
+    assert all(r.a_sym == r.b_sym and r.a_price == r.b_price and r.ts == r.b_ts for r in rows)

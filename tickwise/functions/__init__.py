@@ -8,7 +8,7 @@ from tickwise.functions.numbers import (
     is_finite_decimal_text,
     price_or_nan,
 )
-from tickwise.functions.formatting import epoch_text, two_decimals
+from tickwise.functions.formatting import epoch_text, shortest_decimal_text, two_decimals
 from tickwise.functions.times import (
     epoch_to_timestamp,
     ntz_as_utc,
@@ -23,6 +23,7 @@ __all__ = [
     "is_finite_decimal_text",
     "price_or_nan",
     "epoch_text",
+    "shortest_decimal_text",
     "two_decimals",
     "epoch_to_timestamp",
     "ntz_as_utc",

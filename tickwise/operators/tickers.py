@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickwise.functions import DECIMAL_PATTERN
+from tickwise.functions import DECIMAL_PATTERN, shortest_decimal_text
 
 _NUMERIC_TYPES = r"^(DECIMAL|BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT)"
 
@@ -26,7 +26,7 @@ def ticker_price(body: Column) -> tuple[Column, Column]:
     from_string = is_object & (kind == "STRING") & text.rlike(DECIMAL_PATTERN)
     from_number = is_object & kind.rlike(_NUMERIC_TYPES)
     price = F.when(from_string, F.trim(text).try_cast("double")).when(from_number, number)
-    price_text = F.when(from_string, text).when(from_number, number.cast("string"))
+    price_text = F.when(from_string, text).when(from_number, shortest_decimal_text(number))
     return price, price_text
 
 
