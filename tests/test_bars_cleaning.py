@@ -48,6 +48,7 @@ def test_tumbling_counts_null_prices(spark):
 
 
 def test_cleaning_cases(spark):
+    # Made-up bar rows for the test, several incomplete on purpose.
     rows = [("2024-01-01 00:00:00", "A", "100.0"), ("2024-01-01 00:00:00", "A", "100"),
             ("2024-01-01 00:00:00", "A", "101.0"), (None, "A", "1"), ("junk", "A", "1"),
             ("2024-01-01 00:00:10", None, "1"), ("2024-01-01 00:00:20", "A", "NaN"),

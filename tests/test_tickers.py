@@ -12,6 +12,7 @@ def replies(spark, bodies, statuses=None):
 
 
 def test_usable_prices_are_extracted_and_failures_skipped(spark):
+    # Made-up endpoint replies for the test, many of them broken on purpose.
     bodies = ['{"symbol":"BTCUSDT","price":"42000.12000000"}', '{"price":7.5}', '{"msg":"error"}', "not json",
               '{"price":"1.5"', '{"price": null}', '{"price":"abc"}', '{"err":{"price":3}}',
               '  {\n "price" : "2.5"\n}  ', '{"price":true}', None, '{"symbol":"ETHUSDT","price":0}',

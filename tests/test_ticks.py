@@ -17,6 +17,7 @@ def decoded(spark, values, strict=False):
 
 
 def test_lenient_decoding_of_message_cases(spark):
+    # Made-up tick messages for the test; most are malformed on purpose.
     got = decoded(spark, [
         "1704067210,AUTOTEST,123.45",
         "1704067209.9,BTCUSDT,42000.12000000",
@@ -54,6 +55,7 @@ def test_strict_decoding_fails_on_first_malformed_record(spark):
 
 
 def test_quarantine_reason_codes_in_order(spark):
+    # Made-up, deliberately malformed messages, one per reason.
     values = [None, "1,2", "abc,X,1", "99999999999999,X,1", "1704067210,   ,1", "1704067210,X,NaN",
               "1704067210,X,1e999", "1704067210,X,0", "1704067210, x ,5"]
     got = dict((r.kafka_offset, r.reason) for r in quarantine_messages(records(spark, values)).collect())
