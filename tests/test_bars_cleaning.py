@@ -68,3 +68,16 @@ def test_cleaning_is_idempotent(spark):
     twice = clean_bars(once)
     assert sorted(once.collect()) == sorted(twice.collect())
     assert once.count() == 3
+
+
+def test_messages_to_bars_equals_the_bar_job(spark, data_root):
+    import os
+
+    from tickwise.plans.common import topic_records
+    from tickwise.plans.topic_jobs import batch_ticks_to_bars
+    from tickwise.streaming.bars import messages_to_bars
+
+    tables = os.path.join(data_root, "sf0.001")
+    a = messages_to_bars(topic_records(spark, tables))
+    b = batch_ticks_to_bars(spark, tables)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0

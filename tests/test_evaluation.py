@@ -29,3 +29,13 @@ def test_signals_profit_and_running_metrics(spark):
     summary = trading_summary(trades.withColumnRenamed("label", "y_true")).collect()[0]
     assert (summary.n, summary.accuracy, summary.trades) == (5, pytest.approx(0.6), 3)
     assert summary.pnl == pytest.approx(0.00075)
+
+
+def test_named_accuracy_helpers(spark):
+    from tickwise.operators.evaluation import rolling_accuracy, running_accuracy
+
+    trades = threshold_signal(scored(spark), 0.60)
+    run = [r.acc_global for r in running_accuracy(trades, prediction="signal").orderBy("n").collect()]
+    roll = [r.acc_rolling for r in rolling_accuracy(trades, 3, prediction="signal").orderBy("n").collect()]
+    assert run == pytest.approx([1, 1 / 2, 1 / 3, 1 / 2, 3 / 5])
+    assert roll == pytest.approx([1, 1 / 2, 1 / 3, 1 / 3, 2 / 3])

@@ -85,6 +85,18 @@ def accuracy_curve(predictions: DataFrame, window: int = 500, key: str = "symbol
         ((F.col("_hits") - earlier) / F.least(F.col("_pos"), F.lit(window))).alias("acc_rolling"))
 
 
+def running_accuracy(predictions: DataFrame, key: str = "symbol", order: str = "n",
+                     prediction: str = "prediction", label: str = "label") -> DataFrame:
+    """Accuracy so far per key, the current example included (``acc_global``)."""
+    return accuracy_curve(predictions, 1, key, order, prediction, label).select(key, order, "acc_global")
+
+
+def rolling_accuracy(predictions: DataFrame, window: int = 500, key: str = "symbol", order: str = "n",
+                     prediction: str = "prediction", label: str = "label") -> DataFrame:
+    """Accuracy of the last ``min(n, window)`` predictions per key (``acc_rolling``)."""
+    return accuracy_curve(predictions, window, key, order, prediction, label).select(key, order, "acc_rolling")
+
+
 def progress_report(curve: DataFrame, every: int = 1000, order: str = "n", key: str = "symbol") -> DataFrame:
     """The accuracy rows at every ``every``-th example of each key."""
     return (curve.where((F.col(order) > 0) & (F.col(order) % every == 0))

@@ -109,3 +109,22 @@ features AS (
       AND NOT (isnan(ma1_std_20) OR CAST(ma1_std_20 AS VARCHAR) ILIKE '%nan') AND NOT (isnan(zscore_6) OR CAST(zscore_6 AS VARCHAR) ILIKE '%nan') AND NOT (isnan(vol_20) OR CAST(vol_20 AS VARCHAR) ILIKE '%nan')
       AND NOT (isnan(ma_short_10) OR CAST(ma_short_10 AS VARCHAR) ILIKE '%nan') AND NOT (isnan(ma1_fwd3) OR CAST(ma1_fwd3 AS VARCHAR) ILIKE '%nan')
 )"""
+
+
+# Ticker replies with their usable price (null when the reply is unusable).
+PARSED_REPLIES_CTE = f"""
+replies AS (
+    SELECT *, trim(body) AS b FROM ticker_responses
+),
+docs AS (
+    SELECT *, CASE WHEN json_valid(b) AND json_type(b::JSON) = 'OBJECT' THEN b::JSON END AS doc FROM replies
+),
+members AS (
+    SELECT *, json_type(doc, '$.price') AS kind, json_extract_string(doc, '$.price') AS text FROM docs
+),
+priced AS (
+    SELECT fetch_id, fetched_at, symbol, http_status,
+           CASE WHEN kind = 'VARCHAR' THEN {decimal('text')}
+                WHEN kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST(text AS DOUBLE) END AS price
+    FROM members
+)"""

@@ -53,37 +53,20 @@ def fetch_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB) of the ticker jobs, used by the tests.
 
-_PARSED_REPLIES_CTE = f"""
-replies AS (
-    SELECT *, trim(body) AS b FROM ticker_responses
-),
-docs AS (
-    SELECT *, CASE WHEN json_valid(b) AND json_type(b::JSON) = 'OBJECT' THEN b::JSON END AS doc FROM replies
-),
-members AS (
-    SELECT *, json_type(doc, '$.price') AS kind, json_extract_string(doc, '$.price') AS text FROM docs
-),
-priced AS (
-    SELECT fetch_id, fetched_at, symbol, http_status,
-           CASE WHEN kind = 'VARCHAR' THEN {sql_parts.decimal('text')}
-                WHEN kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST(text AS DOUBLE) END AS price
-    FROM members
-)"""
-
 PARSED_TICKERS_SQL = f"""
-WITH {_PARSED_REPLIES_CTE}
+WITH {sql_parts.PARSED_REPLIES_CTE}
 SELECT fetch_id, fetched_at, symbol, price FROM priced WHERE price IS NOT NULL
 """
 
 POLLED_LEDGER_SQL = f"""
-WITH {_PARSED_REPLIES_CTE}
+WITH {sql_parts.PARSED_REPLIES_CTE}
 SELECT fetch_id AS seq, strftime(make_timestamp(epoch_us(fetched_at)), '%Y-%m-%d %H:%M:%S') AS timestamp,
        symbol, printf('%.2f', price) AS price
 FROM priced WHERE price IS NOT NULL
 """
 
 FETCH_HEALTH_SQL = f"""
-WITH {_PARSED_REPLIES_CTE}
+WITH {sql_parts.PARSED_REPLIES_CTE}
 SELECT symbol, to_timestamp(floor(epoch(fetched_at) / 3600)::BIGINT * 3600) AS hour,
        count(*) AS polls, count(price) AS priced,
        count(*) FILTER (WHERE http_status IS NULL) AS timeouts,

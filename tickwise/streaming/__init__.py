@@ -1,10 +1,19 @@
 """Structured Streaming jobs: bar stream, ledger consumer and latest price per pair."""
 
-from tickwise.streaming.bars import run_sinks, show_stream, stream_bars, write_bar_stream
+from tickwise.streaming.bars import (
+    messages_to_bars,
+    run_sinks,
+    show_stream,
+    stream_bars,
+    with_lateness,
+    write_bar_stream,
+)
 from tickwise.streaming.ledger import consume_ledger
 from tickwise.streaming.latest import latest_price_stream, read_latest_prices, write_latest_prices
 
 __all__ = [
+    "messages_to_bars",
+    "with_lateness",
     "run_sinks",
     "show_stream",
     "stream_bars",
