@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tickwise.schemas import FEATURE_COLUMNS
+from tickwise.schemas import FEATURE_COLUMNS, TRADING_FEATURES
 
 
 def series_window(key: str = "symbol", order: tuple[str, ...] = ("time", "ma1")) -> WindowSpec:
@@ -187,3 +187,18 @@ def features_preview(features: DataFrame, n: int = 10) -> DataFrame:
     top = features.orderBy("time", "symbol", "ma1").limit(n)
     return top.select(F.row_number().over(Window.orderBy("time", "symbol", "ma1")).cast("int").alias("rank"),
                       *features.columns)
+
+
+def feature_drift(features: DataFrame, columns: list[str] | None = None, key: str = "symbol") -> DataFrame:
+    """Per key, UTC day and feature: rows, mean, population deviation, smallest and greatest value.
+
+    Shows when the inputs of the learner shift. Features are unpivoted to one line per row and
+    feature and aggregated partially on the map side, so a busy key costs no more than many small ones.
+    """
+    cols = columns or TRADING_FEATURES
+    long = features.select(key, F.to_date(F.col("time")).alias("day"),
+                           *[F.col(c).cast("double").alias(c) for c in cols]) \
+        .unpivot([key, "day"], cols, "feature", "value")
+    return long.groupBy(key, "day", "feature").agg(
+        F.count("value").alias("rows"), F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))

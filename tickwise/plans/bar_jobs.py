@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators.audits import bar_coverage
 from tickwise.operators.cleaning import clean_bars as clean, cleaning_report as report
-from tickwise.operators.features import build_features as features_of, features_preview as earliest
+from tickwise.operators.features import build_features as features_of, feature_drift
+from tickwise.operators.features import features_preview as earliest
 from tickwise.plans import sql_parts
 from tickwise.plans.common import sink_bars
 from tickwise.plans.report import log_rows
@@ -52,6 +53,11 @@ def features_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     return earliest(feature_table(spark, tables_dir))
 
 
+def feature_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair, UTC day and trading feature: rows, mean, spread and range of the feature table."""
+    return feature_drift(feature_table(spark, tables_dir))
+
+
 def bar_coverage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair and UTC day, how complete the landed bar series is."""
     return bar_coverage(sink_bars(spark, tables_dir))
@@ -104,3 +110,18 @@ SELECT symbol, day, sum(n)::BIGINT AS rows, count(*) AS windows, min(time) AS fi
        count(*) FILTER (WHERE values >= 2) AS conflicting_windows
 FROM per_time GROUP BY symbol, day
 """
+
+_DRIFT_FEATURES = ["ma1", "ma1_prev", "ma1_diff", "ma1_pct", "ma1_mean_6", "ma1_std_6", "ma1_mean_20",
+                   "ma1_std_20", "zscore_6", "vol_20", "ma_short_10", "ma_long_20", "ma_cross"]
+
+FEATURE_DRIFT_SQL = f"""
+WITH {sql_parts.CLEAN_BARS_CTE}, {sql_parts.features_cte('clean')},
+long AS (
+    UNPIVOT (SELECT symbol, (time AT TIME ZONE 'UTC')::DATE AS day,
+                    {", ".join(f"{c}::DOUBLE AS {c}" for c in _DRIFT_FEATURES)} FROM features)
+    ON {", ".join(_DRIFT_FEATURES)} INTO NAME feature VALUE value
+)
+SELECT symbol, day, feature, count(value) AS rows, avg(value) AS mean, stddev_pop(value) AS std,
+       min(value) AS min, max(value) AS max
+FROM long GROUP BY ALL
+"""
