@@ -32,7 +32,6 @@ import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Ship this module's code with the task, so executors need no installed copy of the package.
@@ -223,8 +222,3 @@ def model_state(examples: DataFrame, features: list[str], label: str = "label",
                            T.StructField("intercept", T.DoubleType())])
     fn = _pass_function(list(features), label, key, order, [], lr, label_delay, STATE)
     return _prepare(examples, key, order, cols).mapInPandas(fn, schema)
-
-
-def with_scores(examples: DataFrame, scores: DataFrame, key: str = "symbol", order: str = "n") -> DataFrame:
-    """Attach ``proba_up`` to the examples it was computed from."""
-    return examples.join(scores.select(key, order, "proba_up"), [key, order])

@@ -5,13 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickwise.operators.evaluation import cumulative_pnl, threshold_replay, trading_summary
+from tickwise.operators.evaluation import (
+    cumulative_pnl,
+    monitoring_summary,
+    progress_report,
+    threshold_replay,
+    trading_summary,
+)
 from tickwise.operators.examples import monitoring_examples as monitoring_rows
 from tickwise.operators.examples import trading_examples as trading_rows
 from tickwise.operators.learning import model_state, online_logistic, online_standardize
 from tickwise.operators.trainers import (
-    decide,
-    evaluate_online as online_summary,
     evaluate_trading as trading_decisions,
     online_curve,
     online_progress,
@@ -23,7 +27,7 @@ from tickwise.plans.bar_jobs import feature_table
 from tickwise.plans.common import trade_settings
 from tickwise.plans.report import log_rows
 from tickwise.schemas import TRADING_FEATURES
-from tickwise.session import scratch_path
+from tickwise.session import cut_lineage, scratch_path
 
 
 def trading_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -74,10 +78,13 @@ def trading_pnl_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def evaluate_online(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monitoring trainer: final global and 500-example rolling accuracy per pair; logs progress rows."""
-    features = feature_table(spark, tables_dir)
-    log_rows("monitoring progress", online_progress(features, every=1000), 100)
-    return online_summary(features)
+    """Monitoring trainer: final global and 500-example rolling accuracy per pair; logs progress rows.
+
+    The accuracy curve feeds two outputs, so it is checkpointed once instead of learned twice.
+    """
+    curve = cut_lineage(online_curve(feature_table(spark, tables_dir)))
+    log_rows("monitoring progress", progress_report(curve, every=1000), 100)
+    return monitoring_summary(curve)
 
 
 def online_accuracy_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,8 +103,11 @@ def fair_delay_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def lookahead_leakage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per pair, how much the stored look-ahead columns inflate accuracy when used as features."""
-    features = feature_table(spark, tables_dir)
+    """Per pair, how much the stored look-ahead columns inflate accuracy when used as features.
+
+    Both evaluations read one checkpointed feature table.
+    """
+    features = cut_lineage(feature_table(spark, tables_dir))
     clean = trading_summary(trading_decisions(features)).select("symbol", "n", F.col("accuracy").alias("accuracy_clean"))
     leaky = trading_summary(trading_decisions(features, include_lookahead=True)).select(
         "symbol", F.col("accuracy").alias("accuracy_leaky"))
@@ -113,7 +123,7 @@ def threshold_fee_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     run. Each pass's scores are replayed under that horizon's thresholds and fees without retraining.
     """
     settings = trade_settings(spark, tables_dir)
-    features = feature_table(spark, tables_dir)
+    features = cut_lineage(feature_table(spark, tables_dir))
     horizons = sorted(r[0] for r in settings.select("label_horizon").distinct().collect())
     results = None
     for h in horizons:

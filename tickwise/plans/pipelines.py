@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.operators.bars import sliding_bars
 from tickwise.operators.cleaning import clean_bars, cleaning_report
-from tickwise.operators.evaluation import trading_summary
+from tickwise.operators.evaluation import monitoring_summary, progress_report, trading_summary
 from tickwise.operators.features import build_features
-from tickwise.operators.trainers import evaluate_online, evaluate_trading, online_progress, write_decisions
+from tickwise.operators.trainers import evaluate_trading, online_curve, write_decisions
 from tickwise.plans import sql_parts
 from tickwise.plans.common import decoded_ticks
 from tickwise.plans.report import log_rows
-from tickwise.session import scratch_path
+from tickwise.session import cut_lineage, scratch_path
 from tickwise.sources.tables import read_table, write_table
 
 
@@ -59,8 +59,9 @@ def ticks_to_trading_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def ticks_to_online_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-pair accuracies of the monitoring trainer from the landed tick topic; logs progress rows."""
     features = read_table(spark, ticks_to_feature_folders(spark, tables_dir).features)
-    log_rows("monitoring progress", online_progress(features, every=1000), 100)
-    return evaluate_online(features)
+    curve = cut_lineage(online_curve(features))
+    log_rows("monitoring progress", progress_report(curve, every=1000), 100)
+    return monitoring_summary(curve)
 
 
 # Reference SQL (DuckDB) of the tick-to-feature chain, used by the tests.
