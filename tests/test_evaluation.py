@@ -39,3 +39,24 @@ def test_named_accuracy_helpers(spark):
     roll = [r.acc_rolling for r in rolling_accuracy(trades, 3, prediction="signal").orderBy("n").collect()]
     assert run == pytest.approx([1, 1 / 2, 1 / 3, 1 / 2, 3 / 5])
     assert roll == pytest.approx([1, 1 / 2, 1 / 3, 1 / 3, 2 / 3])
+
+
+def test_bucketed_running_sums_equal_plain_running_sums(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.evaluation import bucketed_running_sums
+
+    rng = random.Random(9)
+    rows = [(rng.choice(["r1", "r2", None]), rng.randint(0, 40), rng.choice([0, 1]), rng.uniform(-1, 1))
+            for _ in range(400)]
+    df = spark.createDataFrame(rows, "k string, t int, signal int, pnl double")
+    sums = {"cum": F.col("pnl"), "cnt": F.col("signal")}
+    got = bucketed_running_sums(df, "k", "t", F.floor(F.col("t") / 7), sums, ties=True)
+    w = Window.partitionBy("k").orderBy("t").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("*", F.sum("pnl").over(w).alias("cum"), F.sum("signal").over(w).alias("cnt"))
+    g = sorted((r.k or "", r.t, r.signal, round(r.pnl, 12), round(r.cum, 9), r.cnt) for r in got.collect())
+    e = sorted((r.k or "", r.t, r.signal, round(r.pnl, 12), round(r.cum, 9), r.cnt) for r in want.collect())
+    assert g == e

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickwise.operators.evaluation import threshold_replay
+from tickwise.operators.evaluation import bucketed_running_sums, threshold_replay
 
 
 def _name_number(tag: str) -> F.Column:
@@ -49,12 +49,16 @@ def best_runs(logs: DataFrame, n: int = 10) -> DataFrame:
 
 
 def cumulative_by_run(logs: DataFrame) -> DataFrame:
-    """Running profit and trade count of each run in time order; rows sharing a time share the sums."""
-    w = Window.partitionBy("run_name").orderBy("time").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    timed = distinct_logs(logs).where(F.col("time").isNotNull())
-    return timed.select("run_name", "time", "trade_pnl",
-                        F.sum("trade_pnl").over(w).alias("cum_pnl"),
-                        F.count(F.when(F.col("signal") == 1, 1)).over(w).alias("trades_so_far"))
+    """Running profit and trade count of each run in time order; rows sharing a time share the sums.
+
+    Runs are split by the day part of their ISO time text (a prefix, so text order is kept), see
+    ``evaluation.bucketed_running_sums``.
+    """
+    timed = distinct_logs(logs).where(F.col("time").isNotNull()).select("run_name", "time", "trade_pnl", "signal")
+    sums = {"cum_pnl": F.col("trade_pnl"), "trades_so_far": F.when(F.col("signal") == 1, 1).otherwise(0)}
+    out = bucketed_running_sums(timed, "run_name", "time", F.substring(F.col("time"), 1, 10), sums, ties=True)
+    return out.select("run_name", "time", "trade_pnl", "cum_pnl",
+                      F.col("trades_so_far").cast("bigint").alias("trades_so_far"))
 
 
 def audit_logs(logs: DataFrame, tolerance: float = 1e-12) -> DataFrame:

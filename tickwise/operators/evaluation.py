@@ -55,12 +55,42 @@ def accuracy(df: DataFrame, prediction: str, label: str, key: str = "symbol") ->
     return df.groupBy(key).agg(F.avg((F.col(prediction) == F.col(label)).cast("double")).alias("accuracy"))
 
 
+def bucketed_running_sums(df: DataFrame, key: str, order: str, bucket: F.Column, sums: dict[str, F.Column],
+                          ties: bool = False) -> DataFrame:
+    """Adds one running sum per entry of ``sums``, per key in ``order``, without one task per key.
+
+    ``bucket`` must be monotone in ``order`` (rows of a later bucket come later). Totals per key and
+    bucket form a small table whose running sums give each bucket's starting offset; within a bucket
+    the running sum is a window over that bucket alone. So a key holding a third of all rows spreads
+    over its buckets. With ``ties`` rows sharing an ``order`` value share their sums (a range frame);
+    otherwise each row adds in turn.
+    """
+    b = df.withColumn("_bucket", bucket)
+    totals = b.groupBy(key, "_bucket").agg(*[F.sum(e).alias(f"_t_{n}") for n, e in sums.items()])
+    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"),
+                            *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
+    joined = b.join(offsets, b[key].eqNullSafe(offsets["_k"]) & (b["_bucket"] == offsets["_b"]))
+    within = Window.partitionBy(key, "_bucket").orderBy(order)
+    frame = (within.rangeBetween(Window.unboundedPreceding, Window.currentRow) if ties
+             else within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    out = joined.withColumns({n: F.col(f"_o_{n}") + F.sum(e).over(frame) for n, e in sums.items()})
+    return out.drop("_k", "_b", "_bucket", *[f"_o_{n}" for n in sums])
+
+
+# Examples per bucket of the running sums over example numbers.
+RUNNING_BUCKET_ROWS = 100_000
+
+
 def cumulative_pnl(trades: DataFrame, key: str = "symbol", order: str = "n") -> DataFrame:
-    """Running profit ``cum_pnl`` and running trade count ``trades_so_far`` per key."""
-    run = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return trades.select(key, order, "trade_pnl",
-                         F.sum("trade_pnl").over(run).alias("cum_pnl"),
-                         F.count(F.when(F.col("signal") == 1, 1)).over(run).alias("trades_so_far"))
+    """Running profit ``cum_pnl`` and running trade count ``trades_so_far`` per key, in ``order``.
+
+    ``order`` is the example number, so buckets of consecutive numbers split a long series.
+    """
+    sums = {"cum_pnl": F.col("trade_pnl"), "trades_so_far": F.when(F.col("signal") == 1, 1).otherwise(0)}
+    bucket = F.floor(F.col(order) / F.lit(RUNNING_BUCKET_ROWS))
+    out = bucketed_running_sums(trades.select(key, order, "trade_pnl", "signal"), key, order, bucket, sums)
+    return out.select(key, order, "trade_pnl", "cum_pnl", F.col("trades_so_far").cast("bigint").alias("trades_so_far"))
 
 
 def accuracy_curve(predictions: DataFrame, window: int = 500, key: str = "symbol", order: str = "n",
