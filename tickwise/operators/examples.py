@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tickwise.operators.features import series_window
+from pyspark.sql import Window
+
+from tickwise.operators.features import series_positions, series_window, with_overlap
 from tickwise.schemas import LOOKAHEAD_COLUMNS, MONITORING_FEATURES, TRADING_FEATURES
 
 REQUIRED = ("time", "symbol", "ma1")
@@ -57,31 +59,57 @@ def fill_features(df: DataFrame, cols: list[str]) -> DataFrame:
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols})
 
 
-def forward_return(features: DataFrame, horizon: int = 6, key: str = "symbol") -> DataFrame:
+def _series_frame(df: DataFrame, key: str, back: int, ahead: int, split_rows: int | None):
+    """A frame and window ordering for look-back/look-ahead columns, plus the step that finishes it.
+
+    Unsplit: one window per key. Split: rows get their series position and are cut into chunks with
+    ``back`` and ``ahead`` overlap copies (see ``features.with_overlap``), so a busy key spreads over
+    many tasks; the finishing step keeps each chunk's own rows. Both give the same rows.
+    """
+    if split_rows is None:
+        return df, series_window(key), lambda d: d
+    chunked = with_overlap(series_positions(df, key), split_rows, back, ahead)
+    w = Window.partitionBy(key, "_chunk").orderBy("_pos")
+    return chunked, w, lambda d: d.where(F.col("_home")).drop("_home", "_chunk", "_pos")
+
+
+def _numbered(df: DataFrame, key: str, split_rows: int | None) -> DataFrame:
+    """``n``: 1-based position of each row in its key's series, in time then ``ma1`` order."""
+    if split_rows is None:
+        return df.withColumn("n", F.row_number().over(series_window(key)).cast("bigint"))
+    return series_positions(df, key).withColumnRenamed("_pos", "n")
+
+
+def forward_return(features: DataFrame, horizon: int = 6, key: str = "symbol",
+                   split_rows: int | None = None) -> DataFrame:
     """``ma1_fwd`` (``horizon`` rows ahead), ``ret_fwd = ma1_fwd / ma1 - 1`` and ``label = ret_fwd > 0``.
 
     Rows without a future row are dropped, then rows with ``ma1 = 0`` (their return is undefined).
     """
-    fwd = F.lead("ma1", horizon).over(series_window(key))
-    ahead = features.withColumn("ma1_fwd", fwd).where(F.col("ma1_fwd").isNotNull() & (F.col("ma1") != 0))
+    frame, w, finish = _series_frame(features, key, 0, horizon, split_rows)
+    ahead = finish(frame.withColumn("ma1_fwd", F.lead("ma1", horizon).over(w)))
+    ahead = ahead.where(F.col("ma1_fwd").isNotNull() & (F.col("ma1") != 0))
     ret = F.try_divide(F.col("ma1_fwd"), F.col("ma1")) - 1
     return (ahead.withColumn("ret_fwd", ret)
             .withColumn("label", F.when(F.col("ret_fwd") > 0, F.lit(1)).otherwise(F.lit(0))))
 
 
 def trading_examples(features: DataFrame, horizon: int = 6, key: str = "symbol",
-                     feature_cols: list[str] | None = None, include_lookahead: bool = False) -> DataFrame:
+                     feature_cols: list[str] | None = None, include_lookahead: bool = False,
+                     split_rows: int | None = 200_000) -> DataFrame:
     """Examples of the trading trainer: ``symbol, n, time, label, ret_fwd`` and the features.
 
     Features default to the 13 numeric columns of the feature table (``ma_cross`` as a double), null
-    read as 0; the stored look-ahead columns are added only with ``include_lookahead``.
+    read as 0; the stored look-ahead columns are added only with ``include_lookahead``. With
+    ``split_rows`` the look-ahead and the numbering work on chunks of a series, not whole series.
     """
     check_columns(features)
     cols = list(feature_cols or TRADING_FEATURES)
     if include_lookahead:
         cols += [c for c in LOOKAHEAD_COLUMNS if c not in cols]
-    kept = forward_return(features, horizon, key)
-    numbered = kept.withColumn("n", F.row_number().over(series_window(key)).cast("bigint"))
+    source = features.select(*dict.fromkeys([key, "time", "ma1", *cols]))
+    kept = forward_return(source, horizon, key, split_rows)
+    numbered = _numbered(kept, key, split_rows)
     out = numbered.select(key, "n", "time", "label", "ret_fwd", *cols)
     return fill_features(out, cols)
 
@@ -106,22 +134,24 @@ def lag_deltas(df: DataFrame, lags: tuple[int, ...] = (1, 3), key: str = "symbol
     return df.withColumns({f"delta{k}": F.col("ma1") - F.lag("ma1", k).over(w) for k in lags})
 
 
-def monitoring_examples(features: DataFrame, horizon: int = 3, key: str = "symbol") -> DataFrame:
+def monitoring_examples(features: DataFrame, horizon: int = 3, key: str = "symbol",
+                        split_rows: int | None = 200_000) -> DataFrame:
     """Examples of the monitoring trainer: ``symbol, n, time, label`` and 15 features.
 
     The label looks ``horizon`` rows ahead (0 without a future row); features are the 13 of the
     trading trainer plus 1- and 3-row deltas. Rows with a null or NaN feature are then dropped, which
-    removes each series' first three rows.
+    removes each series' first three rows. With ``split_rows`` the look-ahead, the deltas and the
+    numbering work on chunks of a series, not whole series.
     """
     check_columns(features)
-    w = series_window(key)
+    source = features.select(key, "time", *[F.col(c).cast("double").alias(c) for c in TRADING_FEATURES])
+    frame, w, finish = _series_frame(source, key, 3, horizon, split_rows)
     fwd = F.lead("ma1", horizon).over(w)
-    cols = {c: F.col(c).cast("double") for c in TRADING_FEATURES}
-    cols["delta1"] = F.col("ma1") - F.lag("ma1", 1).over(w)
-    cols["delta3"] = F.col("ma1") - F.lag("ma1", 3).over(w)
-    labelled = features.select(
-        key, "time", F.when(fwd > F.col("ma1"), F.lit(1)).otherwise(F.lit(0)).alias("label"),
-        *[e.alias(c) for c, e in cols.items()])
+    labelled = finish(frame.withColumns({
+        "label": F.when(fwd > F.col("ma1"), F.lit(1)).otherwise(F.lit(0)),
+        "delta1": F.col("ma1") - F.lag("ma1", 1).over(w),
+        "delta3": F.col("ma1") - F.lag("ma1", 3).over(w),
+    }))
     kept = labelled.dropna(how="any", subset=["label", *MONITORING_FEATURES])
-    numbered = kept.withColumn("n", F.row_number().over(series_window(key)).cast("bigint"))
+    numbered = _numbered(kept, key, split_rows)
     return numbered.select(key, "n", "time", "label", *MONITORING_FEATURES)
