@@ -55,8 +55,8 @@ def accuracy(df: DataFrame, prediction: str, label: str, key: str = "symbol") ->
     return df.groupBy(key).agg(F.avg((F.col(prediction) == F.col(label)).cast("double")).alias("accuracy"))
 
 
-def bucketed_running_sums(df: DataFrame, key: str, order: str, bucket: F.Column, sums: dict[str, F.Column],
-                          ties: bool = False) -> DataFrame:
+def bucketed_running_sums(df: DataFrame, key: str, order: str | list[str], bucket: F.Column,
+                          sums: dict[str, F.Column], ties: bool = False) -> DataFrame:
     """Adds one running sum per entry of ``sums``, per key in ``order``, without one task per key.
 
     ``bucket`` must be monotone in ``order`` (rows of a later bucket come later). Totals per key and
@@ -71,7 +71,7 @@ def bucketed_running_sums(df: DataFrame, key: str, order: str, bucket: F.Column,
     offsets = totals.select(F.col(key).alias("_k"), F.col("_bucket").alias("_b"),
                             *[F.coalesce(F.sum(f"_t_{n}").over(before), F.lit(0)).alias(f"_o_{n}") for n in sums])
     joined = b.join(offsets, b[key].eqNullSafe(offsets["_k"]) & (b["_bucket"] == offsets["_b"]))
-    within = Window.partitionBy(key, "_bucket").orderBy(order)
+    within = Window.partitionBy(key, "_bucket").orderBy(*([order] if isinstance(order, str) else order))
     frame = (within.rangeBetween(Window.unboundedPreceding, Window.currentRow) if ties
              else within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     out = joined.withColumns({n: F.col(f"_o_{n}") + F.sum(e).over(frame) for n, e in sums.items()})
@@ -173,12 +173,11 @@ def threshold_replay(rows: DataFrame, grid: DataFrame, key: str = "symbol", prob
         F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("ones"),
         F.lit(0).cast("bigint").alias("zeros"), F.lit(0.0).alias("ret"))
     stream = per_proba.select(key, "level", F.lit(0).alias("kind"), "c", "ones", "zeros", "ret").unionByName(marks)
-    w = (Window.partitionBy(key).orderBy(F.col("level").desc(), F.col("kind").asc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    above = stream.select(key, "level", "kind",
-                          F.sum("c").over(w).alias("c_up"), F.sum("ones").over(w).alias("ones_up"),
-                          F.sum("zeros").over(w).alias("zeros_up"), F.sum("ret").over(w).alias("ret_up")) \
-        .where(F.col("kind") == 1)
+    # Running sums in descending probability order, split by probability buckets of one per mille.
+    descending = stream.withColumn("_down", -F.col("level"))
+    bucket = F.floor(F.col("_down") * F.lit(1000))
+    sums = {f"{c}_up": F.col(c) for c in ("c", "ones", "zeros", "ret")}
+    above = bucketed_running_sums(descending, key, ["_down", "kind"], bucket, sums).where(F.col("kind") == 1)
     joined = above.join(totals, key).join(F.broadcast(grid), F.col("level") == F.col("threshold"))
     correct = F.col("ones_up") + (F.col("zeros_total") - F.col("zeros_up"))
     return joined.select(
