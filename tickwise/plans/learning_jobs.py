@@ -26,7 +26,7 @@ from tickwise.plans import sql_parts
 from tickwise.plans.bar_jobs import feature_table
 from tickwise.plans.common import trade_settings
 from tickwise.plans.report import log_rows
-from tickwise.schemas import TRADING_FEATURES
+from tickwise.schemas import MONITORING_FEATURES, TRADING_FEATURES
 from tickwise.session import cut_lineage, scratch_path
 
 
@@ -167,3 +167,101 @@ SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY time, ma1) AS n,
        {_FEATURE_LIST}, ma_cross::DOUBLE AS ma_cross, delta1, delta3
 FROM kept
 """
+
+
+def _z(count: str, mean: str, m2: str, x: str) -> str:
+    """SQL list: each feature standardised by running moments, 0 without a usable deviation."""
+    return (f"list_transform(list_zip({x}, {mean}, {m2}), lambda s: CASE WHEN {count} > 0 "
+            f"AND sqrt(s[3] / {count}) > 1e-9 * abs(s[2]) THEN (s[1] - s[2]) / sqrt(s[3] / {count}) "
+            f"ELSE 0.0::DOUBLE END)")
+
+
+def online_learner_sql(examples_sql: str, features: list[str], keep: tuple[str, ...] = ()) -> str:
+    """Reference SQL of the online learner (learning rate 0.01, no label delay) as a recursive query.
+
+    Per symbol, step n carries the running count, mean and squared-deviation sum of each feature,
+    the weights and the intercept; it scores example n with the state of step n - 1, then learns it.
+    """
+    carried = "".join(f", {c}" for c in keep)
+    carried_e = "".join(f", e.{c}" for c in keep)
+    zero = "list_transform(x, lambda v: 0.0::DOUBLE)"
+    return f"""
+WITH RECURSIVE ex AS (
+    SELECT symbol, n, time, label::DOUBLE AS y, [{", ".join(features)}] AS x{carried} FROM ({examples_sql})
+),
+learner(symbol, n, time{carried}, proba_up, cnt, mean, m2, w, b) AS (
+    SELECT symbol, n, time{carried}, 0.5::DOUBLE, 1, x, {zero}, {zero}, (-0.01 * (0.5 - y))::DOUBLE
+    FROM ex WHERE n = 1
+    UNION ALL
+    SELECT e.symbol, e.n, e.time{carried_e},
+           1 / (1 + exp(-(list_inner_product(l.w, {_z("l.cnt", "l.mean", "l.m2", "e.x")}) + l.b))),
+           l.cnt + 1, u.mean1, u.m21,
+           list_transform(list_zip(l.w, u.zp), lambda s: s[1] - 0.01 * u.g * s[2]),
+           l.b - 0.01 * u.g
+    FROM learner l JOIN ex e ON e.symbol = l.symbol AND e.n = l.n + 1,
+    LATERAL (
+        SELECT mean1, m21, zp, 1 / (1 + exp(-(list_inner_product(l.w, zp) + l.b))) - e.y AS g
+        FROM (
+            SELECT mean1, m21, {_z("(l.cnt + 1)", "mean1", "m21", "e.x")} AS zp
+            FROM (
+                SELECT mean1, list_transform(list_zip(e.x, l.mean, mean1, l.m2),
+                                             lambda s: s[4] + (s[1] - s[2]) * (s[1] - s[3])) AS m21
+                FROM (SELECT list_transform(list_zip(e.x, l.mean),
+                                            lambda s: s[2] + (s[1] - s[2]) / (l.cnt + 1)) AS mean1)
+            )
+        )
+    ) AS u
+)
+SELECT * EXCLUDE (cnt, mean, m2, w, b) FROM learner
+"""
+
+
+_TRADING_SCORES = online_learner_sql(TRADING_EXAMPLES_SQL, TRADING_FEATURES, keep=("ret_fwd", "label"))
+_MONITORING_SCORES = online_learner_sql(MONITORING_EXAMPLES_SQL, MONITORING_FEATURES, keep=("label",))
+
+ONLINE_SCORES_SQL = f"SELECT symbol, n, time, proba_up FROM ({_TRADING_SCORES})"
+
+TRADING_DECISIONS_SQL = f"""
+WITH scored AS ({_TRADING_SCORES}),
+signals AS (SELECT *, CASE WHEN proba_up >= 0.60 THEN 1 ELSE 0 END AS signal FROM scored)
+SELECT symbol, n, strftime(make_timestamp(epoch_us(time)), '%Y-%m-%dT%H:%M:%S') AS time, proba_up,
+       signal::INTEGER AS signal, label::INTEGER AS y_true, ret_fwd,
+       CASE WHEN signal = 1 THEN ret_fwd - 1.0 / 10000 ELSE 0.0 END AS trade_pnl
+FROM signals
+"""
+
+TRADING_SUMMARY_SQL = f"""
+SELECT symbol, count(*) AS n, avg(CASE WHEN signal = y_true THEN 1.0 ELSE 0.0 END) AS accuracy,
+       count(*) FILTER (WHERE signal = 1) AS trades, sum(trade_pnl) AS pnl
+FROM ({TRADING_DECISIONS_SQL}) GROUP BY symbol
+"""
+
+TRADING_PNL_CURVE_SQL = f"""
+SELECT symbol, n, trade_pnl,
+       sum(trade_pnl) OVER w AS cum_pnl, count(*) FILTER (WHERE signal = 1) OVER w AS trades_so_far
+FROM ({TRADING_DECISIONS_SQL})
+WINDOW w AS (PARTITION BY symbol ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+ACCURACY_CURVE_SQL = f"""
+WITH scored AS ({_MONITORING_SCORES}),
+hits AS (
+    SELECT symbol, n, CASE WHEN proba_up > 0.5 THEN 1 ELSE 0 END AS prediction, label::INTEGER AS label
+    FROM scored
+)
+SELECT symbol, n, prediction::INTEGER AS prediction, label,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY symbol ORDER BY n
+           ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS acc_global,
+       avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY symbol ORDER BY n
+           ROWS BETWEEN 499 PRECEDING AND CURRENT ROW) AS acc_rolling
+FROM hits
+"""
+
+ONLINE_SUMMARY_SQL = f"""
+SELECT symbol, max(n) AS n, arg_max(acc_global, n) AS acc_global, arg_max(acc_rolling, n) AS acc_rolling
+FROM ({ACCURACY_CURVE_SQL}) GROUP BY symbol
+"""
+
+ONLINE_PROGRESS_SQL = f"""
+SELECT symbol, n, acc_global, acc_rolling FROM ({ACCURACY_CURVE_SQL}) WHERE n % 1000 = 0
+"""
