@@ -22,7 +22,7 @@ from tickwise.operators.trainers import (
     score_trading,
     write_decisions,
 )
-from tickwise.plans import sql_parts
+from tickwise.plans import bar_jobs, sql_parts
 from tickwise.plans.bar_jobs import feature_table
 from tickwise.plans.common import trade_settings
 from tickwise.plans.report import log_rows
@@ -140,24 +140,30 @@ def threshold_fee_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _FEATURE_LIST = ", ".join(TRADING_FEATURES[:-1])
 
-TRADING_EXAMPLES_SQL = f"""
-WITH {sql_parts.CLEAN_BARS_CTE}, {sql_parts.features_cte('clean')},
+def trading_examples_sql(features_sql: str, horizon: int = 6, lookahead: bool = False) -> str:
+    """Reference SQL of the trading examples over a feature-table query."""
+    extra = ", ma1_fwd3::DOUBLE AS ma1_fwd3, label_up3::DOUBLE AS label_up3" if lookahead else ""
+    return f"""
+WITH features AS ({features_sql}),
 ahead AS (
-    SELECT *, lead(ma1, 6) OVER (PARTITION BY symbol ORDER BY time, ma1) AS ma1_fwd FROM features
+    SELECT *, lead(ma1, {horizon}) OVER (PARTITION BY symbol ORDER BY time, ma1) AS ma1_fwd FROM features
 ),
 kept AS (
     SELECT *, ma1_fwd / ma1 - 1 AS ret_fwd FROM ahead WHERE ma1_fwd IS NOT NULL AND ma1 <> 0
 )
 SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY time, ma1) AS n, time,
-       CASE WHEN ret_fwd > 0 THEN 1 ELSE 0 END AS label, ret_fwd, {_FEATURE_LIST}, ma_cross::DOUBLE AS ma_cross
+       CASE WHEN ret_fwd > 0 THEN 1 ELSE 0 END AS label, ret_fwd, {_FEATURE_LIST}, ma_cross::DOUBLE AS ma_cross{extra}
 FROM kept
 """
 
-MONITORING_EXAMPLES_SQL = f"""
-WITH {sql_parts.CLEAN_BARS_CTE}, {sql_parts.features_cte('clean')},
+
+def monitoring_examples_sql(features_sql: str, horizon: int = 3) -> str:
+    """Reference SQL of the monitoring examples over a feature-table query."""
+    return f"""
+WITH features AS ({features_sql}),
 labelled AS (
     SELECT *,
-           CASE WHEN lead(ma1, 3) OVER w > ma1 THEN 1 ELSE 0 END AS label,
+           CASE WHEN lead(ma1, {horizon}) OVER w > ma1 THEN 1 ELSE 0 END AS label,
            ma1 - lag(ma1, 1) OVER w AS delta1,
            ma1 - lag(ma1, 3) OVER w AS delta3
     FROM features WINDOW w AS (PARTITION BY symbol ORDER BY time, ma1)
@@ -169,6 +175,10 @@ FROM kept
 """
 
 
+TRADING_EXAMPLES_SQL = trading_examples_sql(bar_jobs.FEATURES_SQL)
+MONITORING_EXAMPLES_SQL = monitoring_examples_sql(bar_jobs.FEATURES_SQL)
+
+
 def _z(count: str, mean: str, m2: str, x: str) -> str:
     """SQL list: each feature standardised by running moments, 0 without a usable deviation."""
     return (f"list_transform(list_zip({x}, {mean}, {m2}), lambda s: CASE WHEN {count} > 0 "
@@ -216,35 +226,33 @@ SELECT * EXCLUDE (cnt, mean, m2, w, b) FROM learner
 """
 
 
-_TRADING_SCORES = online_learner_sql(TRADING_EXAMPLES_SQL, TRADING_FEATURES, keep=("ret_fwd", "label"))
-_MONITORING_SCORES = online_learner_sql(MONITORING_EXAMPLES_SQL, MONITORING_FEATURES, keep=("label",))
-
-ONLINE_SCORES_SQL = f"SELECT symbol, n, time, proba_up FROM ({_TRADING_SCORES})"
-
-TRADING_DECISIONS_SQL = f"""
-WITH scored AS ({_TRADING_SCORES}),
-signals AS (SELECT *, CASE WHEN proba_up >= 0.60 THEN 1 ELSE 0 END AS signal FROM scored)
+def trading_decisions_sql(examples_sql: str, threshold: float = 0.60, fee_bps: float = 1.0,
+                          features: list[str] | None = None) -> str:
+    """Reference SQL of per-example trading decisions over a trading-examples query."""
+    scored = online_learner_sql(examples_sql, features or TRADING_FEATURES, keep=("ret_fwd", "label"))
+    return f"""
+WITH scored AS ({scored}),
+signals AS (SELECT *, CASE WHEN proba_up >= {threshold} THEN 1 ELSE 0 END AS signal FROM scored)
 SELECT symbol, n, strftime(make_timestamp(epoch_us(time)), '%Y-%m-%dT%H:%M:%S') AS time, proba_up,
        signal::INTEGER AS signal, label::INTEGER AS y_true, ret_fwd,
-       CASE WHEN signal = 1 THEN ret_fwd - 1.0 / 10000 ELSE 0.0 END AS trade_pnl
+       CASE WHEN signal = 1 THEN ret_fwd - {fee_bps} / 10000 ELSE 0.0 END AS trade_pnl
 FROM signals
 """
 
-TRADING_SUMMARY_SQL = f"""
+
+def trading_summary_sql(decisions_sql: str) -> str:
+    return f"""
 SELECT symbol, count(*) AS n, avg(CASE WHEN signal = y_true THEN 1.0 ELSE 0.0 END) AS accuracy,
        count(*) FILTER (WHERE signal = 1) AS trades, sum(trade_pnl) AS pnl
-FROM ({TRADING_DECISIONS_SQL}) GROUP BY symbol
+FROM ({decisions_sql}) GROUP BY symbol
 """
 
-TRADING_PNL_CURVE_SQL = f"""
-SELECT symbol, n, trade_pnl,
-       sum(trade_pnl) OVER w AS cum_pnl, count(*) FILTER (WHERE signal = 1) OVER w AS trades_so_far
-FROM ({TRADING_DECISIONS_SQL})
-WINDOW w AS (PARTITION BY symbol ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
-"""
 
-ACCURACY_CURVE_SQL = f"""
-WITH scored AS ({_MONITORING_SCORES}),
+def accuracy_curve_sql(examples_sql: str, window: int = 500) -> str:
+    """Reference SQL of the monitoring trainer's accuracy after every example."""
+    scored = online_learner_sql(examples_sql, MONITORING_FEATURES, keep=("label",))
+    return f"""
+WITH scored AS ({scored}),
 hits AS (
     SELECT symbol, n, CASE WHEN proba_up > 0.5 THEN 1 ELSE 0 END AS prediction, label::INTEGER AS label
     FROM scored
@@ -253,15 +261,63 @@ SELECT symbol, n, prediction::INTEGER AS prediction, label,
        avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY symbol ORDER BY n
            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS acc_global,
        avg(CASE WHEN prediction = label THEN 1.0 ELSE 0.0 END) OVER (PARTITION BY symbol ORDER BY n
-           ROWS BETWEEN 499 PRECEDING AND CURRENT ROW) AS acc_rolling
+           ROWS BETWEEN {window - 1} PRECEDING AND CURRENT ROW) AS acc_rolling
 FROM hits
 """
 
-ONLINE_SUMMARY_SQL = f"""
+
+def online_summary_sql(curve_sql: str) -> str:
+    return f"""
 SELECT symbol, max(n) AS n, arg_max(acc_global, n) AS acc_global, arg_max(acc_rolling, n) AS acc_rolling
-FROM ({ACCURACY_CURVE_SQL}) GROUP BY symbol
+FROM ({curve_sql}) GROUP BY symbol
 """
 
-ONLINE_PROGRESS_SQL = f"""
-SELECT symbol, n, acc_global, acc_rolling FROM ({ACCURACY_CURVE_SQL}) WHERE n % 1000 = 0
+
+def online_progress_sql(curve_sql: str, every: int = 1000) -> str:
+    return f"SELECT symbol, n, acc_global, acc_rolling FROM ({curve_sql}) WHERE n % {every} = 0"
+
+
+ONLINE_SCORES_SQL = f"""SELECT symbol, n, time, proba_up FROM ({online_learner_sql(TRADING_EXAMPLES_SQL,
+                                                                                   TRADING_FEATURES)})"""
+TRADING_DECISIONS_SQL = trading_decisions_sql(TRADING_EXAMPLES_SQL)
+TRADING_SUMMARY_SQL = trading_summary_sql(TRADING_DECISIONS_SQL)
+TRADING_PNL_CURVE_SQL = f"""
+SELECT symbol, n, trade_pnl,
+       sum(trade_pnl) OVER w AS cum_pnl, count(*) FILTER (WHERE signal = 1) OVER w AS trades_so_far
+FROM ({TRADING_DECISIONS_SQL})
+WINDOW w AS (PARTITION BY symbol ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+ACCURACY_CURVE_SQL = accuracy_curve_sql(MONITORING_EXAMPLES_SQL)
+ONLINE_SUMMARY_SQL = online_summary_sql(ACCURACY_CURVE_SQL)
+ONLINE_PROGRESS_SQL = online_progress_sql(ACCURACY_CURVE_SQL)
+
+_LEAKY_FEATURES = TRADING_FEATURES + ["ma1_fwd3", "label_up3"]
+LOOKAHEAD_LEAKAGE_SQL = f"""
+WITH clean AS ({trading_summary_sql(TRADING_DECISIONS_SQL)}),
+leaky AS ({trading_summary_sql(trading_decisions_sql(trading_examples_sql(bar_jobs.FEATURES_SQL, lookahead=True),
+                                                     features=_LEAKY_FEATURES))})
+SELECT clean.symbol, clean.n, clean.accuracy AS accuracy_clean, leaky.accuracy AS accuracy_leaky,
+       leaky.accuracy - clean.accuracy AS gain
+FROM clean JOIN leaky USING (symbol)
+"""
+
+
+def _horizon_scores(h: int) -> str:
+    scored = online_learner_sql(trading_examples_sql(bar_jobs.FEATURES_SQL, h), TRADING_FEATURES,
+                                keep=("ret_fwd", "label"))
+    return f"SELECT {h} AS label_horizon, symbol, proba_up, label, ret_fwd FROM ({scored})"
+
+
+# The settings grid of these tables holds horizons 3 and 6.
+THRESHOLD_FEE_SWEEP_SQL = f"""
+WITH scored AS ({_horizon_scores(3)} UNION ALL {_horizon_scores(6)}),
+swept AS (
+    SELECT t.setting_id, s.symbol, s.label, s.ret_fwd, t.fee_bps,
+           CASE WHEN s.proba_up >= t.threshold THEN 1 ELSE 0 END AS signal
+    FROM scored s JOIN trade_settings t ON t.label_horizon = s.label_horizon
+)
+SELECT setting_id, symbol, count(*) AS n, avg(CASE WHEN signal = label THEN 1.0 ELSE 0.0 END) AS accuracy,
+       count(*) FILTER (WHERE signal = 1) AS trades,
+       sum(CASE WHEN signal = 1 THEN ret_fwd - fee_bps / 10000 ELSE 0.0 END) AS pnl
+FROM swept GROUP BY setting_id, symbol
 """
