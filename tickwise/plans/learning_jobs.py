@@ -186,7 +186,8 @@ def _z(count: str, mean: str, m2: str, x: str) -> str:
             f"ELSE 0.0::DOUBLE END)")
 
 
-def online_learner_sql(examples_sql: str, features: list[str], keep: tuple[str, ...] = ()) -> str:
+def online_learner_sql(examples_sql: str, features: list[str], keep: tuple[str, ...] = (),
+                       with_state: bool = False) -> str:
     """Reference SQL of the online learner (learning rate 0.01, no label delay) as a recursive query.
 
     Per symbol, step n carries the running count, mean and squared-deviation sum of each feature,
@@ -222,7 +223,7 @@ learner(symbol, n, time{carried}, proba_up, cnt, mean, m2, w, b) AS (
         )
     ) AS u
 )
-SELECT * EXCLUDE (cnt, mean, m2, w, b) FROM learner
+SELECT * {"" if with_state else "EXCLUDE (cnt, mean, m2, w, b)"} FROM learner
 """
 
 
@@ -321,3 +322,32 @@ SELECT setting_id, symbol, count(*) AS n, avg(CASE WHEN signal = label THEN 1.0
        sum(CASE WHEN signal = 1 THEN ret_fwd - fee_bps / 10000 ELSE 0.0 END) AS pnl
 FROM swept GROUP BY setting_id, symbol
 """
+
+
+_Z_FEATURES = ",\n       ".join(
+    f"CASE WHEN n > 1 AND stddev_pop({c}) OVER w > 1e-9 * abs(avg({c}) OVER w) "
+    f"THEN ({c} - avg({c}) OVER w) / stddev_pop({c}) OVER w ELSE 0.0 END AS z_{c}" for c in TRADING_FEATURES)
+
+STANDARDIZED_FEATURES_SQL = f"""
+SELECT symbol, n,
+       {_Z_FEATURES}
+FROM ({TRADING_EXAMPLES_SQL})
+WINDOW w AS (PARTITION BY symbol ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+"""
+
+_FEATURE_NAMES = ", ".join(f"'{c}'" for c in TRADING_FEATURES)
+
+MODEL_STATE_SQL = f"""
+WITH steps AS ({online_learner_sql(TRADING_EXAMPLES_SQL, TRADING_FEATURES, with_state=True)}),
+last AS (SELECT symbol, arg_max(w, n) AS w, arg_max(b, n) AS b FROM steps GROUP BY symbol),
+weights AS (SELECT symbol, unnest([{_FEATURE_NAMES}]) AS feature, unnest(w) AS weight, b AS intercept FROM last),
+long AS (
+    UNPIVOT (SELECT symbol, {", ".join(TRADING_FEATURES)} FROM ({TRADING_EXAMPLES_SQL}))
+    ON {", ".join(TRADING_FEATURES)} INTO NAME feature VALUE value
+),
+stats AS (
+    SELECT symbol, feature, count(*) AS examples, avg(value) AS mean, var_pop(value) AS variance
+    FROM long GROUP BY symbol, feature
+)
+SELECT symbol, feature, examples, mean, variance, weight, intercept FROM stats JOIN weights USING (symbol, feature)
+"""
