@@ -351,3 +351,52 @@ stats AS (
 )
 SELECT symbol, feature, examples, mean, variance, weight, intercept FROM stats JOIN weights USING (symbol, feature)
 """
+
+
+def delayed_learner_sql(examples_sql: str, features: list[str], delay: int) -> str:
+    """Reference SQL of the online learner when each label is learned ``delay`` rows late.
+
+    Standardised features come from running windows (moments of earlier examples for scoring, of the
+    examples up to and including one for learning); the recursion carries only weights and intercept,
+    learning example n - 1 - delay just before scoring example n.
+    """
+    def z(frame: str, first_zero: bool) -> str:
+        items = []
+        for c in features:
+            m, sd = f"avg({c}) OVER {frame}", f"stddev_pop({c}) OVER {frame}"
+            cond = f"{'n > 1 AND ' if first_zero else ''}{sd} > 1e-9 * abs({m})"
+            items.append(f"CASE WHEN {cond} THEN ({c} - {m}) / {sd} ELSE 0.0::DOUBLE END")
+        return "[" + ", ".join(items) + "]"
+
+    zero = f"[{', '.join(['0.0::DOUBLE'] * len(features))}]"
+    return f"""
+WITH RECURSIVE ex AS (
+    SELECT symbol, n, time, label, ret_fwd, label::DOUBLE AS y,
+           {z("before", True)} AS z, {z("upto", False)} AS zp
+    FROM ({examples_sql})
+    WINDOW before AS (PARTITION BY symbol ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+           upto AS (PARTITION BY symbol ORDER BY n ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+),
+learner(symbol, n, time, label, ret_fwd, proba_up, w, b) AS (
+    SELECT symbol, n, time, label, ret_fwd, 0.5::DOUBLE, {zero}, 0.0::DOUBLE FROM ex WHERE n = 1
+    UNION ALL
+    SELECT e.symbol, e.n, e.time, e.label, e.ret_fwd,
+           1 / (1 + exp(-(list_inner_product(u.w, e.z) + u.b))), u.w, u.b
+    FROM learner l JOIN ex e ON e.symbol = l.symbol AND e.n = l.n + 1
+    LEFT JOIN ex k ON k.symbol = l.symbol AND k.n = l.n - {delay},
+    LATERAL (
+        SELECT CASE WHEN k.n IS NULL THEN l.w
+                    ELSE list_transform(list_zip(l.w, k.zp), lambda s: s[1] - 0.01 * g * s[2]) END AS w,
+               CASE WHEN k.n IS NULL THEN l.b ELSE l.b - 0.01 * g END AS b
+        FROM (SELECT 1 / (1 + exp(-(list_inner_product(l.w, k.zp) + l.b))) - k.y AS g)
+    ) AS u
+)
+SELECT symbol, n, time, label, ret_fwd, proba_up FROM learner
+"""
+
+
+FAIR_DELAY_SQL = trading_summary_sql(f"""
+SELECT symbol, n, CASE WHEN proba_up >= 0.60 THEN 1 ELSE 0 END AS signal, label AS y_true,
+       CASE WHEN proba_up >= 0.60 THEN ret_fwd - 1.0 / 10000 ELSE 0.0 END AS trade_pnl
+FROM ({delayed_learner_sql(TRADING_EXAMPLES_SQL, TRADING_FEATURES, 6)})
+""")
