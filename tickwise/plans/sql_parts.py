@@ -125,6 +125,7 @@ members AS (
 priced AS (
     SELECT fetch_id, fetched_at, symbol, http_status,
            CASE WHEN kind = 'VARCHAR' THEN {decimal('text')}
-                WHEN kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST(text AS DOUBLE) END AS price
+                WHEN kind IN ('BIGINT', 'UBIGINT', 'HUGEINT', 'DOUBLE') THEN TRY_CAST(text AS DOUBLE) END AS price,
+           CASE WHEN kind = 'VARCHAR' THEN text ELSE CAST(TRY_CAST(text AS DOUBLE) AS VARCHAR) END AS price_text
     FROM members
 )"""

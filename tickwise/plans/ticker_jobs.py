@@ -73,3 +73,11 @@ SELECT symbol, to_timestamp(floor(epoch(fetched_at) / 3600)::BIGINT * 3600) AS h
        count(*) FILTER (WHERE http_status IS NOT NULL AND http_status <> 200) AS errors
 FROM priced GROUP BY ALL
 """
+
+PUBLISHED_MESSAGES_SQL = f"""
+WITH {sql_parts.PARSED_REPLIES_CTE}
+SELECT fetch_id,
+       printf('%d.%06d', epoch_us(fetched_at) // 1000000, epoch_us(fetched_at) % 1000000) || ',' || symbol || ','
+           || price_text AS value
+FROM priced WHERE price IS NOT NULL
+"""
