@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from pyspark.sql import Window
 
-from tickwise.operators.features import series_positions, series_window, with_overlap
+from tickwise.operators.features import series_positions, series_window, split_needed, with_overlap
 from tickwise.schemas import LOOKAHEAD_COLUMNS, MONITORING_FEATURES, TRADING_FEATURES
 
 REQUIRED = ("time", "symbol", "ma1")
@@ -108,6 +108,7 @@ def trading_examples(features: DataFrame, horizon: int = 6, key: str = "symbol",
     if include_lookahead:
         cols += [c for c in LOOKAHEAD_COLUMNS if c not in cols]
     source = features.select(*dict.fromkeys([key, "time", "ma1", *cols]))
+    split_rows = split_rows if split_needed(source, split_rows, key) else None
     kept = forward_return(source, horizon, key, split_rows)
     numbered = _numbered(kept, key, split_rows)
     out = numbered.select(key, "n", "time", "label", "ret_fwd", *cols)
@@ -140,11 +141,12 @@ def monitoring_examples(features: DataFrame, horizon: int = 3, key: str = "symbo
 
     The label looks ``horizon`` rows ahead (0 without a future row); features are the 13 of the
     trading trainer plus 1- and 3-row deltas. Rows with a null or NaN feature are then dropped, which
-    removes each series' first three rows. With ``split_rows`` the look-ahead, the deltas and the
-    numbering work on chunks of a series, not whole series.
+    removes each series' first three rows. When a series is longer than ``split_rows`` the
+    look-ahead, the deltas and the numbering work on chunks of a series, not whole series.
     """
     check_columns(features)
     source = features.select(key, "time", *[F.col(c).cast("double").alias(c) for c in TRADING_FEATURES])
+    split_rows = split_rows if split_needed(source, split_rows, key) else None
     frame, w, finish = _series_frame(source, key, 3, horizon, split_rows)
     fwd = F.lead("ma1", horizon).over(w)
     labelled = finish(frame.withColumns({

@@ -30,37 +30,43 @@ from tickwise.schemas import MONITORING_FEATURES, TRADING_FEATURES
 from tickwise.session import cut_lineage, scratch_path
 
 
+def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table of the landed bars, checkpointed once: the trainers read it more than once
+    (the series-length check of the example builders, then the examples themselves)."""
+    return cut_lineage(feature_table(spark, tables_dir))
+
+
 def trading_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading trainer examples (6-row-ahead return and label, 13 features)."""
-    return trading_rows(feature_table(spark, tables_dir), 6)
+    return trading_rows(_features(spark, tables_dir), 6)
 
 
 def monitoring_examples(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monitoring trainer examples (3-row-ahead label, 15 features)."""
-    return monitoring_rows(feature_table(spark, tables_dir), 3)
+    return monitoring_rows(_features(spark, tables_dir), 3)
 
 
 def online_logistic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, the online learner's probability for each trading example, scored before learning."""
-    ex = trading_rows(feature_table(spark, tables_dir), 6)
+    ex = trading_rows(_features(spark, tables_dir), 6)
     return online_logistic(ex, TRADING_FEATURES).select("symbol", "n", "time", "proba_up")
 
 
 def online_standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, each trading feature standardised by the moments of earlier examples."""
-    ex = trading_rows(feature_table(spark, tables_dir), 6)
+    ex = trading_rows(_features(spark, tables_dir), 6)
     return online_standardize(ex, TRADING_FEATURES)
 
 
 def online_model_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Final learner state per pair and feature."""
-    ex = trading_rows(feature_table(spark, tables_dir), 6)
+    ex = trading_rows(_features(spark, tables_dir), 6)
     return model_state(ex, TRADING_FEATURES)
 
 
 def evaluate_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-pair trading decisions, written as a headed CSV run folder; logs the per-pair summary."""
-    decisions = trading_decisions(feature_table(spark, tables_dir))
+    decisions = trading_decisions(_features(spark, tables_dir))
     path = write_decisions(decisions, scratch_path(spark, "decisions"), 0.60, 1.0)
     written = spark.read.schema(decisions.schema).option("header", True).csv(path)
     log_rows("trading summary", trading_summary(written))
@@ -69,12 +75,12 @@ def evaluate_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trading_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair: examples, signal accuracy, trades and profit of the trading evaluation."""
-    return trading_summary(trading_decisions(feature_table(spark, tables_dir)))
+    return trading_summary(trading_decisions(_features(spark, tables_dir)))
 
 
 def trading_pnl_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, running profit and trade count example by example."""
-    return cumulative_pnl(trading_decisions(feature_table(spark, tables_dir)))
+    return cumulative_pnl(trading_decisions(_features(spark, tables_dir)))
 
 
 def evaluate_online(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,24 +88,24 @@ def evaluate_online(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     The accuracy curve feeds two outputs, so it is checkpointed once instead of learned twice.
     """
-    curve = cut_lineage(online_curve(feature_table(spark, tables_dir)))
+    curve = cut_lineage(online_curve(_features(spark, tables_dir)))
     log_rows("monitoring progress", progress_report(curve, every=1000), 100)
     return monitoring_summary(curve)
 
 
 def online_accuracy_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, the monitoring trainer's running and rolling accuracy after every example."""
-    return online_curve(feature_table(spark, tables_dir))
+    return online_curve(_features(spark, tables_dir))
 
 
 def online_progress_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Both accuracies at every 1000th example of each pair."""
-    return online_progress(feature_table(spark, tables_dir), every=1000)
+    return online_progress(_features(spark, tables_dir), every=1000)
 
 
 def fair_delay_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trading summary when each label is learned only six rows later, once it would be known."""
-    return trading_summary(trading_decisions(feature_table(spark, tables_dir), label_delay=6))
+    return trading_summary(trading_decisions(_features(spark, tables_dir), label_delay=6))
 
 
 def lookahead_leakage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +113,7 @@ def lookahead_leakage_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Both evaluations read one checkpointed feature table.
     """
-    features = cut_lineage(feature_table(spark, tables_dir))
+    features = _features(spark, tables_dir)
     clean = trading_summary(trading_decisions(features)).select("symbol", "n", F.col("accuracy").alias("accuracy_clean"))
     leaky = trading_summary(trading_decisions(features, include_lookahead=True)).select(
         "symbol", F.col("accuracy").alias("accuracy_leaky"))
@@ -123,7 +129,7 @@ def threshold_fee_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     run. Each pass's scores are replayed under that horizon's thresholds and fees without retraining.
     """
     settings = trade_settings(spark, tables_dir)
-    features = cut_lineage(feature_table(spark, tables_dir))
+    features = _features(spark, tables_dir)
     horizons = sorted(r[0] for r in settings.select("label_horizon").distinct().collect())
     results = None
     for h in horizons:
