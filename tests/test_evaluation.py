@@ -60,3 +60,16 @@ def test_bucketed_running_sums_equal_plain_running_sums(spark):
     g = sorted((r.k or "", r.t, r.signal, round(r.pnl, 12), round(r.cum, 9), r.cnt) for r in got.collect())
     e = sorted((r.k or "", r.t, r.signal, round(r.pnl, 12), round(r.cum, 9), r.cnt) for r in want.collect())
     assert g == e
+
+
+def test_decision_folder_keeps_pair_texts(spark, scratch):
+    from tickwise.operators.trainers import read_decisions, write_decisions
+
+    rows = [(" A ", 1, "2026-03-02T00:00:10", 0.7, 1, 1, 0.002, 0.0019), ("A", 1, "2026-03-02T00:00:10", 0.1, 0, 0,
+                                                                         -0.001, 0.0)]
+    decisions = spark.createDataFrame(rows, "symbol string, n long, time string, proba_up double, signal int, "
+                                            "y_true int, ret_fwd double, trade_pnl double")
+    path = write_decisions(decisions, scratch, 0.60, 1.0)
+    assert path.rsplit("/", 1)[1].endswith("_th60_bps1")
+    back = read_decisions(spark, path, decisions.schema)
+    assert sorted(back.collect()) == sorted(decisions.collect())

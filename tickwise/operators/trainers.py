@@ -20,6 +20,9 @@ from tickwise.operators.examples import monitoring_examples, trading_examples
 from tickwise.operators.learning import online_logistic
 from tickwise.schemas import LOOKAHEAD_COLUMNS, MONITORING_FEATURES, TRADING_FEATURES
 
+# Headed CSV that keeps field texts exactly (Spark trims spaces around fields on write by default).
+CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
 
 def score_trading(features: DataFrame, horizon: int = 6, lr: float = 0.01, label_delay: int = 0,
                   include_lookahead: bool = False) -> DataFrame:
@@ -57,12 +60,20 @@ def run_name(threshold: float, fee_bps: float, run_time: datetime | None = None)
 
 def write_decisions(decisions: DataFrame, root: str, threshold: float, fee_bps: float,
                     run_time: datetime | None = None) -> str:
-    """Overwrite a headed CSV folder of decisions named after the run; written in parallel."""
+    """Overwrite a headed CSV folder of decisions named after the run; written in parallel.
+
+    Texts are written as they are (pairs with spaces around keep them).
+    """
     path = f"{root.rstrip('/')}/{run_name(threshold, fee_bps, run_time)}"
-    decisions.write.mode("overwrite").option("header", True).csv(path)
+    decisions.write.mode("overwrite").options(**CSV_TEXT).csv(path)
     return path
 
 
+def read_decisions(spark, path: str, schema) -> DataFrame:
+    """Read a decision folder written by ``write_decisions``."""
+    return spark.read.schema(schema).options(**CSV_TEXT).csv(path)
+
+
 def score_online(features: DataFrame, horizon: int = 3, lr: float = 0.01, label_delay: int = 0) -> DataFrame:
     """Monitoring examples scored and classified: ``symbol, n, label, proba_up, prediction``."""
     examples = monitoring_examples(features, horizon)

@@ -20,6 +20,7 @@ from tickwise.operators.trainers import (
     online_curve,
     online_progress,
     score_trading,
+    read_decisions,
     write_decisions,
 )
 from tickwise.plans import bar_jobs, sql_parts
@@ -68,7 +69,7 @@ def evaluate_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-pair trading decisions, written as a headed CSV run folder; logs the per-pair summary."""
     decisions = trading_decisions(_features(spark, tables_dir))
     path = write_decisions(decisions, scratch_path(spark, "decisions"), 0.60, 1.0)
-    written = spark.read.schema(decisions.schema).option("header", True).csv(path)
+    written = read_decisions(spark, path, decisions.schema)
     log_rows("trading summary", trading_summary(written))
     return written
 

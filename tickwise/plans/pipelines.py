@@ -14,8 +14,8 @@ from tickwise.operators.bars import sliding_bars
 from tickwise.operators.cleaning import clean_bars, cleaning_report
 from tickwise.operators.evaluation import monitoring_summary, progress_report, trading_summary
 from tickwise.operators.features import build_features
-from tickwise.operators.trainers import evaluate_trading, online_curve, write_decisions
-from tickwise.plans import sql_parts
+from tickwise.operators.trainers import evaluate_trading, online_curve, read_decisions, write_decisions
+from tickwise.plans import learning_jobs, sql_parts
 from tickwise.plans.common import decoded_ticks
 from tickwise.plans.report import log_rows
 from tickwise.session import cut_lineage, scratch_path
@@ -52,7 +52,7 @@ def ticks_to_trading_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = ticks_to_feature_folders(spark, tables_dir)
     decisions = evaluate_trading(read_table(spark, run.features))
     path = write_decisions(decisions, f"{run.features}_decisions", 0.60, 1.0)
-    written = spark.read.schema(decisions.schema).option("header", True).csv(path)
+    written = read_decisions(spark, path, decisions.schema)
     return trading_summary(written)
 
 
@@ -74,3 +74,9 @@ clean AS (
 {sql_parts.features_cte('clean')}
 SELECT * FROM features
 """
+
+TICK_TRADING_SUMMARY_SQL = learning_jobs.trading_summary_sql(
+    learning_jobs.trading_decisions_sql(learning_jobs.trading_examples_sql(TICK_FEATURES_SQL)))
+
+TICK_ONLINE_SUMMARY_SQL = learning_jobs.online_summary_sql(
+    learning_jobs.accuracy_curve_sql(learning_jobs.monitoring_examples_sql(TICK_FEATURES_SQL)))
