@@ -25,10 +25,15 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+#: Texts labelled as good that make up the trusted set; as many ids go to every task.
+TRUSTED_TEXTS = 20_000
+
+
 def quality_ratios(spark: SparkSession, tables_dir: str, docs: DataFrame) -> list[float]:
-    """Log ratios of ``docs`` with the texts labelled as good quality as the trusted set."""
-    labels = _table(spark, tables_dir, "labels").where("quality = 1").select("doc_id").distinct()
-    marked = docs.select("doc_id", "text").join(labels.withColumn("trusted", F.lit(True)), "doc_id", "left")
+    """Log ratios over all of ``docs``, with up to ``TRUSTED_TEXTS`` texts labelled as good as the trusted set."""
+    good = _table(spark, tables_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
+    trusted = samples.spread_sample(good, "doc_id", TRUSTED_TEXTS).withColumn("trusted", F.lit(True))
+    marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
     return quality_rules.log_ratios(marked, F.col("trusted"))
 
 
