@@ -6,7 +6,7 @@ before it kept, written as Parquet in the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontamination, jobs, near_duplicates, packing, personal_data, quality_rules
@@ -25,13 +25,11 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
     Of rows that repeat a doc_id one stays. Rows without a doc_id cannot be told apart and all stay.
     """
-    groups = stored(near_duplicates.group_near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
-        F.min("component").alias("component"), F.count("*").alias("rows")), "duplicate-groups")
-    others = groups.where("doc_id <> component or rows > 1").select("doc_id")
-    repeated = groups.where("doc_id = component and rows > 1").select("doc_id")
-    once = docs.join(others, "doc_id", "left_anti")
-    again = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return once.unionByName(again).select(*docs.columns)
+    groups = near_duplicates.group_near_duplicates(docs).where("doc_id is not null").groupBy(
+        F.col("doc_id").alias("_id")).agg(F.min("component").alias("_first"))
+    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
+    marked = docs.join(groups, F.col("doc_id") == F.col("_id"), "left").withColumn("_copy", copy)
+    return marked.where("doc_id is null or (doc_id = _first and _copy = 1)").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -99,7 +99,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
         found = [_vector(grams(t, known)) for t in texts]
         return pd.DataFrame({"ids": [f[0] for f in found], "values": [f[1] for f in found]})
 
-    rows = docs.select(key, text).join(wanted, key).select(
+    rows = docs.select(key, text).join(F.broadcast(wanted), key).select(
         F.xxhash64(key).alias("at"), "label", vectors(text).alias("v")).select("at", "label", "v.*").toPandas()
     rows = rows.sort_values("at", kind="stable")
     return train([(np.asarray(i), np.asarray(v), y) for i, v, y in zip(rows.ids, rows["values"], rows.label, strict=True)])

@@ -98,7 +98,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     def features(texts: pd.Series) -> pd.Series:
         return texts.map(text_features)
 
-    rows = docs.select(key, text).join(wanted, key).select("positive", features(text).alias("f")).toPandas()
+    rows = docs.select(key, text).join(F.broadcast(wanted), key).select("positive", features(text).alias("f")).toPandas()
     toxic, unlabelled = ([np.asarray(f, np.int32) for f in rows.f[rows.positive == side]] for side in (True, False))
     return train(toxic, unlabelled, prior)
 
