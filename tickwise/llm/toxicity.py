@@ -21,8 +21,8 @@ from tickwise.llm.samples import spread_sample
 
 BUCKETS = 1 << 18
 STEMS = (4, 5)
-MAX_TOXIC = 3000
-MAX_UNLABELLED = 9000
+MAX_TOXIC = 2000
+MAX_UNLABELLED = 6000
 _MAX_CACHED = 500_000
 
 
@@ -55,18 +55,19 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, s
     texts, get a weight: rarer ones would be learned by heart, more common ones tell nothing.
     """
     prior = min(max(prior, 1e-3), 0.5)
-    texts = [*toxic, *unlabelled]
-    flat = np.concatenate([*texts, np.zeros(0, np.int32)])
-    rows = np.repeat(np.arange(len(texts), dtype=np.int32), [len(t) for t in texts])
+    texts = len(toxic) + len(unlabelled)
+    flat = np.concatenate([*toxic, *unlabelled, np.zeros(0, np.int32)])
+    rows = np.repeat(np.arange(texts, dtype=np.int32), [len(t) for t in (*toxic, *unlabelled)])
     seen = np.bincount(flat, minlength=BUCKETS)
-    telling = ((seen >= 10) & (seen <= len(texts) / 3))[flat]
-    (used, flat), rows = np.unique(flat[telling], return_inverse=True), rows[telling]
-    positive = np.arange(len(texts)) < len(toxic)
+    telling = (seen >= 10) & (seen <= texts / 3)
+    kept = telling[flat]
+    used, flat, rows = np.flatnonzero(telling), (np.cumsum(telling, dtype=np.int32) - 1)[flat[kept]], rows[kept]
+    positive = np.arange(texts) < len(toxic)
     n_pos, n_un = max(len(toxic), 1), max(len(unlabelled), 1)
     w, bias = np.zeros(len(used) + 1), np.log(prior / (1 - prior))
     mean, square = np.zeros(len(w)), np.zeros(len(w))
     for step in range(1, steps + 1):
-        score = np.bincount(rows, weights=w[flat], minlength=len(texts)) + bias + w[-1]
+        score = np.bincount(rows, weights=w[flat], minlength=texts) + bias + w[-1]
         p = _sigmoid(score)
         loss_as_clean = np.logaddexp(0, score)
         negative = loss_as_clean[~positive].sum() / n_un - prior * loss_as_clean[positive].sum() / n_pos
