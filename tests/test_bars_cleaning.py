@@ -81,3 +81,18 @@ def test_messages_to_bars_equals_the_bar_job(spark, data_root):
     a = messages_to_bars(topic_records(spark, tables))
     b = batch_ticks_to_bars(spark, tables)
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_means_are_right_for_every_price(spark):
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.bars import exact_mean, tumbling_bars
+
+    many = spark.range(100_000).select(F.lit("high").alias("symbol"), F.lit(999_999.0).alias("price"))
+    prices = [("tiny", 4e-10), ("tiny", 4e-10), ("small", 1.03e-8), ("small", 1.03e-8), ("small", 1.03e-8),
+              ("huge", 3e11), ("huge", 3e11), ("mixed", 0.5), ("mixed", 1e-10)]
+    ticks = many.unionByName(spark.createDataFrame(prices, "symbol string, price double")).withColumn(
+        "ts", F.timestamp_seconds(F.lit(1_700_000_000)))
+    want = {"high": 999_999.0, "tiny": 4e-10, "small": 1.03e-8, "huge": 3e11, "mixed": (0.5 + 1e-10) / 2}
+    assert {r.symbol: r.ma1 for r in tumbling_bars(ticks).collect()} == want
+    assert {r[0]: r[1] for r in ticks.groupBy("symbol").agg(exact_mean(F.col("price"))).collect()} == want

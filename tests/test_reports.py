@@ -85,3 +85,17 @@ def test_rethreshold_matches_direct_replay(spark):
         assert cnt == len(g) and trades == sig.sum()
         assert acc == pytest.approx((sig == g.y_true).mean())
         assert pnl == pytest.approx(((g.ret_fwd - fee / 10000) * sig).sum(), abs=1e-12)
+
+
+def test_reports_are_written_in_full(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.evaluation import progress_report
+    from tickwise.plans.report import write_report
+
+    # 30 pairs of 4000 examples each: 120 progress rows.
+    curve = spark.range(1, 4001).select(
+        F.col("id").alias("n"), F.explode(F.sequence(F.lit(1), F.lit(30))).alias("symbol"),
+        F.lit(0.5).alias("acc_global"), F.lit(0.5).alias("acc_rolling"))
+    written = spark.read.parquet(write_report("progress", progress_report(curve), f"{scratch}/progress"))
+    assert written.count() == 120 and written.select("symbol").distinct().count() == 30

@@ -49,3 +49,13 @@ def test_published_messages_decode_back_to_the_polled_prices(spark, data_root):
     rows = joined.collect()
     assert len(rows) == polled.count() > 0
     assert all(r.a_sym == r.b_sym and r.a_price == r.b_price and r.ts == r.b_ts for r in rows)
+
+
+def test_white_space_around_a_reply_is_ignored(spark):
+    from pyspark.sql import functions as F
+
+    from tickwise.operators.tickers import ticker_price
+
+    bodies = ['{"price":"1.5"}\n', '\r\n{"price":"1.5"}\r\n', '\t{"price":"1.5"}\t ', '{"price":"1.5"\n']
+    rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
+    assert [r[0] for r in rows.orderBy("i").select(ticker_price(F.col("body"))[0]).collect()] == [1.5, 1.5, 1.5, None]

@@ -10,11 +10,10 @@ windows that cover it. Only slot lines are multiplied, never ticks, and a busy k
 many slots. When the ticks are already partitioned by key and slot (see ``plans.common``), the first
 step runs without a shuffle and the only exchange moves slot lines.
 
-Means are exact before their one final rounding to a double, so equal sets of prices always give
-equal means whatever the order in which partial sums meet (a double sum depends on that order, which
-could flip comparisons such as "the mean three bars ahead is higher"). Prices on the 1e-8 grid below
-1e6 (the feed writes eight decimals) are summed as whole units of 1e-8 in a long. A window holding a
-NaN, a huge value or a price off that grid falls back to a plain double mean.
+Means do not depend on the order in which partial sums meet, so equal sets of prices always give equal means (a sum
+of doubles could flip comparisons such as "the mean three bars ahead is higher"). Prices on the 1e-8 grid of the feed
+are summed as whole units, other finite prices below 1e12 as decimals with 18 places; both sums are exact. Only a
+window that holds a NaN, an infinity, a greater price or one with more places is averaged as doubles.
 """
 
 from __future__ import annotations
@@ -25,8 +24,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNIT = 1e8
-_UNIT_LIMIT = 1e6
-
+_UNIT_LIMIT = 1e9
+_DECIMAL_LIMIT = 1e12
+_FINE = "decimal(38,18)"
 _SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400, "week": 604800}
 
 
@@ -37,26 +37,39 @@ def duration_seconds(text: str) -> int | None:
 
 
 def _units(value: Column) -> Column:
-    """The value in whole units of 1e-8 when it lies on that grid below 1e6, else null."""
-    scaled = value * F.lit(UNIT)
-    whole = F.round(scaled)
-    on_grid = ~F.isnan(value) & (F.abs(value) < F.lit(_UNIT_LIMIT)) & (F.abs(scaled - whole) < F.lit(0.05))
-    return F.when(on_grid, whole.cast("long"))
+    """The value in whole units of 1e-8 when that loses nothing, else null."""
+    whole = F.round(value * F.lit(UNIT))
+    on_grid = (F.abs(value) < F.lit(_UNIT_LIMIT)) & (whole / F.lit(UNIT) == value)
+    return F.when(on_grid, whole.cast("decimal(18,0)"))
+
+
+def _fine(value: Column) -> Column:
+    """The value as a decimal with 18 places when it is off the unit grid and that loses nothing, else null."""
+    decimal = F.when(F.abs(value) < F.lit(_DECIMAL_LIMIT), value).cast(_FINE)
+    return F.when(_units(value).isNull() & (decimal.cast("double") == value), decimal)
+
+
+def _sums(value: Column) -> dict[str, Column]:
+    """Aggregates that a mean is made of."""
+    return {"n": F.count(value), "n_exact": F.count(_units(value)) + F.count(_fine(value)),
+            "sum_units": F.sum(_units(value)), "sum_fine": F.sum(_fine(value)), "total": F.sum(value)}
 
 
-def _mean_of(n: Column, n_units: Column, sum_units: Column, total: Column) -> Column:
-    exact = sum_units.cast("double") / (n_units.cast("double") * F.lit(UNIT))
-    return F.when(n > 0, F.when(n_units == n, exact).otherwise(total / n.cast("double")))
+def _mean_of(n: Column, n_exact: Column, sum_units: Column, sum_fine: Column, total: Column) -> Column:
+    count = n.cast("double")
+    on_grid = sum_units.cast("double") / (count * F.lit(UNIT))
+    mixed = (F.coalesce(sum_units.cast("double") / F.lit(UNIT), F.lit(0.0)) + sum_fine.cast("double")) / count
+    return F.when(n > 0, F.when(n_exact < n, total / count).when(sum_fine.isNull(), on_grid).otherwise(mixed))
 
 
 def exact_mean(value: Column) -> Column:
-    """Aggregate: mean of non-null values, exact up to the final rounding; NaN if any value is NaN."""
-    return _mean_of(F.count(value), F.count(_units(value)), F.sum(_units(value)), F.sum(value))
+    """Aggregate: mean of non-null values whatever their order; NaN if any value is NaN."""
+    return _mean_of(**_sums(value))
 
 
 def slot_partials(ticks: DataFrame, slide_seconds: int, time_col: str = "ts", key: str = "symbol",
                   value: str = "price", slot_col: str | None = None) -> DataFrame:
-    """One line per key and slot: ``symbol, slot, n, n_units, sum_units, total, rows``.
+    """One line per key and slot: ``symbol, slot, n, n_exact, sum_units, sum_fine, total, rows``.
 
     ``slot`` counts slides since the Unix epoch. ``slot_col`` names an existing slot column (already
     computed, for instance to partition by it); otherwise it is derived from ``time_col``. Ticks
@@ -68,8 +81,7 @@ def slot_partials(ticks: DataFrame, slide_seconds: int, time_col: str = "ts", ke
     timed = F.col(time_col).isNotNull()
     v = F.when(timed, F.col(value))
     grouped = ticks.groupBy(F.col(key).alias("symbol"), slot.alias("slot")).agg(
-        F.count(v).alias("n"), F.count(_units(v)).alias("n_units"), F.sum(_units(v)).alias("sum_units"),
-        F.sum(v).alias("total"), F.count(F.when(timed, 1)).alias("rows"))
+        *[c.alias(name) for name, c in _sums(v).items()], F.count(F.when(timed, 1)).alias("rows"))
     return grouped.where(F.col("rows") > 0)
 
 
@@ -80,10 +92,9 @@ def bars_from_partials(partials: DataFrame, window_seconds: int, slide_seconds:
     starts = partials.select("*", F.explode(F.sequence(F.lit(0), F.lit(span - 1))).alias("_k")) \
         .withColumn("_start", F.col("slot") - F.col("_k"))
     merged = starts.groupBy("symbol", "_start").agg(
-        F.sum("n").alias("n"), F.sum("n_units").alias("n_units"), F.sum("sum_units").alias("sum_units"),
-        F.sum("total").alias("total"), F.sum("rows").alias("rows"))
+        *[F.sum(c).alias(c) for c in ("n", "n_exact", "sum_units", "sum_fine", "total", "rows")])
     if exact:
-        mean = _mean_of(F.col("n"), F.col("n_units"), F.col("sum_units"), F.col("total"))
+        mean = _mean_of(*[F.col(c) for c in ("n", "n_exact", "sum_units", "sum_fine", "total")])
     else:
         mean = F.when(F.col("n") > 0, F.col("total") / F.col("n").cast("double"))
     cols = [F.timestamp_seconds(F.col("_start") * slide_seconds).alias("time"), "symbol", mean.alias("ma1")]

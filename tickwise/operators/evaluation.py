@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions import utc_text
+from tickwise.session import cut_lineage
 
 
 def threshold_signal(scored: DataFrame, threshold: float = 0.60, proba: str = "proba_up") -> DataFrame:
@@ -140,8 +141,6 @@ def monitoring_summary(curve: DataFrame, key: str = "symbol", order: str = "n")
             .select(key, "n", "_last.acc_global", "_last.acc_rolling"))
 
 
-# Largest settings grid broadcast to every task when replaying thresholds.
-MAX_BROADCAST_SETTINGS = 100_000
 
 
 def threshold_replay(rows: DataFrame, grid: DataFrame, key: str = "symbol", proba: str = "proba_up",
@@ -154,21 +153,18 @@ def threshold_replay(rows: DataFrame, grid: DataFrame, key: str = "symbol", prob
     No rows x grid product is formed. Rows are reduced to one line per (key, probability); each key's
     thresholds are merged into that stream, and running sums in descending probability order give, at
     each threshold, the counts and return sum of the rows at or above it. Fees then enter linearly:
-    ``pnl = return sum - trades * fee``. Only the (keys x thresholds) grid of the answer is built; the
-    grid is checked small before it is broadcast.
+    ``pnl = return sum - trades * fee``. Only the (keys x thresholds) grid of the answer is built. The
+    totals per probability are stored once, so ``rows`` (often a learning pass) is computed once.
     """
-    size = grid.count()
-    if size > MAX_BROADCAST_SETTINGS:
-        raise ValueError(f"settings grid of {size} rows is too large to replay at once")
     thresholds = grid.select("threshold").distinct()
-    per_proba = rows.groupBy(key, F.col(proba).alias("level")).agg(
+    per_proba = cut_lineage(rows.groupBy(key, F.col(proba).alias("level")).agg(
         F.count(F.lit(1)).alias("c"),
         F.count(F.when(F.col(label) == 1, 1)).alias("ones"),
         F.count(F.when(F.col(label) == 0, 1)).alias("zeros"),
-        F.sum(ret).alias("ret"))
+        F.sum(ret).alias("ret")))
     totals = per_proba.groupBy(key).agg(F.sum("c").alias("n"), F.sum("zeros").alias("zeros_total"))
     keys = per_proba.select(key).distinct()
-    marks = keys.crossJoin(F.broadcast(thresholds)).select(
+    marks = keys.crossJoin(thresholds).select(
         key, F.col("threshold").alias("level"), F.lit(1).alias("kind"),
         F.lit(0).cast("bigint").alias("c"), F.lit(0).cast("bigint").alias("ones"),
         F.lit(0).cast("bigint").alias("zeros"), F.lit(0.0).alias("ret"))
@@ -178,7 +174,7 @@ def threshold_replay(rows: DataFrame, grid: DataFrame, key: str = "symbol", prob
     bucket = F.floor(F.col("_down") * F.lit(1000))
     sums = {f"{c}_up": F.col(c) for c in ("c", "ones", "zeros", "ret")}
     above = bucketed_running_sums(descending, key, ["_down", "kind"], bucket, sums).where(F.col("kind") == 1)
-    joined = above.join(totals, key).join(F.broadcast(grid), F.col("level") == F.col("threshold"))
+    joined = above.join(totals, key).join(grid, F.col("level") == F.col("threshold"))
     correct = F.col("ones_up") + (F.col("zeros_total") - F.col("zeros_up"))
     return joined.select(
         key, "threshold", "fee_bps", "n",

@@ -17,7 +17,7 @@ def ticker_price(body: Column) -> tuple[Column, Column]:
     JSON string holding a decimal number. ``price_text`` is the price as the reply wrote it: a string
     passes unchanged, a number is written as the shortest text that reads back to the same double.
     """
-    trimmed = F.trim(body)
+    trimmed = F.btrim(body, F.lit(" \t\r\n\f\v"))
     doc = F.try_parse_json(trimmed)
     kind = F.schema_of_variant(F.try_variant_get(doc, "$.price", "variant"))
     text = F.try_variant_get(doc, "$.price", "string")

@@ -10,8 +10,8 @@ from tickwise.operators.features import build_features as features_of, feature_d
 from tickwise.operators.features import features_preview as earliest
 from tickwise.plans import sql_parts
 from tickwise.plans.common import sink_bars
-from tickwise.plans.report import log_rows
-from tickwise.session import scratch_path, use_utc
+from tickwise.plans.report import write_report
+from tickwise.session import output_root, use_utc
 from tickwise.sources.tables import preview_files, read_table, write_table
 
 
@@ -25,14 +25,12 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return features_of(clean_landed_bars(spark, tables_dir))
 
 
-def clean_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the bar folder: report counts before and after, overwrite the clean folder, show a sample."""
+def clean_bars(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Clean the landed bars into ``out``/bars_clean, replacing what was there; counts go to ``out``/cleaning_report."""
+    root = output_root(spark, "clean", out)
     bars = sink_bars(spark, tables_dir)
-    log_rows("cleaning report", report(bars))
-    path = write_table(clean(bars), scratch_path(spark, "bars_clean"))
-    cleaned = read_table(spark, path)
-    log_rows("clean bars sample", cleaned, 10)
-    return cleaned
+    write_report("cleaning report", report(bars), f"{root}/cleaning_report")
+    return read_table(spark, write_table(clean(bars), f"{root}/bars_clean"))
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,11 +38,15 @@ def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report(sink_bars(spark, tables_dir))
 
 
-def build_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feature table of the cleaned bars, written to the features folder; logs the 10 earliest rows."""
-    path = write_table(feature_table(spark, tables_dir), scratch_path(spark, "features"))
-    features = read_table(spark, path)
-    log_rows("earliest feature rows", earliest(features), 10)
+def build_features(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Feature table of the cleaned bars in ``out``/features; its ten earliest rows go to ``out``/features_preview.
+
+    The clean bars are written first, so that they are cleaned once for all steps of the feature build.
+    """
+    root = output_root(spark, "features", out)
+    cleaned = read_table(spark, write_table(clean_landed_bars(spark, tables_dir), f"{root}/bars_clean"))
+    features = read_table(spark, write_table(features_of(cleaned), f"{root}/features"))
+    write_report("earliest feature rows", earliest(features), f"{root}/features_preview")
     return features
 
 

@@ -11,6 +11,10 @@ from tickwise.session import use_utc
 from tickwise.sources.tables import load_table
 
 
+#: Slots below the epoch that share the records without a readable time.
+UNREADABLE_SLOTS = 4096
+
+
 def topic_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed records of the tick topic, read with the explicit record schema."""
     use_utc(spark)
@@ -32,6 +36,8 @@ def decoded_ticks(spark: SparkSession, tables_dir: str,
     records = topic_records(spark, tables_dir)
     symbol, slot = partition_hints(F.col("value"), slot_seconds)
     cols = list(dict.fromkeys([*RECORD_KEY, *keep, "value"]))
+    # Records without a readable time make no bar; their offsets spread them over slots of their own.
+    slot = F.coalesce(slot, -1 - F.pmod(F.col("kafka_offset"), F.lit(UNREADABLE_SLOTS)))
     raw = records.select(*cols, symbol.alias("_symbol"), slot.alias("_slot"))
     unique = distinct_records(raw.repartition("_symbol", "_slot"))
     return decode_ticks(unique, keep=(*keep, "_slot"), symbol_col="_symbol")

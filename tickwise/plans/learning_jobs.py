@@ -26,9 +26,9 @@ from tickwise.operators.trainers import (
 from tickwise.plans import bar_jobs, sql_parts
 from tickwise.plans.bar_jobs import feature_table
 from tickwise.plans.common import trade_settings
-from tickwise.plans.report import log_rows
+from tickwise.plans.report import write_report
 from tickwise.schemas import MONITORING_FEATURES, TRADING_FEATURES
-from tickwise.session import cut_lineage, scratch_path
+from tickwise.session import cut_lineage, output_root
 
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,12 +65,13 @@ def online_model_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_state(ex, TRADING_FEATURES)
 
 
-def evaluate_trading(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-pair trading decisions, written as a headed CSV run folder; logs the per-pair summary."""
+def evaluate_trading(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per-pair trading decisions as a headed CSV run folder, with the per-pair summary beside it."""
+    root = output_root(spark, "trading", out)
     decisions = trading_decisions(_features(spark, tables_dir))
-    path = write_decisions(decisions, scratch_path(spark, "decisions"), 0.60, 1.0)
+    path = write_decisions(decisions, f"{root}/decisions", 0.60, 1.0)
     written = read_decisions(spark, path, decisions.schema)
-    log_rows("trading summary", trading_summary(written))
+    write_report("trading summary", trading_summary(written), f"{root}/summary")
     return written
 
 
@@ -81,16 +82,18 @@ def trading_run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def trading_pnl_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, running profit and trade count example by example."""
-    return cumulative_pnl(trading_decisions(_features(spark, tables_dir)))
+    return cumulative_pnl(cut_lineage(trading_decisions(_features(spark, tables_dir))))
 
 
-def evaluate_online(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monitoring trainer: final global and 500-example rolling accuracy per pair; logs progress rows.
+def evaluate_online(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Monitoring trainer: final global and 500-example rolling accuracy per pair; all progress rows
+    (every 1000th example) go to ``out``/progress.
 
     The accuracy curve feeds two outputs, so it is checkpointed once instead of learned twice.
     """
     curve = cut_lineage(online_curve(_features(spark, tables_dir)))
-    log_rows("monitoring progress", progress_report(curve, every=1000), 100)
+    write_report("monitoring progress", progress_report(curve, every=1000),
+                 f"{output_root(spark, 'monitoring', out)}/progress")
     return monitoring_summary(curve)
 
 
@@ -137,7 +140,7 @@ def threshold_fee_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
         grid = settings.where(F.col("label_horizon") == h).select("setting_id", "threshold", "fee_bps")
         levels = grid.select("threshold", "fee_bps").distinct()
         replay = threshold_replay(score_trading(features, horizon=int(h)), levels)
-        swept = replay.join(F.broadcast(grid), ["threshold", "fee_bps"]).select(
+        swept = replay.join(grid, ["threshold", "fee_bps"]).select(
             "setting_id", "symbol", "n", "accuracy", "trades", "pnl")
         results = swept if results is None else results.unionByName(swept)
     return results

@@ -17,8 +17,8 @@ from tickwise.operators.features import build_features
 from tickwise.operators.trainers import evaluate_trading, online_curve, read_decisions, write_decisions
 from tickwise.plans import learning_jobs, sql_parts
 from tickwise.plans.common import decoded_ticks
-from tickwise.plans.report import log_rows
-from tickwise.session import cut_lineage, scratch_path
+from tickwise.plans.report import write_report
+from tickwise.session import cut_lineage, output_root
 from tickwise.sources.tables import read_table, write_table
 
 
@@ -31,36 +31,37 @@ class FeatureRun:
     features: str
 
 
-def ticks_to_feature_folders(spark: SparkSession, tables_dir: str) -> FeatureRun:
-    """Run bars -> clean bars -> features, writing each stage; logs the cleaning counts."""
-    root = scratch_path(spark, "chain")
+def ticks_to_feature_folders(spark: SparkSession, tables_dir: str, out: str | None = None) -> FeatureRun:
+    """Run bars -> clean bars -> features, writing each stage and the cleaning counts under ``out``."""
+    root = output_root(spark, "chain", out)
     bars_path = write_table(sliding_bars(decoded_ticks(spark, tables_dir, keep=()), slot_col="_slot"), f"{root}/bars")
     bars = read_table(spark, bars_path)
-    log_rows("cleaning report", cleaning_report(bars))
+    write_report("cleaning report", cleaning_report(bars), f"{root}/cleaning_report")
     clean_path = write_table(clean_bars(bars), f"{root}/bars_clean")
     features_path = write_table(build_features(read_table(spark, clean_path)), f"{root}/features")
     return FeatureRun(bars_path, clean_path, features_path)
 
 
-def ticks_to_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ticks_to_features(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """The feature table built from the landed tick topic, read back from its folder."""
-    return read_table(spark, ticks_to_feature_folders(spark, tables_dir).features)
+    return read_table(spark, ticks_to_feature_folders(spark, tables_dir, out).features)
 
 
-def ticks_to_trading_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+def ticks_to_trading_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-pair trading results from the landed tick topic; decisions are written as a CSV run folder."""
-    run = ticks_to_feature_folders(spark, tables_dir)
+    run = ticks_to_feature_folders(spark, tables_dir, out)
     decisions = evaluate_trading(read_table(spark, run.features))
     path = write_decisions(decisions, f"{run.features}_decisions", 0.60, 1.0)
     written = read_decisions(spark, path, decisions.schema)
     return trading_summary(written)
 
 
-def ticks_to_online_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-pair accuracies of the monitoring trainer from the landed tick topic; logs progress rows."""
-    features = read_table(spark, ticks_to_feature_folders(spark, tables_dir).features)
+def ticks_to_online_evaluation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per-pair accuracies of the monitoring trainer from the landed tick topic; writes all progress rows."""
+    run = ticks_to_feature_folders(spark, tables_dir, out)
+    features = read_table(spark, run.features)
     curve = cut_lineage(online_curve(features))
-    log_rows("monitoring progress", progress_report(curve, every=1000), 100)
+    write_report("monitoring progress", progress_report(curve, every=1000), f"{run.features}_progress")
     return monitoring_summary(curve)
 
 

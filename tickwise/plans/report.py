@@ -1,4 +1,4 @@
-"""Logging of small report frames (cleaning counts, previews) from jobs."""
+"""Reports that jobs write beside their results."""
 
 from __future__ import annotations
 
@@ -6,12 +6,13 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from tickwise.sources.tables import write_table
+
 log = logging.getLogger("tickwise")
 
 
-def log_rows(title: str, df: DataFrame, limit: int = 20) -> None:
-    """Log up to ``limit`` rows of a small report frame; only those rows reach the driver."""
-    rows = df.limit(limit).collect()
-    log.info("%s (%d rows shown)", title, len(rows))
-    for r in rows:
-        log.info("  %s", r.asDict())
+def write_report(title: str, df: DataFrame, path: str) -> str:
+    """Replace the Parquet folder at ``path`` with every row of a report and log where it is."""
+    write_table(df, path)
+    log.warning("%s written to %s", title, path)
+    return path

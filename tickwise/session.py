@@ -42,6 +42,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{checkpoint_root(spark)}/tickwise/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def output_root(spark: SparkSession, label: str, out: str | None) -> str:
+    """The folder a job writes to: the one its caller names, else a fresh one for this run.
+
+    A batch job run again on a named folder replaces its earlier results; a stream job resumes there.
+    """
+    return out.rstrip("/") if out else scratch_path(spark, label)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the reliable checkpoint folder and return a frame reading it back."""
     checkpoint_root(df.sparkSession)
