@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.text import WORD, let, neighbours, words
 
 BUCKETS = 1 << 16
-MIN_MEAN_RATIO = -0.1
+MIN_MEAN_RATIO = -0.13
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 

@@ -48,11 +48,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 120,
-          rate: float = 0.05, decay: float = 1e-3) -> Model:
+          rate: float = 0.1, decay: float = 3e-4) -> Model:
     """Minimise the non-negative positive-unlabelled logistic risk with Adam over the whole sample.
 
     Only buckets that occur ten times or more in the sample, and in under a third as many places as there are
-    texts, get a weight: rarer ones would be learned by heart, more common ones tell nothing.
+    texts, get a weight: rarer ones would be learned by heart, more common ones tell nothing. The weights are
+    averaged over the second half of the steps, since the risk's floor makes single steps swing. No weight is
+    negative: harmless words, however many, do not make up for an insult.
     """
     prior = min(max(prior, 1e-3), 0.5)
     texts = len(toxic) + len(unlabelled)
@@ -65,7 +67,7 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, s
     positive = np.arange(texts) < len(toxic)
     n_pos, n_un = max(len(toxic), 1), max(len(unlabelled), 1)
     w, bias = np.zeros(len(used) + 1), np.log(prior / (1 - prior))
-    mean, square = np.zeros(len(w)), np.zeros(len(w))
+    mean, square, settled = np.zeros(len(w)), np.zeros(len(w)), np.zeros(len(w))
     for step in range(1, steps + 1):
         score = np.bincount(rows, weights=w[flat], minlength=texts) + bias + w[-1]
         p = _sigmoid(score)
@@ -77,7 +79,12 @@ def train(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, s
         g = np.append(np.bincount(flat, weights=grad[rows], minlength=len(used)), grad.sum()) + decay * w
         mean = 0.9 * mean + 0.1 * g
         square = 0.999 * square + 0.001 * g * g
-        w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        slowed = rate * (1 - step / (steps + 1))
+        w -= slowed * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
+        w[:-1] = np.maximum(w[:-1], 0)
+        if 2 * step > steps:
+            settled += w / (steps - steps // 2)
+    w = settled
     weights = np.zeros(BUCKETS, np.float32)
     weights[used] = w[:-1]
     return Model(weights, float(bias + w[-1]))
