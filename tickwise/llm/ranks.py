@@ -16,12 +16,12 @@ def numbered(rows: DataFrame, group: str, order: list[str], name: str) -> DataFr
     different numbers in any order. ``rows`` is read twice and should be a stored table.
     """
     cells = rows.count() // _CELL_ROWS + 1
-    placed = rows.withColumn("_cell", F.pmod(F.xxhash64(*order), F.lit(cells)).cast("int"))
-    sizes = placed.groupBy(group, "_cell").agg(F.count("*").alias("_size"))
-    before = Window.partitionBy(group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
-    firsts = sizes.select(F.col(group).alias("_group"), F.col("_cell").alias("_of"),
-                          F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_first"))
-    within = F.row_number().over(Window.partitionBy(group, "_cell").orderBy(*order)) - 1
-    return placed.withColumn("_within", within).join(
-        firsts, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_cell") == F.col("_of"))).withColumn(
-        name, F.col("_first") + F.col("_within")).drop("_cell", "_within", "_group", "_of", "_first")
+    # As a struct the group can be null and still be joined, by the partitioning that the window has already made.
+    placed = rows.withColumn("_key", F.struct(group)).withColumn(
+        "_cell", F.pmod(F.xxhash64(*order), F.lit(cells)).cast("int"))
+    sizes = placed.groupBy("_key", "_cell").agg(F.count("*").alias("_size"))
+    before = Window.partitionBy("_key").orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
+    firsts = sizes.select("_key", "_cell", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_first"))
+    within = F.row_number().over(Window.partitionBy("_key", "_cell").orderBy(*order)) - 1
+    return placed.withColumn("_within", within).join(firsts, ["_key", "_cell"]).withColumn(
+        name, F.col("_first") + F.col("_within")).drop("_key", "_cell", "_within", "_first")
