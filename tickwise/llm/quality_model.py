@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tickwise.llm.samples import spread_sample
 
 BUCKETS = 1 << 18
-MAX_LABELLED = 8000
+MAX_LABELLED = 4000
 _MAX_CACHED = 500_000
 #: A token is a run of letters and digits or a run of other signs.
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -52,7 +52,7 @@ def grams(text: str | None, ids: _Ids) -> np.ndarray:
 
 def _vector(buckets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids, counts = np.unique(buckets, return_counts=True)
-    return ids, counts / max(counts.sum(), 1) * _SCALE
+    return ids.astype(np.int32), (counts / max(counts.sum(), 1) * _SCALE).astype(np.float32)
 
 
 #: Shares are small numbers; this brings them to the size the step lengths below are made for.
@@ -93,7 +93,7 @@ def fit(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "te
     wanted = spread_sample(labels.where(F.col(label).isNotNull()).select(
         key, F.col(label).cast("int").alias("label")).dropDuplicates([key]), key, max_labelled)
 
-    @F.pandas_udf("struct<ids:array<int>,values:array<double>>")
+    @F.pandas_udf("struct<ids:array<int>,values:array<float>>")
     def vectors(texts: pd.Series) -> pd.DataFrame:
         known = _Ids()
         found = [_vector(grams(t, known)) for t in texts]
