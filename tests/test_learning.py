@@ -104,3 +104,25 @@ def test_first_probability_is_one_half_and_keys_are_independent(spark):
     a = both[both.symbol == "A"].sort_values("n").proba_up.to_numpy()
     np.testing.assert_array_equal(a, alone.sort_values("n").proba_up.to_numpy())
     assert a[0] == 0.5
+
+
+def test_trainer_finds_numeric_columns_and_keeps_a_label(spark):
+    import pytest
+    from pyspark.sql import functions as F
+    from tickwise.operators.evaluation import monitoring_summary
+    from tickwise.operators.trainers import enriched_curve
+
+    rows = spark.range(400).select(
+        F.lit("A").alias("symbol"), F.timestamp_seconds(F.col("id") * 10).alias("time"),
+        (F.lit(100.0) + F.pmod(F.xxhash64("id"), F.lit(7))).alias("ma1"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(2)).alias("y"))
+    # The extra column tells the given label, which the price alone does not.
+    told = rows.withColumn("hint", (F.col("y") * 3).cast("decimal(9,2)"))
+
+    def result(df):
+        return monitoring_summary(enriched_curve(df)).first()
+
+    assert result(told).n == 397 and result(told).acc_global > 0.9 > 0.7 > result(rows).acc_global
+    assert result(told) == result(told.withColumn("note", F.lit("text")))
+    assert result(rows.drop("y")).n == 397
+    with pytest.raises(ValueError):
+        enriched_curve(rows.drop("y", "ma1"))

@@ -104,3 +104,22 @@ def bar_coverage(bars: DataFrame, slide_seconds: int = 10) -> DataFrame:
     return per_day.select("symbol", "day", "rows", "windows", "first_time", "last_time",
                           (span.cast("bigint") + 1 - F.col("windows")).alias("missing_windows"),
                           "conflicting_windows")
+
+
+def feed_deviation(ledger_bars: DataFrame, topic_bars: DataFrame) -> DataFrame:
+    """Per pair and UTC day, how many bars two feeds have and how far their means differ where both have one.
+
+    Returns ``symbol, day, ledger_bars, topic_bars, compared, mean_deviation, max_deviation``. A deviation is relative
+    to the topic's mean; below 1e-12 it counts as 0. Bars with a null pair are left out, and so are comparisons with
+    a mean that is not finite or a topic mean of 0.
+    """
+    ours = ledger_bars.where("symbol is not null").select("symbol", "time", F.col("ma1").alias("_ours"), F.lit(1).alias("_a"))
+    theirs = topic_bars.where("symbol is not null").select("symbol", "time", F.col("ma1").alias("_theirs"), F.lit(1).alias("_b"))
+    limit = F.lit(float("inf"))
+    usable = (F.abs("_ours") < limit) & (F.abs("_theirs") < limit) & (F.col("_theirs") != 0)
+    apart = F.abs(F.try_divide("_ours", "_theirs") - 1)
+    deviation = F.when(usable, F.when(apart < 1e-12, F.lit(0.0)).otherwise(apart))
+    return ours.join(theirs, ["symbol", "time"], "full").withColumn("_d", deviation).groupBy(
+        "symbol", F.to_date("time").alias("day")).agg(
+        F.count("_a").alias("ledger_bars"), F.count("_b").alias("topic_bars"), F.count("_d").alias("compared"),
+        F.avg("_d").alias("mean_deviation"), F.max("_d").alias("max_deviation"))

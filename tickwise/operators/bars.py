@@ -128,6 +128,22 @@ def sliding_bars(ticks: DataFrame, window: str = "1 minute", slide: str = "10 se
             .select(F.col("w.start").alias("time"), "symbol", "ma1", *([count_col] if count_col else [])))
 
 
+def price_spread(ticks: DataFrame, window_seconds: int = 60, slide_seconds: int = 10, time_col: str = "ts",
+                 slot_col: str | None = None) -> DataFrame:
+    """``time, symbol, ticks, price_range`` per window of ``sliding_bars``: number of prices and greatest less smallest.
+
+    Built from slot lines like the bars. A window without any price has 0 ticks and a null range.
+    """
+    slot = F.col(slot_col) if slot_col else F.floor(F.unix_micros(F.col(time_col)) / (slide_seconds * 1_000_000))
+    slots = ticks.where(F.col(time_col).isNotNull()).groupBy("symbol", slot.alias("slot")).agg(
+        F.count("price").alias("ticks"), F.max("price").alias("high"), F.min("price").alias("low"))
+    covering = F.explode(F.sequence(F.lit(0), F.lit(window_seconds // slide_seconds - 1)))
+    merged = slots.select("*", covering.alias("_k")).groupBy("symbol", (F.col("slot") - F.col("_k")).alias("_start")).agg(
+        F.sum("ticks").alias("ticks"), (F.max("high") - F.min("low")).alias("price_range"))
+    return merged.select(F.timestamp_seconds(F.col("_start") * slide_seconds).alias("time"), "symbol", "ticks",
+                         "price_range")
+
+
 def tumbling_bars(ticks: DataFrame, window: str = "1 minute", time_col: str = "ts",
                   key: str = "symbol", value: str = "price", exact: bool = True,
                   slot_col: str | None = None) -> DataFrame:

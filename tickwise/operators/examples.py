@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql import Window
 
 from tickwise.operators.features import series_positions, series_window, split_needed, with_overlap
-from tickwise.schemas import LOOKAHEAD_COLUMNS, MONITORING_FEATURES, TRADING_FEATURES
+from tickwise.schemas import LOOKAHEAD_COLUMNS, TRADING_FEATURES
 
 REQUIRED = ("time", "symbol", "ma1")
 
@@ -136,24 +136,25 @@ def lag_deltas(df: DataFrame, lags: tuple[int, ...] = (1, 3), key: str = "symbol
 
 
 def monitoring_examples(features: DataFrame, horizon: int = 3, key: str = "symbol",
-                        split_rows: int | None = 200_000) -> DataFrame:
-    """Examples of the monitoring trainer: ``symbol, n, time, label`` and 15 features.
-
-    The label looks ``horizon`` rows ahead (0 without a future row); features are the 13 of the
-    trading trainer plus 1- and 3-row deltas. Rows with a null or NaN feature are then dropped, which
-    removes each series' first three rows. When a series is longer than ``split_rows`` the
-    look-ahead, the deltas and the numbering work on chunks of a series, not whole series.
+                        split_rows: int | None = 200_000, feature_cols: list[str] | None = None,
+                        label: str | None = None) -> DataFrame:
+    """Examples of the monitoring trainer: ``symbol, n, time, label`` and the features.
+
+    The label looks ``horizon`` rows ahead (0 without a future row) unless ``label`` names a column that holds it.
+    Features are ``feature_cols``, by default the 13 of the trading trainer, plus 1- and 3-row deltas of ``ma1``.
+    Rows with a null or NaN label or feature are then dropped, which removes each series' first three rows. When a
+    series is longer than ``split_rows`` the look-ahead, the deltas and the numbering work on chunks of a series,
+    not whole series.
     """
     check_columns(features)
-    source = features.select(key, "time", *[F.col(c).cast("double").alias(c) for c in TRADING_FEATURES])
+    cols = list(feature_cols or TRADING_FEATURES)
+    given = [F.col(label).alias("label")] if label else []
+    source = features.select(key, "time", *given, *[F.col(c).cast("double").alias(c) for c in dict.fromkeys(["ma1", *cols])])
     split_rows = split_rows if split_needed(source, split_rows, key) else None
     frame, w, finish = _series_frame(source, key, 3, horizon, split_rows)
-    fwd = F.lead("ma1", horizon).over(w)
-    labelled = finish(frame.withColumns({
-        "label": F.when(fwd > F.col("ma1"), F.lit(1)).otherwise(F.lit(0)),
-        "delta1": F.col("ma1") - F.lag("ma1", 1).over(w),
-        "delta3": F.col("ma1") - F.lag("ma1", 3).over(w),
-    }))
-    kept = labelled.dropna(how="any", subset=["label", *MONITORING_FEATURES])
+    added = {"delta1": F.col("ma1") - F.lag("ma1", 1).over(w), "delta3": F.col("ma1") - F.lag("ma1", 3).over(w)}
+    if not label:
+        added["label"] = F.when(F.lead("ma1", horizon).over(w) > F.col("ma1"), F.lit(1)).otherwise(F.lit(0))
+    kept = finish(frame.withColumns(added)).dropna(how="any", subset=["label", *cols, "delta1", "delta3"])
     numbered = _numbered(kept, key, split_rows)
-    return numbered.select(key, "n", "time", "label", *MONITORING_FEATURES)
+    return numbered.select(key, "n", "time", F.col("label").cast("int").alias("label"), *cols, "delta1", "delta3")

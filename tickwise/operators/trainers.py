@@ -16,7 +16,7 @@ from tickwise.operators.evaluation import (
     trade_pnl,
     trading_summary,
 )
-from tickwise.operators.examples import monitoring_examples, trading_examples
+from tickwise.operators.examples import monitoring_examples, select_features, trading_examples
 from tickwise.operators.learning import online_logistic
 from tickwise.schemas import LOOKAHEAD_COLUMNS, MONITORING_FEATURES, TRADING_FEATURES
 
@@ -86,6 +86,19 @@ def online_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: f
     return accuracy_curve(score_online(features, horizon, lr), window)
 
 
+def enriched_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01) -> DataFrame:
+    """Accuracy curve of the monitoring trainer on a table with columns of its own.
+
+    Every numeric column is a feature, whatever its name. A ``label`` or ``y`` column is kept as the label; without
+    one the label is built from ``ma1``. Raises when neither is there or no numeric column is left.
+    """
+    label = next((c for c in ("label", "y") if c in features.columns), None)
+    cols = select_features(features, label)
+    examples = monitoring_examples(features, horizon, feature_cols=cols, label=label)
+    scored = online_logistic(examples, [*cols, "delta1", "delta3"], lr=lr, keep=("label",))
+    return accuracy_curve(predict_class(scored), window)
+
+
 def evaluate_online(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01) -> DataFrame:
     """Final ``n``, ``acc_global`` and ``acc_rolling`` per pair of the monitoring trainer."""
     return monitoring_summary(online_curve(features, horizon, window, lr))

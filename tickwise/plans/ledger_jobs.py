@@ -4,10 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.operators.audits import feed_deviation
+from tickwise.operators.bars import sliding_bars
 from tickwise.operators.ledger import clean_ledger as clean_lines
-from tickwise.operators.ledger import latest_line, latest_per_symbol, quarantine_ledger, typed_lines
+from tickwise.operators.ledger import latest_line, latest_per_symbol, ledger_ticks, quarantine_ledger, typed_lines
 from tickwise.plans import sql_parts
-from tickwise.plans.common import ledger_lines
+from tickwise.plans.common import decoded_ticks, ledger_lines
 from tickwise.session import scratch_path
 from tickwise.sources.tables import read_table, write_table
 
@@ -38,6 +40,17 @@ def clean_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, path)
 
 
+def ledger_minute_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-minute mean price per pair every 10 seconds as the poller's ledger saw it."""
+    return sliding_bars(ledger_ticks(ledger_lines(spark, tables_dir)))
+
+
+def feed_deviation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pair and day, how far the poller's bars lie from the topic's."""
+    return feed_deviation(ledger_minute_bars(spark, tables_dir),
+                          sliding_bars(decoded_ticks(spark, tables_dir, keep=()), slot_col="_slot"))
+
+
 # Reference SQL (DuckDB) of the ledger jobs, used by the tests.
 
 TYPED_LEDGER_SQL = f"""
@@ -84,3 +97,26 @@ SELECT min(line_no) AS line_no, strptime(timestamp, '%Y-%m-%d %H:%M:%S')::TIMEST
 FROM checked WHERE reason IS NULL
 GROUP BY timestamp, symbol, price
 """
+
+LEDGER_BARS_SQL = f"""
+WITH lines AS ({CLEAN_LEDGER_SQL})
+SELECT to_timestamp((floor(epoch(logged_at - INTERVAL 1 HOUR) / 10)::BIGINT - k) * 10) AS time, symbol,
+       {sql_parts.EXACT_MEAN} AS ma1
+FROM lines, range(6) AS r(k) GROUP BY ALL
+"""
+
+FEED_DEVIATION_SQL = f"""
+WITH {sql_parts.BARS_CTE},
+polled AS ({LEDGER_BARS_SQL}),
+pairs AS (
+    SELECT coalesce(p.symbol, b.symbol) AS symbol, (coalesce(p.time, b.time) AT TIME ZONE 'UTC')::DATE AS day,
+           p.time AS polled_time, b.time AS topic_time,
+           CASE WHEN isfinite(p.ma1) AND isfinite(b.ma1) AND b.ma1 <> 0 THEN abs(p.ma1 / b.ma1 - 1) END AS apart
+    FROM (SELECT * FROM polled WHERE symbol IS NOT NULL) p
+    FULL JOIN (SELECT * FROM bars WHERE symbol IS NOT NULL) b ON p.symbol = b.symbol AND p.time = b.time
+)
+SELECT symbol, day, count(polled_time) AS ledger_bars, count(topic_time) AS topic_bars, count(apart) AS compared,
+       avg(CASE WHEN apart < 1e-12 THEN 0 ELSE apart END) AS mean_deviation,
+       max(CASE WHEN apart < 1e-12 THEN 0 ELSE apart END) AS max_deviation
+FROM pairs GROUP BY symbol, day
+"""

@@ -10,11 +10,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators.bars import sliding_bars
+from tickwise.operators.bars import price_spread, sliding_bars
 from tickwise.operators.cleaning import clean_bars, cleaning_report
 from tickwise.operators.evaluation import monitoring_summary, progress_report, trading_summary
 from tickwise.operators.features import build_features
-from tickwise.operators.trainers import evaluate_trading, online_curve, read_decisions, write_decisions
+from tickwise.operators.trainers import enriched_curve, evaluate_trading, online_curve, read_decisions, write_decisions
 from tickwise.plans import learning_jobs, sql_parts
 from tickwise.plans.common import decoded_ticks
 from tickwise.plans.report import write_report
@@ -65,6 +65,20 @@ def ticks_to_online_evaluation(spark: SparkSession, tables_dir: str, out: str |
     return monitoring_summary(curve)
 
 
+def ticks_to_enriched_evaluation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per-pair accuracies of the monitoring trainer on features enriched by tick counts and price ranges.
+
+    The enriched table brings its own label, and the trainer finds the features by their type.
+    """
+    run = ticks_to_feature_folders(spark, tables_dir, out)
+    spread = price_spread(decoded_ticks(spark, tables_dir, keep=()), slot_col="_slot")
+    features = read_table(spark, run.features).drop("ma1_fwd3").withColumnRenamed("label_up3", "label")
+    path = write_table(features.join(spread, ["time", "symbol"]), f"{run.features}_enriched")
+    curve = cut_lineage(enriched_curve(read_table(spark, path)))
+    write_report("monitoring progress", progress_report(curve, every=1000), f"{run.features}_progress")
+    return monitoring_summary(curve)
+
+
 # Reference SQL (DuckDB) of the tick-to-feature chain, used by the tests.
 
 TICK_FEATURES_SQL = f"""

@@ -10,6 +10,7 @@ from tickwise.streaming.bars import (
 )
 from tickwise.streaming.ledger import consume_ledger
 from tickwise.streaming.latest import latest_price_stream, read_latest_prices, write_latest_prices
+from tickwise.streaming.quarantine import count_defects, read_defect_counts
 
 __all__ = [
     "messages_to_bars",
@@ -19,6 +20,8 @@ __all__ = [
     "stream_bars",
     "write_bar_stream",
     "consume_ledger",
+    "count_defects",
+    "read_defect_counts",
     "latest_price_stream",
     "read_latest_prices",
     "write_latest_prices",
