@@ -1,3 +1,5 @@
+import random
+
 import pytest
 
 from tickwise.operators.evaluation import (
@@ -73,3 +75,16 @@ def test_decision_folder_keeps_pair_texts(spark, scratch):
     assert path.rsplit("/", 1)[1].endswith("_th60_bps1")
     back = read_decisions(spark, path, decisions.schema)
     assert sorted(back.collect()) == sorted(decisions.collect())
+
+
+def test_accuracy_curve_is_the_same_in_any_buckets(spark):
+    rng = random.Random(4)
+    rows = [(k, i, rng.randint(0, 1), rng.randint(0, 1)) for k, size in (("A", 57), ("B", 3), (None, 12)) for i in range(1, size + 1)]
+    df = spark.createDataFrame(rows, "symbol string, n bigint, prediction int, label int")
+    want = {}
+    for k, i, *_ in rows:
+        hits = [p == y for key, j, p, y in rows if key == k and j <= i]
+        want[k, i] = (sum(hits) / len(hits), sum(hits[-7:]) / len(hits[-7:]))
+    for bucket_rows in (4, 10, 100_000):
+        got = accuracy_curve(df, 7, bucket_rows=bucket_rows).collect()
+        assert {(r.symbol, r.n): (r.acc_global, r.acc_rolling) for r in got} == want and len(got) == len(rows)

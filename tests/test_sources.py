@@ -5,6 +5,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from tickwise.schemas import BAR
 from tickwise.sources.tables import preview_files
 from tickwise.sources.topic import read_messages, write_messages
 
@@ -24,6 +25,11 @@ def test_preview_takes_the_first_five_files_with_rows(spark, scratch):
     assert files == ["part-00.parquet", "part-02.parquet", "part-03.parquet", "part-05.parquet", "part-06.parquet"]
     assert len(rows) == 2 + 1 + 3 + 1 + 2
 
+    # A file behind the chosen ones is never opened, not even a broken one.
+    with open(os.path.join(folder, "part-99.parquet"), "wb") as broken:
+        broken.write(b"not a table")
+    assert preview_files(spark, folder, 5, BAR).count() == len(rows)
+
 
 def test_messages_published_to_a_text_folder_and_landed_records_read_back(spark, scratch):
     msgs = spark.createDataFrame([("1704067210,AUTOTEST,123.45",), ("1704067211,B,1.0",)], "value string")

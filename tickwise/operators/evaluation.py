@@ -95,25 +95,36 @@ def cumulative_pnl(trades: DataFrame, key: str = "symbol", order: str = "n") ->
 
 
 def accuracy_curve(predictions: DataFrame, window: int = 500, key: str = "symbol", order: str = "n",
-                   prediction: str = "prediction", label: str = "label") -> DataFrame:
+                   prediction: str = "prediction", label: str = "label", bucket_rows: int = RUNNING_BUCKET_ROWS) -> DataFrame:
     """Per key and example: accuracy so far (``acc_global``) and over the last ``window`` (``acc_rolling``).
 
-    ``hit`` is 1 when the prediction equals the label. The rolling sum is the running sum minus the
-    running sum ``window`` rows earlier.
+    A hit is a prediction equal to the label. ``order`` is the example number, 1 and up without gaps; buckets of
+    ``bucket_rows`` consecutive numbers split a long series. Totals of the earlier buckets start the accuracy so far,
+    and copies of the ``window`` examples before a bucket serve its rolling accuracy. ``predictions`` is read twice.
     """
-    w = Window.partitionBy(key).orderBy(order)
-    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    bucket = F.floor(F.col(order) / F.lit(bucket_rows))
     hit = F.when(F.col(prediction) == F.col(label), F.lit(1)).otherwise(F.lit(0))
-    with_hits = predictions.withColumn("_hit", hit)
-    summed = with_hits.withColumns({
-        "_pos": F.row_number().over(w),
-        "_hits": F.sum("_hit").over(run),
-    })
-    earlier = F.coalesce(F.lag("_hits", window).over(w), F.lit(0))
-    return summed.select(
-        key, order, F.col(prediction).cast("int").alias("prediction"), F.col(label).cast("int").alias("label"),
-        (F.col("_hits") / F.col("_pos")).alias("acc_global"),
-        ((F.col("_hits") - earlier) / F.least(F.col("_pos"), F.lit(window))).alias("acc_rolling"))
+    hits = predictions.select(key, order, F.col(prediction).cast("int").alias("prediction"),
+                              F.col(label).cast("int").alias("label"), hit.alias("_hit"), bucket.alias("_home"))
+    totals = hits.groupBy(key, "_home").agg(F.sum("_hit").alias("_t"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(key).orderBy("_home").rowsBetween(Window.unboundedPreceding, -1)
+    starts = totals.select(F.col(key).alias("_k"), F.col("_home").alias("_b"),
+                           F.coalesce(F.sum("_t").over(before), F.lit(0)).alias("_hits_before"),
+                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_rows_before"))
+    last = F.floor((F.col(order) + F.lit(window)) / F.lit(bucket_rows))
+    w = Window.partitionBy(key, "_bucket").orderBy(order)
+    run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    own = F.col("_home") == F.col("_bucket")
+    summed = hits.withColumn("_bucket", F.explode(F.sequence("_home", last))).withColumns({
+        "_seen": F.sum("_hit").over(run),
+        "_own_hits": F.sum(F.when(own, F.col("_hit")).otherwise(0)).over(run),
+        "_own_rows": F.sum(own.cast("int")).over(run),
+    }).withColumn("_rolling", F.col("_seen") - F.coalesce(F.lag("_seen", window).over(w), F.lit(0))).where(own)
+    placed = summed.join(starts, summed[key].eqNullSafe(starts["_k"]) & (summed["_bucket"] == starts["_b"]))
+    position = F.col("_rows_before") + F.col("_own_rows")
+    return placed.select(key, order, "prediction", "label",
+                         ((F.col("_hits_before") + F.col("_own_hits")) / position).alias("acc_global"),
+                         (F.col("_rolling") / F.least(position, F.lit(window))).alias("acc_rolling"))
 
 
 def running_accuracy(predictions: DataFrame, key: str = "symbol", order: str = "n",

@@ -19,6 +19,7 @@ from tickwise.operators.evaluation import (
 from tickwise.operators.examples import monitoring_examples, select_features, trading_examples
 from tickwise.operators.learning import online_logistic
 from tickwise.schemas import LOOKAHEAD_COLUMNS, MONITORING_FEATURES, TRADING_FEATURES
+from tickwise.session import cut_lineage
 
 # Headed CSV that keeps field texts exactly (Spark trims spaces around fields on write by default).
 CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -82,8 +83,8 @@ def score_online(features: DataFrame, horizon: int = 3, lr: float = 0.01, label_
 
 
 def online_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01) -> DataFrame:
-    """Accuracy after every example of the monitoring trainer, per pair."""
-    return accuracy_curve(score_online(features, horizon, lr), window)
+    """Accuracy after every example of the monitoring trainer, per pair; scores are checkpointed, so learning runs once."""
+    return accuracy_curve(cut_lineage(score_online(features, horizon, lr)), window)
 
 
 def enriched_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01) -> DataFrame:
@@ -96,7 +97,7 @@ def enriched_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr:
     cols = select_features(features, label)
     examples = monitoring_examples(features, horizon, feature_cols=cols, label=label)
     scored = online_logistic(examples, [*cols, "delta1", "delta3"], lr=lr, keep=("label",))
-    return accuracy_curve(predict_class(scored), window)
+    return accuracy_curve(cut_lineage(predict_class(scored)), window)
 
 
 def evaluate_online(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01) -> DataFrame:

@@ -37,13 +37,15 @@ def poll_tickers_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode each usable polled price as an ``epoch,pair,price`` message and publish it.
 
-    Offline the topic is a text folder; the returned rows pair each message with its poll id.
+    Offline the topic is a text folder of bare messages; the returned rows pair each message with its poll id.
     """
     prices = parse_tickers(ticker_responses(spark, tables_dir))
     messages = encode_ticks(prices, time_col="fetched_at", keep=("fetch_id",))
-    path = scratch_path(spark, "topic")
-    write_messages(messages, path, format="parquet", keep=("fetch_id",))
-    return spark.read.parquet(path).select("fetch_id", F.col("value").cast("string").alias("value"))
+    root = scratch_path(spark, "topic")
+    write_messages(messages, f"{root}/polls", format="parquet", keep=("fetch_id",))
+    published = spark.read.parquet(f"{root}/polls").select("fetch_id", "value")
+    write_messages(published, f"{root}/messages", format="text")
+    return published
 
 
 def fetch_failure_report(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -35,13 +37,23 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None)
 def preview_files(spark: SparkSession, path: str, n: int = 5, schema: StructType | None = None) -> DataFrame:
     """Every row of the first ``n`` Parquet files of a dataset that hold rows, tagged by file name.
 
-    Files are taken in ascending order of base name; files without rows are skipped whatever their byte
-    size, because an empty file contributes no row and so no ``_metadata`` entry. The file list is an
-    aggregate over the scan (one row per file); only the chosen ``n`` names are broadcast back.
+    Files are taken in ascending order of base name; files without rows are skipped whatever their byte size. Names
+    come from the file listing and no file behind the chosen ones is opened, so a large folder costs no more than a small one.
     """
-    scan = read_table(spark, path, schema)
-    data_cols = scan.columns
-    tagged = scan.select(F.col("_metadata.file_name").alias("file_name"), *data_cols)
-    chosen = (tagged.groupBy("file_name").agg(F.count(F.lit(1)).alias("_rows"))
-              .orderBy("file_name").limit(n).select("file_name"))
-    return tagged.join(F.broadcast(chosen), "file_name", "left_semi").select("file_name", *data_cols)
+    scan, name = read_table(spark, path, schema), F.col("_metadata.file_name")
+    files: dict[str, list[str]] = {}
+    for file in map(unquote, scan.inputFiles()):
+        files.setdefault(file.rsplit("/", 1)[-1], []).append(file)
+
+    def rows_of(names: list[str]) -> DataFrame:
+        if len(names) == len(files):
+            return scan
+        return spark.read.schema(scan.schema).option("basePath", path).parquet(*[f for x in names for f in files[x]])
+
+    waiting, chosen = sorted(files), []
+    while waiting and len(chosen) < n:
+        more = n - len(chosen)
+        ahead, waiting = waiting[:more], waiting[more:]
+        chosen += sorted(r[0] for r in rows_of(ahead).select(name).distinct().collect())
+    shown = rows_of(chosen) if chosen else scan.limit(0)
+    return shown.where(name.isin(chosen)).select(name.alias("file_name"), *scan.columns)
