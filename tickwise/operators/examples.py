@@ -82,12 +82,13 @@ def _numbered(df: DataFrame, key: str, split_rows: int | None) -> DataFrame:
 
 def forward_return(features: DataFrame, horizon: int = 6, key: str = "symbol",
                    split_rows: int | None = None) -> DataFrame:
-    """``ma1_fwd`` (``horizon`` rows ahead), ``ret_fwd = ma1_fwd / ma1 - 1`` and ``label = ret_fwd > 0``.
+    """``ma1_fwd`` and its ``time_fwd`` (``horizon`` rows ahead), ``ret_fwd = ma1_fwd / ma1 - 1``, ``label = ret_fwd > 0``.
 
     Rows without a future row are dropped, then rows with ``ma1 = 0`` (their return is undefined).
     """
     frame, w, finish = _series_frame(features, key, 0, horizon, split_rows)
-    ahead = finish(frame.withColumn("ma1_fwd", F.lead("ma1", horizon).over(w)))
+    ahead = finish(frame.withColumns({"ma1_fwd": F.lead("ma1", horizon).over(w),
+                                      "time_fwd": F.lead("time", horizon).over(w)}))
     ahead = ahead.where(F.col("ma1_fwd").isNotNull() & (F.col("ma1") != 0))
     ret = F.try_divide(F.col("ma1_fwd"), F.col("ma1")) - 1
     return (ahead.withColumn("ret_fwd", ret)
@@ -96,9 +97,11 @@ def forward_return(features: DataFrame, horizon: int = 6, key: str = "symbol",
 
 def trading_examples(features: DataFrame, horizon: int = 6, key: str = "symbol",
                      feature_cols: list[str] | None = None, include_lookahead: bool = False,
-                     split_rows: int | None = 200_000) -> DataFrame:
+                     split_rows: int | None = 200_000, with_exit: bool = False) -> DataFrame:
     """Examples of the trading trainer: ``symbol, n, time, label, ret_fwd`` and the features.
 
+    ``with_exit`` adds ``time_fwd``, the time of the row that gave the return.
+
     Features default to the 13 numeric columns of the feature table (``ma_cross`` as a double), null
     read as 0; the stored look-ahead columns are added only with ``include_lookahead``. With
     ``split_rows`` the look-ahead and the numbering work on chunks of a series, not whole series.
@@ -111,7 +114,7 @@ def trading_examples(features: DataFrame, horizon: int = 6, key: str = "symbol",
     split_rows = split_rows if split_needed(source, split_rows, key) else None
     kept = forward_return(source, horizon, key, split_rows)
     numbered = _numbered(kept, key, split_rows)
-    out = numbered.select(key, "n", "time", "label", "ret_fwd", *cols)
+    out = numbered.select(key, "n", "time", *(["time_fwd"] if with_exit else []), "label", "ret_fwd", *cols)
     return fill_features(out, cols)
 
 

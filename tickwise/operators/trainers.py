@@ -26,14 +26,16 @@ CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhi
 
 
 def score_trading(features: DataFrame, horizon: int = 6, lr: float = 0.01, label_delay: int = 0,
-                  include_lookahead: bool = False) -> DataFrame:
+                  include_lookahead: bool = False, with_exit: bool = False) -> DataFrame:
     """Trading examples scored by the online learner: ``symbol, n, time, label, ret_fwd, proba_up``.
 
-    Threshold and fee do not affect learning, so one scoring pass serves any number of them.
+    Threshold and fee do not affect learning, so one scoring pass serves any number of them. ``with_exit`` adds
+    ``time_fwd``, when the return is known.
     """
-    examples = trading_examples(features, horizon, include_lookahead=include_lookahead)
+    examples = trading_examples(features, horizon, include_lookahead=include_lookahead, with_exit=with_exit)
     cols = TRADING_FEATURES + (LOOKAHEAD_COLUMNS if include_lookahead else [])
-    return online_logistic(examples, cols, lr=lr, label_delay=label_delay, keep=("time", "label", "ret_fwd"))
+    keep = ("time", "label", "ret_fwd", *(("time_fwd",) if with_exit else ()))
+    return online_logistic(examples, cols, lr=lr, label_delay=label_delay, keep=keep)
 
 
 def decide(scored: DataFrame, threshold: float = 0.60, fee_bps: float = 1.0) -> DataFrame:

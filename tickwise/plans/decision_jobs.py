@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.operators.backtests import single_position
 from tickwise.operators.decisions import audit_logs, best_runs as top_runs, cumulative_by_run, log_summary, rethreshold
 from tickwise.plans.common import decision_logs, trade_settings
 
@@ -33,6 +34,11 @@ def rethreshold_decision_logs(spark: SparkSession, tables_dir: str) -> DataFrame
     return rethreshold(decision_logs(spark, tables_dir), trade_settings(spark, tables_dir))
 
 
+def single_position_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each logged run with one position at a time and profits reinvested: trades, growth and worst drawdown."""
+    return single_position(decision_logs(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) of the decision-log jobs, used by the tests.
 
 _DISTINCT_LOGS_CTE = """

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators.backtests import walk_forward
 from tickwise.operators.evaluation import (
     cumulative_pnl,
     monitoring_summary,
@@ -146,6 +149,19 @@ def threshold_fee_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results
 
 
+def walk_forward_settings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each pair's hours traded with the setting that had earned most before the hour, per fee.
+
+    One learning pass per distinct horizon of the small settings grid; labels are learned only once known.
+    """
+    settings = trade_settings(spark, tables_dir)
+    features = _features(spark, tables_dir)
+    grid = settings.select("label_horizon", "threshold").distinct().collect()
+    scored = [score_trading(features, int(h), label_delay=int(h), with_exit=True).withColumn("label_horizon", F.lit(h))
+              for h in sorted({r.label_horizon for r in grid})]
+    return walk_forward(cut_lineage(reduce(DataFrame.unionByName, scored)), settings, sorted({r.threshold for r in grid}))
+
+
 # Reference SQL (DuckDB) of the example builders, used by the tests.
 
 _FEATURE_LIST = ", ".join(TRADING_FEATURES[:-1])

@@ -10,13 +10,28 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tickwise.operators.backtests import executable_backtest, slot_prices
 from tickwise.operators.bars import price_spread, sliding_bars
 from tickwise.operators.cleaning import clean_bars, cleaning_report
-from tickwise.operators.evaluation import monitoring_summary, progress_report, trading_summary
+from tickwise.operators.evaluation import (
+    monitoring_summary,
+    progress_report,
+    threshold_signal,
+    trade_pnl,
+    trading_summary,
+)
 from tickwise.operators.features import build_features
-from tickwise.operators.trainers import enriched_curve, evaluate_trading, online_curve, read_decisions, write_decisions
+from tickwise.operators.ticks import RECORD_KEY, decode_ticks, well_formed
+from tickwise.operators.trainers import (
+    enriched_curve,
+    evaluate_trading,
+    online_curve,
+    read_decisions,
+    score_trading,
+    write_decisions,
+)
 from tickwise.plans import learning_jobs, sql_parts
-from tickwise.plans.common import decoded_ticks
+from tickwise.plans.common import decoded_ticks, topic_records
 from tickwise.plans.report import write_report
 from tickwise.session import cut_lineage, output_root
 from tickwise.sources.tables import read_table, write_table
@@ -79,6 +94,18 @@ def ticks_to_enriched_evaluation(spark: SparkSession, tables_dir: str, out: str
     return monitoring_summary(curve)
 
 
+def ticks_to_executable_backtest(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per-pair profit of the trading signals at tick prices that could be had, beside the profit on bar means.
+
+    Labels are learned only once known. Prices and scored signals are read more than once and so checkpointed.
+    """
+    run = ticks_to_feature_folders(spark, tables_dir, out)
+    scored = score_trading(read_table(spark, run.features), label_delay=6, with_exit=True)
+    trades = cut_lineage(trade_pnl(threshold_signal(scored)).select("symbol", "n", "time", "time_fwd", "signal", "trade_pnl"))
+    ticks = decode_ticks(well_formed(topic_records(spark, tables_dir)), keep=tuple(RECORD_KEY))
+    return executable_backtest(trades, cut_lineage(slot_prices(ticks)))
+
+
 # Reference SQL (DuckDB) of the tick-to-feature chain, used by the tests.
 
 TICK_FEATURES_SQL = f"""
