@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from pyspark.sql import Window
 
-from tickwise.operators.features import series_positions, series_window, split_needed, with_overlap
+from tickwise.operators.features import series_positions, series_window, with_overlap
 from tickwise.schemas import LOOKAHEAD_COLUMNS, TRADING_FEATURES
 
 REQUIRED = ("time", "symbol", "ma1")
@@ -111,7 +111,6 @@ def trading_examples(features: DataFrame, horizon: int = 6, key: str = "symbol",
     if include_lookahead:
         cols += [c for c in LOOKAHEAD_COLUMNS if c not in cols]
     source = features.select(*dict.fromkeys([key, "time", "ma1", *cols]))
-    split_rows = split_rows if split_needed(source, split_rows, key) else None
     kept = forward_return(source, horizon, key, split_rows)
     numbered = _numbered(kept, key, split_rows)
     out = numbered.select(key, "n", "time", *(["time_fwd"] if with_exit else []), "label", "ret_fwd", *cols)
@@ -145,15 +144,13 @@ def monitoring_examples(features: DataFrame, horizon: int = 3, key: str = "symbo
 
     The label looks ``horizon`` rows ahead (0 without a future row) unless ``label`` names a column that holds it.
     Features are ``feature_cols``, by default the 13 of the trading trainer, plus 1- and 3-row deltas of ``ma1``.
-    Rows with a null or NaN label or feature are then dropped, which removes each series' first three rows. When a
-    series is longer than ``split_rows`` the look-ahead, the deltas and the numbering work on chunks of a series,
-    not whole series.
+    Rows with a null or NaN label or feature are then dropped, which removes each series' first three rows. With
+    ``split_rows`` the look-ahead, the deltas and the numbering work on chunks of a series, not whole series.
     """
     check_columns(features)
     cols = list(feature_cols or TRADING_FEATURES)
     given = [F.col(label).alias("label")] if label else []
     source = features.select(key, "time", *given, *[F.col(c).cast("double").alias(c) for c in dict.fromkeys(["ma1", *cols])])
-    split_rows = split_rows if split_needed(source, split_rows, key) else None
     frame, w, finish = _series_frame(source, key, 3, horizon, split_rows)
     added = {"delta1": F.col("ma1") - F.lag("ma1", 1).over(w), "delta3": F.col("ma1") - F.lag("ma1", 3).over(w)}
     if not label:

@@ -110,17 +110,6 @@ FEATURE_REACH_BACK = 21
 FEATURE_REACH_AHEAD = 3
 
 
-def longest_series(df: DataFrame, key: str = "symbol") -> int:
-    """Rows of the longest series (one small aggregate job; only a single number reaches the driver)."""
-    top = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def split_needed(df: DataFrame, split_rows: int | None, key: str = "symbol") -> bool:
-    """Whether some series of ``df`` is longer than ``split_rows`` (so splitting it pays)."""
-    return split_rows is not None and longest_series(df, key) > split_rows
-
-
 def build_features(bars: DataFrame, key: str = "symbol", split_rows: int | None = 200_000,
                    bucket_seconds: int = 86_400) -> DataFrame:
     """The feature table of clean bars: ``time``, ``symbol``, ``ma1`` and 14 derived columns.
@@ -128,15 +117,13 @@ def build_features(bars: DataFrame, key: str = "symbol", split_rows: int | None
     Rows holding any null or NaN are dropped at the end, which removes each series' first row, its
     last three rows, rows after a non-positive mean and rows whose last six means are equal.
 
-    When some series is longer than ``split_rows`` (checked with one small aggregate), every series is
-    cut into chunks of that many rows, each with copies of the 21 rows before it and the 3 rows after
-    it, so one busy pair spreads over many tasks and no window ever buffers a whole series; results
-    equal the unsplit plan exactly. Positions come from per-day row counts (see
-    ``series_positions``). Otherwise, or with ``split_rows=None``, one window per pair is planned (one
-    shuffle, one sort), the cheaper choice when every series is short.
+    Every series is cut into chunks of ``split_rows`` rows, each with copies of the 21 rows before it and the 3
+    rows after it, so a busy pair spreads over many tasks and no window buffers a whole series. Positions come
+    from per-day row counts (see ``series_positions``), which read ``bars`` twice: give a stored table. With
+    ``split_rows=None`` one window per pair gives the same rows.
     """
     cols = [key if c == "symbol" else c for c in FEATURE_COLUMNS]
-    if not split_needed(bars, split_rows, key):
+    if split_rows is None:
         return _feature_columns(bars, series_window(key), key).select(*cols).dropna(how="any")
     positioned = series_positions(bars.select("time", key, "ma1"), key, ("time", "ma1"), bucket_seconds)
     chunked = with_overlap(positioned, split_rows, FEATURE_REACH_BACK, FEATURE_REACH_AHEAD)

@@ -11,7 +11,7 @@ from tickwise.operators.features import features_preview as earliest
 from tickwise.plans import sql_parts
 from tickwise.plans.common import sink_bars
 from tickwise.plans.report import write_report
-from tickwise.session import output_root, use_utc
+from tickwise.session import cut_lineage, output_root, use_utc
 from tickwise.sources.tables import preview_files, read_table, write_table
 
 
@@ -21,8 +21,8 @@ def clean_landed_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The feature table of the cleaned landed bars as a lazy frame (no writes)."""
-    return features_of(clean_landed_bars(spark, tables_dir))
+    """The feature table of the landed bars; the clean bars are checkpointed, since its steps read them twice."""
+    return features_of(cut_lineage(clean_landed_bars(spark, tables_dir)))
 
 
 def clean_bars(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:

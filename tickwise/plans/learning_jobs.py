@@ -36,7 +36,7 @@ from tickwise.session import cut_lineage, output_root
 
 def _features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table of the landed bars, checkpointed once: the trainers read it more than once
-    (the series-length check of the example builders, then the examples themselves)."""
+    (once to count rows per day, once for the examples themselves)."""
     return cut_lineage(feature_table(spark, tables_dir))
 
 
