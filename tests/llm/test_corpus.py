@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tickwise.llm import (
     components,
     decontamination,
+    jobs,
     near_duplicates,
     packing,
     page_text,
@@ -67,6 +68,15 @@ def test_texts_unlike_the_trusted_ones_are_dropped(spark):
     assert [r.doc_id for r in quality_rules.judge_quality(docs, ratios).where("not kept").collect()] == [99]
 
 
+def test_every_text_labelled_as_good_counts_as_trusted(spark, scratch):
+    docs = spark.range(24_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("item"), F.col("id") % 5000, F.lit(" sold")).alias("text"))
+    good = docs.where("doc_id % 12 > 0")
+    good.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    want = quality_rules.log_ratios(docs, F.col("doc_id") % 12 > 0)
+    assert jobs.quality_ratios(spark, scratch, docs) == pytest.approx(want)
+    assert jobs.quality_ratios(spark, scratch, docs, block=9000) == pytest.approx(want)
+
+
 def test_near_duplicates_match_all_pairs(spark, odd, none):
     rng = np.random.default_rng(5)
     base = rng.integers(0, 2**63, 40)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +27,31 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-#: Texts labelled as good that make up the trusted set; as many ids go to every task.
-TRUSTED_TEXTS = 20_000
+#: Ids of texts labelled as good that go to every task at a time; more of them take more passes over the corpus.
+TRUSTED_BLOCK = 1 << 20
+
 
+def quality_ratios(spark: SparkSession, tables_dir: str, docs: DataFrame, block: int = TRUSTED_BLOCK) -> list[float]:
+    """Log ratios over all of ``docs``, with all texts labelled as good as the trusted set.
 
-def quality_ratios(spark: SparkSession, tables_dir: str, docs: DataFrame) -> list[float]:
-    """Log ratios over all of ``docs``, with up to ``TRUSTED_TEXTS`` texts labelled as good as the trusted set."""
+    The first pass counts the whole corpus and the trusted texts of one block of ids, each further pass the trusted
+    texts of another block, so texts are never shuffled and no task holds more than about ``block`` ids.
+    """
     good = _table(spark, tables_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    trusted = samples.spread_sample(good, "doc_id", TRUSTED_TEXTS).withColumn("trusted", F.lit(True))
-    marked = docs.select("doc_id", "text").join(F.broadcast(trusted), "doc_id", "left")
-    return quality_rules.log_ratios(marked, F.col("trusted"))
+    good = storage.stored(good, "trusted-ids")
+    blocks = good.count() // block + 1
+    texts, passes = docs.select("doc_id", "text"), []
+    for at in range(blocks):
+        ids = F.broadcast(good.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == at))
+        if at == 0:
+            marked = texts.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
+            counts = quality_rules.gram_counts(marked, F.col("trusted"))
+        else:
+            counts = quality_rules.gram_counts(texts.join(ids, "doc_id", "left_semi"), F.lit(True)).withColumn(
+                "n", F.lit(0).cast("bigint"))
+        passes.append(storage.stored(counts, "gram-counts"))
+    return quality_rules.ratios_of_counts(reduce(DataFrame.unionByName, passes).groupBy("bucket").agg(
+        F.sum("n").alias("n"), F.sum("target").alias("target")))
 
 
 def rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

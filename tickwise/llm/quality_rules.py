@@ -31,18 +31,18 @@ def _word_hashes(found: Column) -> Column:
     return F.transform(found, lambda w: F.xxhash64(w))
 
 
-def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", buckets: int = BUCKETS) -> list[float]:
-    """``log(p_trusted / p_corpus)`` per bucket, counted over all of ``docs`` with add-one smoothing.
-
-    ``trusted`` marks the rows of the target set (null: not trusted). ``buckets`` is a power of two; the
-    result has that length, whatever the corpus size. Without any trusted text all ratios are zero.
-    """
+def gram_counts(docs: DataFrame, trusted: Column, text: str = "text", buckets: int = BUCKETS) -> DataFrame:
+    """N-grams of ``docs`` per ``bucket``: all of them (``n``) and those of the trusted rows (``target``)."""
     grams = docs.select(
         F.coalesce(trusted, F.lit(False)).cast("int").alias("target"),
         F.explode(let(_word_hashes(words(F.col(text))),
                       lambda h: _grams(h, neighbours(h, 1), buckets))).alias("bucket"))
-    seen = grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("target").alias("target"))
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    return grams.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("target").alias("target"))
+
+
+def ratios_of_counts(seen: DataFrame, buckets: int = BUCKETS) -> list[float]:
+    """``log(p_trusted / p_corpus)`` per bucket with add-one smoothing, from one row of counts per bucket."""
+    every = seen.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     counts = every.join(seen, "bucket", "left").select(
         "bucket", (F.coalesce("n", F.lit(0)) + 1).alias("n"), (F.coalesce("target", F.lit(0)) + 1).alias("target"))
     table = counts.agg(
@@ -53,6 +53,15 @@ def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", buckets: in
         F.transform("rows", lambda r: r["log_odds"] + shift))).first()[0]
 
 
+def log_ratios(docs: DataFrame, trusted: Column, text: str = "text", buckets: int = BUCKETS) -> list[float]:
+    """``log(p_trusted / p_corpus)`` per bucket, counted over all of ``docs`` with add-one smoothing.
+
+    ``trusted`` marks the rows of the target set (null: not trusted). ``buckets`` is a power of two; the
+    result has that length, whatever the corpus size. Without any trusted text all ratios are zero.
+    """
+    return ratios_of_counts(gram_counts(docs, trusted, text, buckets), buckets)
+
+
 def _repeated_words(pairs: Column) -> Column:
     """Words that lie in an eight-word window found twice or more in the text, the first one included."""
 
