@@ -121,6 +121,15 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, odd):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_account_numbers_end_where_their_country_says(spark):
+    # Published example numbers.
+    text = "Pay to DE89 3704 0044 0532 0130 00 BIC COBADEFF or NL91ABNA0417164300 2027, not DE89 3704 0044 0532 0130 01 BIC"
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    spans = personal_data.find_personal_data(docs).first().found.iban
+    assert [text[s.start:s.stop] for s in spans] == ["DE89 3704 0044 0532 0130 00", "NL91ABNA0417164300"]
+    assert personal_data.redact(docs).first().text.startswith("Pay to <iban> BIC COBADEFF or <iban> 2027, not DE89")
+
+
 def test_personal_data_places_and_redaction(spark, odd, none):
     text = ("😀 mail jo.b@a-b.example.com_x@c.example.org now, host 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111, "
             "not 4111 1111 1111 1112; call +44 20 7946 0958. IBAN GB82 WEST 1234 5698 7654 32, id 12345678901234")

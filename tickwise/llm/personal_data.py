@@ -77,6 +77,27 @@ def _social(match: Column) -> Column:
     return ~match.rlike(r"^(?:000|666|9)|-00-|-0000$")
 
 
+#: Characters of an account number (IBAN) by country code.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """Account numbers of exactly their country's length, so that a word behind one is no part of it.
+
+    Country codes that are not listed take the longest run.
+    """
+    known = "|".join(IBAN_LENGTHS.values()).replace(" ", "|")
+    exact = [rf"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?:\x20?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_LENGTHS.items()]
+    other = rf"(?!{known})[A-Z]{{2}}[0-9]{{2}}(?:\x20?[A-Z0-9]){{11,30}}"
+    return rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*exact, other])})(?![A-Za-z0-9])"
+
+
 class Kind(NamedTuple):
     name: str
     needs: str  # a character class without which no match can exist
@@ -93,8 +114,7 @@ KINDS = (
     Kind("ip", "[0-9]", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _ip, 0.6, r"\bip\b|address|host|server"),
     Kind("card", "[0-9]", _DIGITS, _long_card, 0.7, r"card|visa|credit|amex"),
     Kind("phone", r"\+", r"\+[0-9][\x20().0-9-]+[0-9]", _phone, 0.6, r"phone|call|tel|mobile"),
-    Kind("iban", "[0-9]", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
-         _iban, 0.6, r"iban|bank|account"),
+    Kind("iban", "[0-9]", _iban_pattern(), _iban, 0.6, r"iban|bank|account"),
     Kind("short_card", "[0-9]", _DIGITS, _short_card, 0.3, r"card|visa|credit|amex"),
     Kind("social_id", "[0-9]", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
          _social, 0.3, r"social|ssn|tax id"),
