@@ -200,6 +200,17 @@ def test_pages_lose_their_template_and_keep_the_article(spark):
     assert (texts[20], texts[21], texts[22]) == ("Only\none page\nhere", "", "plain text")
 
 
+def test_template_texts_are_found_among_many_changing_ones(spark):
+    def page(i):
+        changing = "".join(f"<p>Paragraph {k} of story {i}</p>" for k in range(20))
+        return f"<div id='post-{i}' class='entry post-{i}'>{changing}<p>All rights reserved</p></div><section id=s{i}>Sent from the newsroom</section>"
+
+    rows = [(i, f"http://a.example.com/{i}", page(i)) for i in range(500)]
+    found = page_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert len(found) == 500
+    assert all(r.text == "\n".join(f"Paragraph {k} of story {r.page_id}" for k in range(20)) for r in found)
+
+
 def test_classifiers_learn_and_score_every_row(spark, odd):
     rng = np.random.default_rng(3)
     calm = [f"w{i}" for i in range(200)]
