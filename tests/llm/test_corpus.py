@@ -121,6 +121,17 @@ def test_leaks_are_found_with_other_numbers_and_names(spark, odd):
     assert decontamination.find_leaks(docs, benchmark.limit(0)).count() == 0
 
 
+def test_leaks_need_most_slots_of_the_matched_words_to_agree(spark):
+    item = "Anna buys 3 red apples and 5 green pears at the old market before she walks all the way home again"
+    partial = "the tall farmer sold 9 hens and 9 ducks to the man from the next village over the hill, then he went on"
+    texts = [(1, item.replace("3", "4").replace("5", "4")),  # two values of the question fall together
+             (2, partial.replace("sold 9 hens and 9 ducks", "sold 7 hens and 8 ducks")[33:] + " " + PROSE),
+             (3, f"{PROSE} Yesterday we asked what is 12 times 12 in class"), (4, "We asked what is 12 times 13 in class")]
+    benchmark = spark.createDataFrame([(10, item), (11, partial), (12, "what is 7 times 7")], "item_id bigint, text string")
+    found = decontamination.find_leaks(spark.createDataFrame(texts, "doc_id bigint, text string"), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == {(1, 10), (2, 11), (3, 12)}
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # Published example numbers.
     text = "Pay to DE89 3704 0044 0532 0130 00 BIC COBADEFF or NL91ABNA0417164300 2027, not DE89 3704 0044 0532 0130 01 BIC"

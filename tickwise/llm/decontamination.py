@@ -2,8 +2,8 @@
 
 Texts are brought to a template form: numbers, names and units become typed slots, everything else is lower-cased
 words. Windows of eight template words are hashed and joined with those of the benchmark, which also catches
-questions whose numbers or names were changed. A find is kept only if its slots are consistent: along the
-aligned passage each value of the question must stand for one value of the text, and the other way round.
+questions whose numbers or names were changed. A find is kept only if its slots are consistent: within the matched
+windows, most slots that hold one value in the question must hold one value in the text as well.
 """
 
 from __future__ import annotations
@@ -47,8 +47,12 @@ def _windows(found: Column) -> Column:
         let(let(neighbours(h, 1), lambda p: neighbours(p, 2)), lambda p: neighbours(p, 4))))
 
 
+def _placed(hashes: Column) -> Column:
+    return F.transform(hashes, lambda h, i: F.struct(i.alias("_place"), h.alias("_hash")))
+
+
 def _short_windows(found: Column, sizes: list[int]) -> Column:
-    """Hashes of all windows as long as the shorter benchmark items, beside the usual ones."""
+    """Places and hashes of all windows as long as the shorter benchmark items."""
     plain = F.transform(found, lambda w: F.xxhash64(
         F.when(w.startswith(_SLOT), F.substring(w, 1, 2)).otherwise(w)))
 
@@ -56,14 +60,20 @@ def _short_windows(found: Column, sizes: list[int]) -> Column:
         return F.slice(F.transform(hashes, lambda h, i: F.xxhash64(F.array(
             *[F.get(hashes, i + k) for k in range(size)]))), 1, F.greatest(F.size(hashes) - size + 1, F.lit(0)))
 
-    return let(plain, lambda h: F.concat(*[of_size(size, h) for size in sizes]))
+    return let(plain, lambda h: F.concat(*[_placed(of_size(size, h)) for size in sizes]))
 
 
 def _consistent(pairs: Column) -> Column:
-    """Whether slot pairs (ours, theirs) map one value to one value in both directions."""
-    distinct = F.array_distinct(pairs)
-    return let(distinct, lambda d: (F.size(F.array_distinct(F.transform(d, lambda p: p["ours"]))) == F.size(d))
-               & (F.size(F.array_distinct(F.transform(d, lambda p: p["theirs"]))) == F.size(d)))
+    """Whether more than half of the slot pairs (ours, theirs) give their question's value its usual value in the text."""
+    def most_frequent(values: Column) -> Column:
+        return F.array_max(F.transform(F.array_distinct(values), lambda v: F.size(F.filter(values, lambda x: x == v))))
+
+    def agreeing(found: Column) -> Column:
+        asked = F.array_distinct(F.transform(found, lambda p: p["theirs"]))
+        return F.aggregate(F.transform(asked, lambda value: let(F.transform(F.filter(
+            found, lambda p: p["theirs"] == value), lambda p: p["ours"]), most_frequent)), F.lit(0), lambda n, x: n + x)
+
+    return let(pairs, lambda found: (F.size(found) == 0) | (2 * agreeing(found) > F.size(found)))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
@@ -83,12 +93,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
         parts = F.broadcast(parts)
 
     source = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-    hashes = let(template_words(F.col("_text")), lambda w: F.concat(
-        F.when(F.size(w) < WINDOW, F.array().cast("array<bigint>")).otherwise(_windows(w)), _short_windows(w, short))
-        if short else _windows(w))
-    hits = source.select("_key", F.posexplode(hashes).alias("_place", "_hash")).join(parts, "_hash").groupBy(
+    windows = let(template_words(F.col("_text")), lambda w: F.concat(
+        let(F.when(F.size(w) >= WINDOW, _windows(w)).otherwise(F.array().cast("array<bigint>")), _placed),
+        *([_short_windows(w, short)] if short else [])))
+    hits = source.select("_key", F.inline(windows)).join(parts, "_hash").groupBy(
         "_key", "_item", "_of", (F.col("_place") - F.col("_at")).alias("_shift")).agg(
-        F.size(F.collect_set("_at")).alias("_windows"))
+        F.collect_set("_at").alias("_starts")).withColumn("_windows", F.size("_starts"))
     enough = F.col("_windows") >= F.least(F.lit(MIN_WINDOWS), F.ceil(F.col("_of") * MIN_SHARE))
     found = stored(hits.where(enough), "template-hits")
 
@@ -97,12 +107,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     sure = found.join(slotted.select("_item"), "_item", "left_anti").select("_key", "_item", "_windows", "_of")
     doubtful = found.join(slotted, "_item").join(source, "_key").withColumn("_ours", template_words(F.col("_text")))
 
-    def value(array: str, place: Column) -> Column:
-        return F.get(F.col(array), place)
-
-    pairs = F.filter(F.transform(F.sequence(F.lit(0), F.size("_theirs") - 1), lambda i: F.struct(
-        value("_ours", (i + F.col("_shift")).cast("int")).alias("ours"), value("_theirs", i).alias("theirs"))),
-        lambda p: p["ours"].startswith(_SLOT) & (F.substring(p["ours"], 1, 2) == F.substring(p["theirs"], 1, 2)))
+    width = F.least(F.lit(WINDOW), F.size("_theirs"))
+    matched = F.array_distinct(F.flatten(F.transform("_starts", lambda at: F.sequence(at, at + width - 1))))
+    pairs = F.filter(F.transform(matched, lambda i: F.struct(
+        F.get("_ours", (i + F.col("_shift")).cast("int")).alias("ours"), F.get("_theirs", i).alias("theirs"))),
+        lambda p: p["ours"].startswith(_SLOT) & p["theirs"].startswith(_SLOT))
     checked = doubtful.where(_consistent(pairs)).select("_key", "_item", "_windows", "_of")
     return sure.unionByName(checked).groupBy("_key", "_item").agg(
         F.max("_windows").alias("windows"), F.max(F.col("_windows") / F.col("_of")).alias("share")).select(
