@@ -222,6 +222,17 @@ def test_template_texts_are_found_among_many_changing_ones(spark):
     assert all(r.text == "\n".join(f"Paragraph {k} of story {r.page_id}" for k in range(20)) for r in found)
 
 
+def test_articles_stay_whatever_the_elements_around_them_are_called():
+    def text(html):
+        return [t.text for t in page_text._Page(html).blocks()]
+
+    assert text("<main class='content has-sidebar'><p>Story</p></main>") == ["Story"]
+    assert text("<div id=page class='right-sidebar'><p>Story</p></div><div class=sidebar>More</div>") == ["Story"]
+    assert text("<div class=search><article>Story <span class=share>Share</span> ends</article></div>") == ["Story ends"]
+    assert text("<article>Story</article><div class=comments><article>Nice</article></div>") == ["Story"]
+    assert text("<div class=search><main class=related>Story<div class=ad>Buy</div></main></div>") == ["Story"]
+
+
 def test_classifiers_learn_and_score_every_row(spark, odd):
     rng = np.random.default_rng(3)
     calm = [f"w{i}" for i in range(200)]
