@@ -263,3 +263,14 @@ def test_forest_removes_false_secrets(spark, odd):
     found = secret_scan.find_secrets(docs, model).collect()
     assert [(r.doc_id, text[r.start:r.stop]) for r in found] == [(1, key("new"))]
     assert secret_scan.find_secrets(odd, model).count() == 0
+
+
+def test_short_lettered_and_assigned_secrets_are_proposed(spark):
+    # All values are made up for this test.
+    text = ("TOKEN=abc123def456abc123def456 password: hu!nter@2. MY_LONG_SERVICE_SECRET_NAME='qwertyuiopasdfghjklz' "
+            "see ?token=Zx9kQ&page=2 and dGhpcyBpcyBhIHRlc3Q1== by Author: John")
+    found = secret_scan.candidates(spark.createDataFrame([(1, text)], "doc_id bigint, text string")).collect()
+    assert all(text[r.start:r.stop] == r.match for r in found)
+    assert [r.match for r in found] == ["abc123def456abc123def456", "hu!nter@2", "MY_LONG_SERVICE_SECRET_NAME=", "qwertyuiopasdfghjklz",
+                                        "Zx9kQ", "dGhpcyBpcyBhIHRlc3Q1=="]
+    assert found[0].before == "TOKEN=" and found[3].before.endswith("SECRET_NAME='")

@@ -1,4 +1,4 @@
-"""Secret scanning: long mixed strings are proposed, a random forest removes the false ones.
+"""Secret scanning: long strings and values given to naming words are proposed, a random forest removes the false ones.
 
 The forest sees what tells keys from other long strings: length, how often the kind of character changes, how many
 different characters there are, how much of the string dictionary words cover, whether it is part of a path, and which
@@ -16,13 +16,16 @@ from pyspark.sql import functions as F
 
 from tickwise.llm.text import let, spans
 
-#: Sixteen or more key characters with a digit among them, not preceded by another one.
-CANDIDATE = r"(?<![A-Za-z0-9_+/=.-])(?=[A-Za-z_+/=.-]*+[0-9])[A-Za-z0-9_+/=.-]{16,}+"
 #: Words found in placeholders, names and paths rather than in keys.
 DICTIONARY = ("account|admin|build|changeme|client|com|config|data|default|demo|dev|example|file|foo|home|html|http|https|"
               "image|index|key|lib|local|main|name|net|org|password|prod|release|sample|secret|server|src|test|token|user|"
               "usr|value|version|www|xxx+|your")
-NAMING = r"(?:api[_ -]?key|access[_ -]?key|auth|bearer|credential|passw(?:or)?d|private[_ -]?key|secret|token)"
+NAMING = r"(?:api[_ -]?key|access[_ -]?key|auth(?!or(?!i))|bearer|credential|passw(?:or)?d|private[_ -]?key|secret|token)"
+#: What is assigned to a naming word: up to a space, a quote or the next URL parameter, without closing punctuation.
+_ASSIGNED = (rf"(?<=[\s:=\"'])(?<=(?i:{NAMING})[A-Za-z0-9_-]{{0,16}}[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?)"
+             r"[^\s\"'<>&=:][^\s\"'<>&]{3,}(?:&(?![A-Za-z0-9_]+=)[^\s\"'<>&]*+)*+(?<![.,;:)])")
+#: Such a value, or sixteen or more key characters; equals signs can only end them.
+CANDIDATE = rf"{_ASSIGNED}|(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{{16,}}+(?:={{1,2}}(?![A-Za-z0-9_+/=.-]))?+"
 OTHER = r"(?:checksum|commit|digest|etag|guid|hash|isbn|md5|order|phone|revision|sha-?[0-9]*|tracking|url|uuid|version)"
 
 FEATURES = ("length", "changes", "variety", "digits", "capitals", "covered", "path", "uuid", "named", "assigned", "other")
@@ -62,8 +65,13 @@ def fit(findings: DataFrame, trees: int = 40, depth: int = 8, seed: int = 7) ->
 
 def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every candidate string of every text with its place (code points) and neighbourhood."""
-    found = F.explode(let(F.coalesce(F.col(text), F.lit("")), lambda t: spans(t, CANDIDATE))).alias("s")
-    return docs.select(F.col(key).alias("key"), found).select(F.col("key").alias(key), "s.*")
+    def with_neighbour(found: Column) -> Column:
+        # A name right before its value can be a candidate too; the value still needs to see it.
+        return F.transform(found, lambda s, i: s.withField("before", F.substring(
+            F.concat_ws("", F.get(found, i - 1)["match"], s["before"]), -48, 48)))
+
+    found = let(let(F.coalesce(F.col(text), F.lit("")), lambda t: spans(t, CANDIDATE)), with_neighbour)
+    return docs.select(F.col(key).alias("key"), F.explode(found).alias("s")).select(F.col("key").alias(key), "s.*")
 
 
 def find_secrets(docs: DataFrame, model: PipelineModel, key: str = "doc_id", text: str = "text",
