@@ -6,7 +6,7 @@ before it kept, written as Parquet in the shared checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.llm import decontamination, jobs, near_duplicates, packing, personal_data, quality_rules
@@ -20,23 +20,26 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return judged.where("kept").select("_doc.*")
 
 
-def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each near-duplicate group.
+def _numbered(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` with a row number ``_row`` that stays the same however often they are read; doc_ids may repeat or be null."""
+    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), label)
+
 
-    Of rows that repeat a doc_id one stays. Rows without a doc_id cannot be told apart and all stay.
-    """
-    groups = near_duplicates.group_near_duplicates(docs).where("doc_id is not null").groupBy(
-        F.col("doc_id").alias("_id")).agg(F.min("component").alias("_first"))
-    copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    marked = docs.join(groups, F.col("doc_id") == F.col("_id"), "left").withColumn("_copy", copy)
-    return marked.where("doc_id is null or (doc_id = _first and _copy = 1)").select(*docs.columns)
+def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row of each near-duplicate group: that with the smallest doc_id, or any if none has one."""
+    rows = _numbered(docs, "numbered-copies")
+    key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row").alias("_key")
+    groups = near_duplicates.group_near_duplicates(rows.select(key, "text"), "_key")
+    first = groups.where("_key._row = component._row").select("_key._row")
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a benchmark question in them."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    leaks = decontamination.find_leaks(docs, benchmark).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    rows = _numbered(docs, "numbered-leaks")
+    leaks = decontamination.find_leaks(rows, benchmark, "_row").select("_row").distinct()
+    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

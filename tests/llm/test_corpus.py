@@ -9,6 +9,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tickwise.llm import (
     components,
     decontamination,
@@ -265,6 +266,18 @@ def test_forest_removes_false_secrets(spark, odd):
     assert secret_scan.find_secrets(odd, model).count() == 0
 
 
+def test_pipeline_tells_rows_apart_without_their_ids(spark, scratch):
+    item = "A baker sold many loaves and then sold some more loaves before noon, how many loaves were sold by her today?"
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    other = "Seven sailors mended their torn nets beside the harbour wall until the evening tide came in again."
+    rows = [(1, PROSE), (2, PROSE), (2, other), (None, other), (None, item), (None, item), (3, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, scratch)
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == [(0, item), (1, PROSE), (2, other), (3, "")]
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == sorted((i or 0, t) for i, t in rows if t != item)
+
+
 def test_short_lettered_and_assigned_secrets_are_proposed(spark):
     # All values are made up for this test.
     text = ("TOKEN=abc123def456abc123def456 password: hu!nter@2. MY_LONG_SERVICE_SECRET_NAME='qwertyuiopasdfghjklz' "
