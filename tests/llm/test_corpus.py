@@ -287,3 +287,9 @@ def test_short_lettered_and_assigned_secrets_are_proposed(spark):
     assert [r.match for r in found] == ["abc123def456abc123def456", "hu!nter@2", "MY_LONG_SERVICE_SECRET_NAME=", "qwertyuiopasdfghjklz",
                                         "Zx9kQ", "dGhpcyBpcyBhIHRlc3Q1=="]
     assert found[0].before == "TOKEN=" and found[3].before.endswith("SECRET_NAME='")
+
+
+def test_few_pieces_are_packed_by_the_linear_program():
+    # Filling from the longest piece down would leave room beside every piece of 51.
+    plan = packing.plan_sequences({51: 300, 27: 300, 26: 300, 23: 600}, 100)
+    assert plan.sequence.max() < 480

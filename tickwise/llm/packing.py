@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -133,13 +134,19 @@ def plan_sequences(histogram: dict[int, int], capacity: int = CAPACITY, steps: i
 
     if left.get(capacity):
         use({capacity: 1}, left[capacity])
-    while sum(left.values()) > _FEW:
+    solved = False
+    while sum(left.values()) > (_FEW if solved else 0):
+        solved = True
         lengths = np.array(sorted(n for n, c in left.items() if c > 0))
         counts = np.array([left[n] for n in lengths], float)
         before = sum(left.values())
+        # Equal configurations are added up before they are rounded down.
+        amounts: Counter = Counter()
         for found, amount in _fractional(counts, lengths, capacity, steps):
-            named = {int(lengths[i]): n for i, n in found.items()}
-            times = min(int(amount), *(left[n] // each for n, each in named.items()))
+            amounts[tuple(sorted(found.items()))] += amount
+        for found, amount in amounts.items():
+            named = {int(lengths[i]): n for i, n in found}
+            times = min(int(amount + 1e-9), *(left[n] // each for n, each in named.items()))
             if times > 0:
                 use(named, times)
         if sum(left.values()) > 0.9 * before:
