@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import (
     decontamination,
+    exact_duplicates,
     near_duplicates,
     packing,
     page_text,
+    periodic_runs,
     personal_data,
     quality_model,
     quality_rules,
@@ -21,6 +23,7 @@ from tickwise.llm import (
     storage,
     toxicity,
 )
+from tickwise.llm.hard_negatives import mine_hard_negatives
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -124,3 +127,30 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Main text of every web page."""
     return page_text.extract_main_text(_table(spark, tables_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
+
+
+def exact_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, which document of those with the same text stays, and the digest of its text."""
+    docs = _table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.sha2(exact_duplicates.squeezed(F.col("text")), 256).alias("text_sha256"))
+    return exact_duplicates.group_exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document: how many, the longest, and digests of all runs and of the text without them."""
+    found = periodic_runs.find_runs(docs.select("doc_id", "text"))
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r.length).alias("size"), r.start, r.period)))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r.start.cast("string"), r.length.cast("string"), r.period.cast("string")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), F.col("longest.start").alias("start"),
+        (-F.col("longest.size")).alias("length"), F.col("longest.period").alias("period"),
+        F.expr("-1000 * longest.size div longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform(lines, lambda x: F.concat(x, F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def hard_negatives(embeddings: DataFrame) -> DataFrame:
+    """Hard negatives of every row whose vec_id is divisible by 100, by inner products of components in steps of 1/256."""
+    finite = F.forall("embedding", lambda x: F.abs(x) < float("inf"))
+    steps = F.when(finite, F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("bigint")))
+    return mine_hard_negatives(embeddings.select("vec_id", "label", steps.alias("embedding")), F.col("vec_id") % 100 == 0)
