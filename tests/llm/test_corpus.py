@@ -133,6 +133,13 @@ def test_leaks_need_most_slots_of_the_matched_words_to_agree(spark):
     assert {(r.doc_id, r.item_id) for r in found} == {(1, 10), (2, 11), (3, 12)}
 
 
+def test_very_short_items_must_be_the_whole_text(spark):
+    benchmark = spark.createDataFrame([(1, "Hello!"), (2, "what is 7 times 7 here")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "I said hello to my neighbour"), (2, "hello"), (None, "they ask what is 8 times 8 here")],
+                                 "doc_id bigint, text string")
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_leaks(docs, benchmark).collect()} == {(2, 1), (None, 2)}
+
+
 def test_account_numbers_end_where_their_country_says(spark):
     # Published example numbers.
     text = "Pay to DE89 3704 0044 0532 0130 00 BIC COBADEFF or NL91ABNA0417164300 2027, not DE89 3704 0044 0532 0130 01 BIC"
@@ -198,6 +205,19 @@ def test_tokens_equal_those_of_the_reference_tokenizer(spark):
         assert ours.encode(text, allowed_special="all") == theirs.encode(text, add_special_tokens=False).ids
 
 
+def test_endless_white_space_is_packed_like_any_text(spark):
+    import os
+
+    from tokenizers import Tokenizer
+
+    library = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{packing.TOKENIZER_FILE}")
+    texts = ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, "plain"]
+    pieces = packing.token_pieces(spark.createDataFrame(enumerate(texts), "doc_id bigint, text string")).orderBy("doc_id", "piece").collect()
+    for i, text in enumerate(texts):
+        ids = [t for p in pieces if p.doc_id == i for t in p.ids]
+        assert ids == [*library.encode(text, add_special_tokens=False).ids, packing.END_ID]
+
+
 def test_pages_lose_their_template_and_keep_the_article(spark):
     def page(i):
         return (f"<html><head><title>t</title></head><body><div class='menu'>home</div><div>Printed by the Daily Post</div><div><h1>News "
@@ -231,6 +251,9 @@ def test_articles_stay_whatever_the_elements_around_them_are_called():
     assert text("<div id=page class='right-sidebar'><p>Story</p></div><div class=sidebar>More</div>") == ["Story"]
     assert text("<div class=search><article>Story <span class=share>Share</span> ends</article></div>") == ["Story ends"]
     assert text("<article>Story</article><div class=comments><article>Nice</article></div>") == ["Story"]
+    assert text("<form id=page><div class=menu>Home</div><article>Story</article><form>Reply</form></form>") == ["Story"]
+    assert text("<form id=page><div class=menu>Home</div><div>Story <b>ends</b></div></form>") == ["Story ends"]
+    assert text("<p>Story</p><form><p>Your name</p></form>") == ["Story"]
     assert text("<div class=search><main class=related>Story<div class=ad>Buy</div></main></div>") == ["Story"]
 
 

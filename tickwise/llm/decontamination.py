@@ -17,7 +17,10 @@ from tickwise.llm.text import let, neighbours
 WINDOW = 8
 MIN_WINDOWS = 6
 MIN_SHARE = 0.5
+#: Shorter items say too little: a text that holds one among other words is no leak.
+MIN_WORDS = 5
 MAX_BROADCAST_WINDOWS = 1_000_000
+MAX_BROADCAST_HITS = 1_000_000
 
 #: Units that may follow a number.
 UNITS = ("km|cm|mm|m|miles?|feet|ft|inch(?:es)?|kg|g|mg|lbs?|pounds?|tons?|litres?|liters?|ml|l|hours?|minutes?|"
@@ -52,13 +55,14 @@ def _placed(hashes: Column) -> Column:
 
 
 def _short_windows(found: Column, sizes: list[int]) -> Column:
-    """Places and hashes of all windows as long as the shorter benchmark items."""
+    """Places and hashes of all windows as long as the shorter benchmark items; the shortest must be the whole text."""
     plain = F.transform(found, lambda w: F.xxhash64(
         F.when(w.startswith(_SLOT), F.substring(w, 1, 2)).otherwise(w)))
 
     def of_size(size: int, hashes: Column) -> Column:
-        return F.slice(F.transform(hashes, lambda h, i: F.xxhash64(F.array(
+        every = F.slice(F.transform(hashes, lambda h, i: F.xxhash64(F.array(
             *[F.get(hashes, i + k) for k in range(size)]))), 1, F.greatest(F.size(hashes) - size + 1, F.lit(0)))
+        return every if size >= MIN_WORDS else F.when(F.size(hashes) == size, every).otherwise(F.array().cast("array<bigint>"))
 
     return let(plain, lambda h: F.concat(*[_placed(of_size(size, h)) for size in sizes]))
 
@@ -82,7 +86,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
 
     Returns ``key``, ``item``, ``windows`` (matching template windows at one alignment) and ``share`` (of the
     item's windows). An item counts as found with half of its windows or with six in a row of places, 13 words.
-    Null or empty texts match nothing and repeated rows give one result. An empty benchmark finds nothing.
+    Items of fewer than five template words are found only where they are the whole text.
+    Null or empty texts match nothing and repeated rows give one result; rows with a null key count as one document. An empty benchmark finds nothing.
     """
     items = stored(benchmark.select(F.col(item).alias("_item"), template_words(F.col(item_text)).alias("_theirs"))
                    .where(F.size("_theirs") > 0).withColumn("_hashes", _windows(F.col("_theirs"))), "benchmark")
@@ -92,7 +97,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     if parts.count() <= MAX_BROADCAST_WINDOWS:
         parts = F.broadcast(parts)
 
-    source = docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+    # As a struct the key can be null and still be joined.
+    source = docs.select(F.struct(F.col(key).alias("of")).alias("_key"), F.col(text).alias("_text"))
     windows = let(template_words(F.col("_text")), lambda w: F.concat(
         let(F.when(F.size(w) >= WINDOW, _windows(w)).otherwise(F.array().cast("array<bigint>")), _placed),
         *([_short_windows(w, short)] if short else [])))
@@ -105,7 +111,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     # Slots matter only where the item has any; those finds go back to the text for their values.
     slotted = items.where(F.exists("_theirs", lambda w: w.startswith(_SLOT))).select("_item", "_theirs")
     sure = found.join(slotted.select("_item"), "_item", "left_anti").select("_key", "_item", "_windows", "_of")
-    doubtful = found.join(slotted, "_item").join(source, "_key").withColumn("_ours", template_words(F.col("_text")))
+    hits = found.join(slotted, "_item")
+    # While hits are few they go to the texts, which then need not be shuffled.
+    if found.count() <= MAX_BROADCAST_HITS:
+        hits = F.broadcast(hits)
+    doubtful = source.join(hits, "_key").withColumn("_ours", template_words(F.col("_text")))
 
     width = F.least(F.lit(WINDOW), F.size("_theirs"))
     matched = F.array_distinct(F.flatten(F.transform("_starts", lambda at: F.sequence(at, at + width - 1))))
@@ -115,4 +125,4 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text:
     checked = doubtful.where(_consistent(pairs)).select("_key", "_item", "_windows", "_of")
     return sure.unionByName(checked).groupBy("_key", "_item").agg(
         F.max("_windows").alias("windows"), F.max(F.col("_windows") / F.col("_of")).alias("share")).select(
-        F.col("_key").alias(key), F.col("_item").alias(item), "windows", "share")
+        F.col("_key.of").alias(key), F.col("_item").alias(item), "windows", "share")

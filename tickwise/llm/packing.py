@@ -14,7 +14,7 @@ import base64
 import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ from tickwise.llm.storage import stored
 CAPACITY = 1024
 END_ID = 2
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+#: The same vocabulary for the tokenizers library, which is slower but reads any text.
+TOKENIZER_FILE = "byte_bpe_50k.json"
 #: Split pattern of the byte-level vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _END_OF_TEXT = "<|endoftext|>"
@@ -41,6 +43,22 @@ def _encoder(ranks_path: str):
     return tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={_END_OF_TEXT: len(ranks)})
 
 
+def token_ids(ranks_path: str) -> Callable[[str], list[int]]:
+    """A function from text to token ids; TOKENIZER_FILE is expected beside the ranks."""
+    from tokenizers import Tokenizer
+
+    fast, slow = _encoder(ranks_path), []
+
+    def encode(text: str) -> list[int]:
+        try:
+            return fast.encode(text, allowed_special="all")
+        except ValueError:  # some hundred thousand white-space characters in a row are too many for its pattern
+            slow[:] = slow or [Tokenizer.from_file(os.path.join(os.path.dirname(ranks_path), TOKENIZER_FILE))]
+            return slow[0].encode(text, add_special_tokens=False).ids
+
+    return encode
+
+
 def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY,
                  ranks_path: str | None = None, keep_ids: bool = True) -> DataFrame:
     """Cut every document's tokens, an end mark included, into pieces of at most ``capacity``.
@@ -55,11 +73,11 @@ def token_pieces(docs: DataFrame, key: str = "doc_id", text: str = "text", capac
     ids_column = ", ids array<int>" if keep_ids else ""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = _encoder(path)
+        encode = token_ids(path)
         for batch in batches:
             rows = []
             for name, whole in zip(batch["key"], batch["text"], strict=True):
-                ids = np.array([*encoder.encode(whole or "", allowed_special="all"), END_ID], "<u4")
+                ids = np.array([*encode(whole or ""), END_ID], "<u4")
                 stop = len(ids) % capacity or capacity
                 start = piece = 0
                 while start < len(ids):
