@@ -1,4 +1,4 @@
-"""Structured Streaming jobs: bar stream, ledger consumer and latest price per pair."""
+"""Structured Streaming jobs: bar stream, live signals, ledger consumer and latest price per pair."""
 
 from tickwise.streaming.bars import (
     messages_to_bars,
@@ -11,6 +11,7 @@ from tickwise.streaming.bars import (
 from tickwise.streaming.ledger import consume_ledger
 from tickwise.streaming.latest import latest_price_stream, read_latest_prices, write_latest_prices
 from tickwise.streaming.quarantine import count_defects, read_defect_counts
+from tickwise.streaming.signals import read_signals, run_signals, show_signals, write_signals
 
 __all__ = [
     "messages_to_bars",
@@ -24,5 +25,9 @@ __all__ = [
     "read_defect_counts",
     "latest_price_stream",
     "read_latest_prices",
+    "read_signals",
+    "run_signals",
+    "show_signals",
+    "write_signals",
     "write_latest_prices",
 ]

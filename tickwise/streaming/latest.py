@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators.ticks import decode_ticks
+from tickwise.streaming.snapshots import Snapshots, newest_snapshot
 
 _ARRIVAL = ["kafka_ts", "kafka_partition", "kafka_offset"]
+_PRICES = "symbol string, ts timestamp, price double, kafka_ts timestamp, kafka_partition int, kafka_offset bigint"
 
 
 def _latest(ticks: DataFrame) -> DataFrame:
@@ -32,10 +34,14 @@ def latest_price_stream(records: DataFrame) -> DataFrame:
 
 def write_latest_prices(latest: DataFrame, path: str, checkpoint: str, trigger: str | None = None,
                         available_now: bool = False) -> StreamingQuery:
-    """Write the pairs updated by each micro-batch to ``path/batch=<id>`` (a replay overwrites it)."""
+    """Keep one row per pair under ``path``: each micro-batch merges the pairs it updates into the table before it.
+
+    Readers see the whole table of one micro-batch or the next, never a part; a replay writes the same table again.
+    """
+    prices = Snapshots(latest.sparkSession, path, _PRICES)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+        prices.write(batch_id, _latest(prices.before(batch_id).unionByName(batch)))
 
     writer = (latest.writeStream.outputMode("update").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -47,5 +53,5 @@ def write_latest_prices(latest: DataFrame, path: str, checkpoint: str, trigger:
 
 
 def read_latest_prices(spark: SparkSession, path: str) -> DataFrame:
-    """The current latest price per pair from the update folders of ``write_latest_prices``."""
-    return _latest(spark.read.parquet(path)).select("symbol", "ts", "price", "kafka_ts")
+    """The current latest price per pair as kept by ``write_latest_prices``; reads one row per pair."""
+    return newest_snapshot(spark, path, _PRICES).select("symbol", "ts", "price", "kafka_ts")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickwise.operators.ticks import RECORD_KEY, message_defect
-from tickwise.streaming.landings import first_landings, open_index, remember
+from tickwise.streaming.landings import ConsumedOffsets
 
 _COUNTS = "reason string, records bigint, batch_id bigint"
 
@@ -17,21 +17,19 @@ def count_defects(records: DataFrame, counts_path: str, checkpoint: str, trigger
     """Start a stream that appends each micro-batch's malformed records per reason to ``counts_path``.
 
     A record counts in the micro-batch where it first arrives, however late; copies that land later count nowhere.
-    Only malformed records enter the index of consumed offsets, since copies of a record are equal. A replayed
-    micro-batch overwrites its own counts, so none is counted twice after a stop.
+    A replayed micro-batch overwrites its own counts, so none is counted twice after a stop.
     """
-    index, spark = f"{checkpoint}/malformed_offsets", records.sparkSession
-    open_index(spark, index)
+    spark = records.sparkSession
+    consumed = ConsumedOffsets(spark, f"{checkpoint}/consumed_ranges")
     spark.createDataFrame([], "reason string, records bigint").write.mode("overwrite").parquet(
         f"{counts_path}/batch_id=-1")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bad = batch.select(*RECORD_KEY, message_defect(F.col("value")).alias("reason")).where("reason is not null")
-        fresh = first_landings(bad, batch_id, index).persist()
+        fresh = consumed.first_landings(batch.select(*RECORD_KEY, message_defect(F.col("value")).alias("reason")), batch_id).persist()
         try:
-            fresh.groupBy("reason").agg(F.count("*").alias("records")).write.mode("overwrite").parquet(
+            fresh.where("reason is not null").groupBy("reason").agg(F.count("*").alias("records")).write.mode("overwrite").parquet(
                 f"{counts_path}/batch_id={batch_id}")
-            remember(fresh, batch_id, index)
+            consumed.remember(fresh, batch_id)
         finally:
             fresh.unpersist()
 
