@@ -79,6 +79,7 @@ def test_matches_brute_force_across_keys_and_batches(spark, delay):
         got = online_logistic(ex.repartition(3), feats, label_delay=delay, keep=()).toPandas()
         state = model_state(ex, feats, label_delay=delay).toPandas()
         z = online_standardize(ex, feats).toPandas()
+        pieces = online_standardize(ex, feats, chunk_rows=7).toPandas()
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     for key, (X, y) in keyed.items():
@@ -93,6 +94,8 @@ def test_matches_brute_force_across_keys_and_batches(spark, delay):
         zs = z[z.symbol == key].sort_values("n")[[f"z_{c}" for c in feats]].to_numpy()
         want = np.array([_scale(X, i, X[i]) for i in range(len(y))])
         np.testing.assert_allclose(zs, want, rtol=1e-9, atol=1e-9)
+        zs = pieces[pieces.symbol == key].sort_values("n")[[f"z_{c}" for c in feats]].to_numpy()
+        np.testing.assert_allclose(zs, want, rtol=1e-9, atol=1e-9)
 
 
 def test_first_probability_is_one_half_and_keys_are_independent(spark):

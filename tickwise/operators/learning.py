@@ -31,14 +31,14 @@ from collections import deque
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Ship this module's code with the task, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORES = "scores"
-STANDARDIZED = "standardized"
 STATE = "state"
 
 _EPS_REL = 1e-9
@@ -115,7 +115,7 @@ def _pass_function(features, label, key, order, keep, lr, delay, mode):
                 continue
             keys = pdf[key].to_numpy(dtype=object)
             x_all = pdf[features].to_numpy(dtype=np.float64)
-            y_all = pdf[label].to_numpy(dtype=np.float64) if label else None
+            y_all = pdf[label].to_numpy(dtype=np.float64)
             outputs = []
             for s, e in _runs(keys):
                 k = keys[s]
@@ -127,12 +127,6 @@ def _pass_function(features, label, key, order, keep, lr, delay, mode):
                     current = k
                 x = x_all[s:e]
                 c_prev, mean_prev, m2_prev, c_incl, mean_incl, m2_incl = state.moments(x)
-                if mode == STANDARDIZED:
-                    z = _standardize(x, c_prev, mean_prev, m2_prev)
-                    part = pdf.iloc[s:e][[key, order, *keep]].reset_index(drop=True)
-                    part = pd.concat([part, pd.DataFrame(z, columns=[f"z_{c}" for c in features])], axis=1)
-                    outputs.append(part)
-                    continue
                 z = _standardize(x, c_prev, mean_prev, m2_prev)
                 zp = _standardize(x, c_incl, mean_incl, m2_incl)
                 y = y_all[s:e]
@@ -201,14 +195,58 @@ def online_logistic(examples: DataFrame, features: list[str], label: str = "labe
 
 
 def online_standardize(examples: DataFrame, features: list[str], key: str = "symbol", order: str = "n",
-                       keep: tuple[str, ...] = ()) -> DataFrame:
-    """``key, order, *keep, z_<feature>...``: each feature scaled by the moments of earlier examples."""
-    fields = {f.name: f for f in examples.schema.fields}
-    cols = [key, order, *keep, *features]
-    schema = T.StructType([fields[key], fields[order], *[fields[c] for c in keep],
-                           *[T.StructField(f"z_{c}", T.DoubleType()) for c in features]])
-    fn = _pass_function(list(features), None, key, order, list(keep), 0.0, 0, STANDARDIZED)
-    return _prepare(examples, key, order, cols).mapInPandas(fn, schema)
+                       keep: tuple[str, ...] = (), chunk_rows: int = 50_000) -> DataFrame:
+    """``key, order, *keep, z_<feature>...``: each feature scaled by the moments of earlier examples.
+
+    ``order`` numbers a key's examples from 1. Nothing here depends on the row before, so a series is cut into chunks of
+    ``chunk_rows`` examples and a busy key spreads over many tasks: the moments of whole chunks are added up into those
+    before each chunk (one small row per chunk), and running moments within the chunk are merged with them. ``examples`` is
+    read twice: give a stored table.
+    """
+    rows = examples.select(key, order, *keep, *[F.col(c).cast("double").alias(f"_x_{c}") for c in features],
+                           F.floor((F.col(order) - 1) / chunk_rows).alias("_chunk"))
+    chunks = rows.groupBy(key, "_chunk").agg(F.count("*").alias("_rows"), *[
+        m.alias(f"_{name}_{c}") for c in features for name, m in _moments(f"_x_{c}").items()])
+    series = Window.partitionBy(key).orderBy("_chunk")
+    earlier = series.rowsBetween(Window.unboundedPreceding, -1)
+    count, before = F.sum("_rows").over(earlier), []
+    for c in features:
+        # Distances from the first chunk's mean keep the sums of squares small.
+        base = F.first(f"_mean_{c}").over(series.rowsBetween(Window.unboundedPreceding, 0))
+        before += [base.alias(f"_base_{c}"), (F.col(f"_mean_{c}") - base).alias(f"_away_{c}")]
+    chunks = chunks.select("*", *before)
+    prefix = []
+    for c in features:
+        away = F.sum(F.col("_rows") * F.col(f"_away_{c}")).over(earlier)
+        squares = F.sum(F.col(f"_m2_{c}") + F.col("_rows") * F.col(f"_away_{c}") ** 2).over(earlier)
+        prefix += [(F.col(f"_base_{c}") + away / count).alias(f"_mean0_{c}"),
+                   F.greatest(squares - away**2 / count, F.lit(0.0)).alias(f"_m20_{c}")]
+    starts = chunks.select(F.col(key).alias("_key"), F.col("_chunk").alias("_of"), F.coalesce(count, F.lit(0)).alias("_count0"), *prefix)
+
+    within = Window.partitionBy(key, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = rows.join(starts, rows[key].eqNullSafe(starts["_key"]) & (F.col("_chunk") == F.col("_of"))).select(
+        "*", F.count("*").over(within).alias("_count1"), *[
+            m.over(within).alias(f"_{name}1_{c}") for c in features for name, m in _moments(f"_x_{c}", whole=False).items()])
+    return placed.select(key, order, *keep, *[_scaled(c).alias(f"z_{c}") for c in features])
+
+
+def _moments(column: str, whole: bool = True) -> dict[str, Column]:
+    """Mean and variance of a column as aggregates; with ``whole`` the sum of squared deviations instead of the variance."""
+    variance = F.var_pop(column)
+    return {"mean": F.avg(column), "m2": variance * F.count(column)} if whole else {"mean": F.avg(column), "var": variance}
+
+
+def _scaled(feature: str) -> Column:
+    """The feature scaled by the moments of its chunk so far merged with those of earlier chunks; 0 without a deviation."""
+    def of(name: str) -> Column:
+        return F.coalesce(F.col(f"_{name}_{feature}"), F.lit(0.0))
+
+    before, here = F.col("_count0"), F.col("_count1")
+    count = F.nullif(before + here, F.lit(0))
+    apart = F.when((before > 0) & (here > 0), of("mean1") - of("mean0")).otherwise(0.0)
+    mean = F.when(before > 0, of("mean0") + apart * here / count).otherwise(of("mean1"))
+    deviation = F.sqrt((of("m20") + of("var1") * here + apart**2 * before * here / count) / count)
+    return F.when(deviation > _EPS_REL * F.abs(mean), (F.col(f"_x_{feature}") - mean) / deviation).otherwise(0.0)
 
 
 def model_state(examples: DataFrame, features: list[str], label: str = "label", key: str = "symbol",

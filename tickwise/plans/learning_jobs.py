@@ -58,8 +58,7 @@ def online_logistic_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def online_standardize_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per pair, each trading feature standardised by the moments of earlier examples."""
-    ex = trading_rows(_features(spark, tables_dir), 6)
-    return online_standardize(ex, TRADING_FEATURES)
+    return online_standardize(cut_lineage(trading_rows(_features(spark, tables_dir), 6)), TRADING_FEATURES)
 
 
 def online_model_state(spark: SparkSession, tables_dir: str) -> DataFrame:
