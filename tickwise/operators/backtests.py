@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.operators.decisions import distinct_logs
+from tickwise.session import cut_lineage
 
 HOLD_ROWS = 6
 #: Profits closer than this count as equal when settings compete.
@@ -120,6 +121,23 @@ def executable_backtest(trades: DataFrame, prices: DataFrame, fee_bps: float = 1
         F.coalesce("pnl", F.lit(0.0)).alias("pnl"), F.coalesce("bar_pnl", F.lit(0.0)).alias("bar_pnl"))
 
 
+def fill_delays(trades: DataFrame, ticks: DataFrame, bar_seconds: int = 60, slot_seconds: int = 10) -> DataFrame:
+    """Per pair and UTC hour, how long signals wait for the first positive price after their bar is complete.
+
+    ``trades`` holds ``symbol, time, signal``, ``ticks`` ``symbol, epoch_s, price``; delays are in seconds with fractions.
+    Returns ``symbol, hour, signals, filled, mean_delay, max_delay`` for the hours in which a signal's bar was complete.
+    """
+    complete = F.unix_seconds("time") + bar_seconds
+    orders = trades.where("signal = 1").select("symbol", complete.alias("complete"), F.floor(complete / slot_seconds).alias("slot"))
+    slot = F.floor(F.col("epoch_s") / slot_seconds)
+    # The moment of a slot's first tick takes the place of its price.
+    moments = ticks.where("price > 0").groupBy("symbol", slot.alias("slot")).agg(F.min("epoch_s").alias("price"))
+    waited = fill_orders(cut_lineage(orders), cut_lineage(moments)).withColumn("delay", F.col("fill") - F.col("complete"))
+    return waited.groupBy("symbol", F.date_trunc("hour", F.timestamp_seconds("complete")).alias("hour")).agg(
+        F.count("*").alias("signals"), F.count("delay").alias("filled"), F.avg("delay").alias("mean_delay"),
+        F.max("delay").alias("max_delay"))
+
+
 def walk_forward(scored: DataFrame, settings: DataFrame, thresholds: list[float]) -> DataFrame:
     """Each pair's hours traded with the setting that had earned most before the hour.
 

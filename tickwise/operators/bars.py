@@ -49,13 +49,13 @@ def _fine(value: Column) -> Column:
     return F.when(_units(value).isNull() & (decimal.cast("double") == value), decimal)
 
 
-def _sums(value: Column) -> dict[str, Column]:
+def bar_sums(value: Column) -> dict[str, Column]:
     """Aggregates that a mean is made of."""
     return {"n": F.count(value), "n_exact": F.count(_units(value)) + F.count(_fine(value)),
             "sum_units": F.sum(_units(value)), "sum_fine": F.sum(_fine(value)), "total": F.sum(value)}
 
 
-def _mean_of(n: Column, n_exact: Column, sum_units: Column, sum_fine: Column, total: Column) -> Column:
+def bar_means(n: Column, n_exact: Column, sum_units: Column, sum_fine: Column, total: Column) -> Column:
     count = n.cast("double")
     on_grid = sum_units.cast("double") / (count * F.lit(UNIT))
     mixed = (F.coalesce(sum_units.cast("double") / F.lit(UNIT), F.lit(0.0)) + sum_fine.cast("double")) / count
@@ -64,7 +64,7 @@ def _mean_of(n: Column, n_exact: Column, sum_units: Column, sum_fine: Column, to
 
 def exact_mean(value: Column) -> Column:
     """Aggregate: mean of non-null values whatever their order; NaN if any value is NaN."""
-    return _mean_of(**_sums(value))
+    return bar_means(**bar_sums(value))
 
 
 def slot_partials(ticks: DataFrame, slide_seconds: int, time_col: str = "ts", key: str = "symbol",
@@ -81,7 +81,7 @@ def slot_partials(ticks: DataFrame, slide_seconds: int, time_col: str = "ts", ke
     timed = F.col(time_col).isNotNull()
     v = F.when(timed, F.col(value))
     grouped = ticks.groupBy(F.col(key).alias("symbol"), slot.alias("slot")).agg(
-        *[c.alias(name) for name, c in _sums(v).items()], F.count(F.when(timed, 1)).alias("rows"))
+        *[c.alias(name) for name, c in bar_sums(v).items()], F.count(F.when(timed, 1)).alias("rows"))
     return grouped.where(F.col("rows") > 0)
 
 
@@ -94,7 +94,7 @@ def bars_from_partials(partials: DataFrame, window_seconds: int, slide_seconds:
     merged = starts.groupBy("symbol", "_start").agg(
         *[F.sum(c).alias(c) for c in ("n", "n_exact", "sum_units", "sum_fine", "total", "rows")])
     if exact:
-        mean = _mean_of(*[F.col(c) for c in ("n", "n_exact", "sum_units", "sum_fine", "total")])
+        mean = bar_means(*[F.col(c) for c in ("n", "n_exact", "sum_units", "sum_fine", "total")])
     else:
         mean = F.when(F.col("n") > 0, F.col("total") / F.col("n").cast("double"))
     cols = [F.timestamp_seconds(F.col("_start") * slide_seconds).alias("time"), "symbol", mean.alias("ma1")]

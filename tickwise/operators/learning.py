@@ -40,6 +40,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SCORES = "scores"
 STATE = "state"
+EXPLAINED = "explained"
 
 _EPS_REL = 1e-9
 
@@ -131,11 +132,15 @@ def _pass_function(features, label, key, order, keep, lr, delay, mode):
                 zp = _standardize(x, c_incl, mean_incl, m2_incl)
                 y = y_all[s:e]
                 proba = np.empty(e - s)
+                # What each feature, and last the intercept, adds to the log-odds.
+                parts = np.empty((e - s, f + 1)) if mode == EXPLAINED else None
                 if delay == 0:
                     w = state.w
                     b = state.b
                     for i in range(e - s):
                         proba[i] = _sigmoid(float(w @ z[i]) + b)
+                        if parts is not None:
+                            parts[i, :f], parts[i, f] = w * z[i], b
                         zpi = zp[i]
                         g = _sigmoid(float(w @ zpi) + b) - y[i]
                         w -= (lr * g) * zpi
@@ -149,9 +154,13 @@ def _pass_function(features, label, key, order, keep, lr, delay, mode):
                             zq, yq = pending.popleft()
                             state.learn(zq, yq, lr)
                         proba[i] = _sigmoid(float(state.w @ z[i]) + state.b)
-                if mode == SCORES:
+                        if parts is not None:
+                            parts[i, :f], parts[i, f] = state.w * z[i], state.b
+                if mode != STATE:
                     part = pdf.iloc[s:e][[key, order, *keep]].reset_index(drop=True)
                     part["proba_up"] = proba
+                    if parts is not None:
+                        part["contributions"] = list(parts)
                     outputs.append(part)
             if outputs:
                 yield pd.concat(outputs, ignore_index=True)
@@ -194,6 +203,24 @@ def online_logistic(examples: DataFrame, features: list[str], label: str = "labe
     return _prepare(examples, key, order, cols).mapInPandas(fn, schema)
 
 
+def explain_signals(examples: DataFrame, features: list[str], threshold: float = 0.60, label: str = "label",
+                    key: str = "symbol", order: str = "n", lr: float = 0.01, label_delay: int = 0,
+                    keep: tuple[str, ...] = ("time",)) -> DataFrame:
+    """``key, order, *keep, feature, contribution``: why the learner expects a rise, for examples scored ``threshold`` or more.
+
+    A contribution is what the feature's distance from its mean so far adds to the log-odds of a rise; that of ``intercept``
+    is the same for all features. The contributions of an example add up to the log-odds of its ``proba_up``.
+    """
+    fields = {f.name: f for f in examples.schema.fields}
+    cols = [key, order, *keep, label, *features]
+    schema = T.StructType([fields[key], fields[order], *[fields[c] for c in keep], T.StructField("proba_up", T.DoubleType()),
+                           T.StructField("contributions", T.ArrayType(T.DoubleType()))])
+    fn = _pass_function(list(features), label, key, order, list(keep), lr, label_delay, EXPLAINED)
+    signals = _prepare(examples, key, order, cols).mapInPandas(fn, schema).where(F.col("proba_up") >= threshold)
+    names = F.array(*map(F.lit, [*features, "intercept"]))
+    return signals.select(key, order, *keep, F.inline(F.arrays_zip(names.alias("feature"), F.col("contributions").alias("contribution"))))
+
+
 def online_standardize(examples: DataFrame, features: list[str], key: str = "symbol", order: str = "n",
                        keep: tuple[str, ...] = (), chunk_rows: int = 50_000) -> DataFrame:
     """``key, order, *keep, z_<feature>...``: each feature scaled by the moments of earlier examples.

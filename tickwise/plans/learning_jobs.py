@@ -7,17 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickwise.operators.alarms import accuracy_drops
 from tickwise.operators.backtests import walk_forward
 from tickwise.operators.evaluation import (
     cumulative_pnl,
     monitoring_summary,
+    predict_class,
     progress_report,
     threshold_replay,
     trading_summary,
 )
 from tickwise.operators.examples import monitoring_examples as monitoring_rows
 from tickwise.operators.examples import trading_examples as trading_rows
-from tickwise.operators.learning import model_state, online_logistic, online_standardize
+from tickwise.operators.learning import explain_signals, model_state, online_logistic, online_standardize
 from tickwise.operators.trainers import (
     evaluate_trading as trading_decisions,
     online_curve,
@@ -67,6 +69,18 @@ def online_model_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_state(ex, TRADING_FEATURES)
 
 
+def signal_explanations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every buy signal of the trading trainer, how much each feature pushed the probability of a rise up or down."""
+    return explain_signals(trading_rows(_features(spark, tables_dir), 6), TRADING_FEATURES)
+
+
+def accuracy_drop_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Examples at which a pair's monitoring trainer is shown to have become worse, with the accuracy before and after."""
+    examples = monitoring_rows(_features(spark, tables_dir))
+    scored = online_logistic(examples, MONITORING_FEATURES, keep=("time", "label"))
+    return accuracy_drops(predict_class(scored))
+
+
 def evaluate_trading(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-pair trading decisions as a headed CSV run folder, with the per-pair summary beside it."""
     root = output_root(spark, "trading", out)

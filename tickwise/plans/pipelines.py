@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickwise.operators.backtests import executable_backtest, slot_prices
+from tickwise.operators.backtests import executable_backtest, fill_delays, slot_prices
 from tickwise.operators.bars import price_spread, sliding_bars
 from tickwise.operators.cleaning import clean_bars, cleaning_report
 from tickwise.operators.evaluation import (
@@ -106,6 +106,14 @@ def ticks_to_executable_backtest(spark: SparkSession, tables_dir: str, out: str
     return executable_backtest(trades, cut_lineage(slot_prices(ticks)))
 
 
+def bar_fill_delay_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Per pair and UTC hour, how long trading signals wait for a tick to buy at once their bar is complete."""
+    run = ticks_to_feature_folders(spark, tables_dir, out)
+    scored = score_trading(read_table(spark, run.features), label_delay=6)
+    ticks = decode_ticks(well_formed(topic_records(spark, tables_dir)), keep=())
+    return fill_delays(threshold_signal(scored), ticks)
+
+
 # Reference SQL (DuckDB) of the tick-to-feature chain, used by the tests.
 
 TICK_FEATURES_SQL = f"""
