@@ -1,4 +1,5 @@
 from tickwise.operators.tickers import fetch_health, parse_tickers
+from tickwise.plans import ticker_jobs
 from tickwise.schemas import TICKER_RESPONSE
 
 
@@ -59,3 +60,21 @@ def test_white_space_around_a_reply_is_ignored(spark):
     bodies = ['{"price":"1.5"}\n', '\r\n{"price":"1.5"}\r\n', '\t{"price":"1.5"}\t ', '{"price":"1.5"\n']
     rows = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "i int, body string")
     assert [r[0] for r in rows.orderBy("i").select(ticker_price(F.col("body"))[0]).collect()] == [1.5, 1.5, 1.5, None]
+
+
+def test_poller_appends_new_polls_to_its_ledger(spark, scratch):
+    import datetime as dt
+    import glob
+
+    def poll(i, body):
+        return (i, dt.datetime(2024, 1, 1, 0, 0, i), "A", 200, body)
+
+    schema = "fetch_id bigint, fetched_at timestamp, symbol string, http_status int, body string"
+    for replies in ([poll(1, '{"price": "2.675"}'), poll(2, "oops")], [poll(3, '{"price": 7}')], []):
+        spark.createDataFrame(replies, schema).write.mode("append").parquet(f"{scratch}/ticker_responses.parquet")
+        polled = ticker_jobs.poll_tickers_to_ledger(spark, scratch, out=f"{scratch}/out")
+    assert sorted(tuple(r) for r in polled.collect()) == [
+        (1, "2024-01-01 00:00:01", "A", "2.67"), (3, "2024-01-01 00:00:03", "A", "7.00")]
+    parts = [open(f).read().splitlines() for f in glob.glob(f"{scratch}/out/ledger/*.csv")]
+    assert {p[0] for p in parts if p} == {"timestamp,symbol,price"}
+    assert sorted(line for p in parts for line in p[1:]) == ["2024-01-01 00:00:01,A,2.67", "2024-01-01 00:00:03,A,7.00"]

@@ -49,11 +49,6 @@ def select_features(df: DataFrame, label: str | None = None, exclude: tuple[str,
     return cols
 
 
-def chronological(df: DataFrame, key: str = "symbol", order: tuple[str, ...] = ("time", "ma1")) -> DataFrame:
-    """Rows grouped by key and in series order within each partition (no global sort)."""
-    return df.repartition(key).sortWithinPartitions(key, *order)
-
-
 def fill_features(df: DataFrame, cols: list[str]) -> DataFrame:
     """Features as doubles with null read as 0."""
     return df.withColumns({c: F.coalesce(F.col(c).cast("double"), F.lit(0.0)) for c in cols})

@@ -20,63 +20,6 @@ def series_window(key: str = "symbol", order: tuple[str, ...] = ("time", "ma1"))
     return Window.partitionBy(key).orderBy(*order)
 
 
-def rows_frame(rows: int, key: str = "symbol", order: tuple[str, ...] = ("time", "ma1")) -> WindowSpec:
-    """A frame of the last ``rows`` rows, current row included."""
-    return series_window(key, order).rowsBetween(-(rows - 1), Window.currentRow)
-
-
-def previous_value(bars: DataFrame, key: str = "symbol") -> DataFrame:
-    """``ma1_prev``: the previous bar's mean; null on a series' first row."""
-    return bars.withColumn("ma1_prev", F.lag("ma1").over(series_window(key)))
-
-
-def difference(bars: DataFrame) -> DataFrame:
-    """``ma1_diff = ma1 - ma1_prev``."""
-    return bars.withColumn("ma1_diff", F.col("ma1") - F.col("ma1_prev"))
-
-
-def pct_change(bars: DataFrame) -> DataFrame:
-    """``ma1_pct = ma1 / ma1_prev - 1`` as a fraction; null unless ``ma1_prev > 0``."""
-    return bars.withColumn("ma1_pct", F.when(F.col("ma1_prev") > 0, F.col("ma1") / F.col("ma1_prev") - 1))
-
-
-def rolling_mean(bars: DataFrame, rows: int, name: str, key: str = "symbol") -> DataFrame:
-    """Mean of ``ma1`` over the last ``rows`` rows."""
-    return bars.withColumn(name, F.avg("ma1").over(rows_frame(rows, key)))
-
-
-def rolling_std(bars: DataFrame, rows: int, name: str, key: str = "symbol") -> DataFrame:
-    """Sample standard deviation of ``ma1`` over the last ``rows`` rows; null for a single row."""
-    return bars.withColumn(name, F.stddev_samp("ma1").over(rows_frame(rows, key)))
-
-
-def rolling_zscore(bars: DataFrame, mean: str = "ma1_mean_6", std: str = "ma1_std_6",
-                   name: str = "zscore_6") -> DataFrame:
-    """``(ma1 - mean) / std`` with the current row in the frame; null unless ``std > 0``."""
-    return bars.withColumn(name, F.when(F.col(std) > 0, (F.col("ma1") - F.col(mean)) / F.col(std)))
-
-
-def rolling_volatility(bars: DataFrame, rows: int = 21, name: str = "vol_20", key: str = "symbol") -> DataFrame:
-    """Mean absolute ``ma1_pct`` over the last ``rows`` rows, nulls ignored (not a deviation)."""
-    return bars.withColumn(name, F.avg(F.abs(F.col("ma1_pct"))).over(rows_frame(rows, key)))
-
-
-def ma_cross(bars: DataFrame, short: int = 11, long: int = 21, key: str = "symbol") -> DataFrame:
-    """``ma_short_10``, ``ma_long_20`` and ``ma_cross = 1`` while short is above long (a state)."""
-    return (bars.withColumn("ma_short_10", F.avg("ma1").over(rows_frame(short, key)))
-            .withColumn("ma_long_20", F.avg("ma1").over(rows_frame(long, key)))
-            .withColumn("ma_cross", F.when(F.col("ma_short_10") > F.col("ma_long_20"), F.lit(1)).otherwise(F.lit(0))))
-
-
-def direction_label(bars: DataFrame, horizon: int = 3, key: str = "symbol") -> DataFrame:
-    """``ma1_fwd3`` (mean ``horizon`` rows later) and ``label_up3 = 1`` if it is above ``ma1``.
-
-    Ties and a missing future give 0.
-    """
-    return (bars.withColumn("ma1_fwd3", F.lead("ma1", horizon).over(series_window(key)))
-            .withColumn("label_up3", F.when(F.col("ma1_fwd3") > F.col("ma1"), F.lit(1)).otherwise(F.lit(0))))
-
-
 def _feature_columns(bars: DataFrame, w: WindowSpec, key: str, keep: tuple[str, ...] = ()) -> DataFrame:
     def frame(rows: int) -> WindowSpec:
         return w.rowsBetween(-(rows - 1), Window.currentRow)
@@ -174,13 +117,6 @@ def with_overlap(positioned: DataFrame, chunk_rows: int, back: int, ahead: int)
     return exploded.select(*positioned.columns, F.col("_slot.c").alias("_chunk"), F.col("_slot.h").alias("_home"))
 
 
-def preview(df: DataFrame, n: int = 10, order_by: tuple[str, ...] | None = None) -> DataFrame:
-    """The first ``n`` rows in the given order (a top-k, planned as ``TakeOrderedAndProject``)."""
-    if order_by:
-        return df.orderBy(*order_by).limit(n)
-    return df.limit(n)
-
-
 def features_preview(features: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` earliest feature rows by time, pair and mean, numbered from 1."""
     top = features.orderBy("time", "symbol", "ma1").limit(n)

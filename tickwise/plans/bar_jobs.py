@@ -26,9 +26,13 @@ def feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def clean_bars(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Clean the landed bars into ``out``/bars_clean, replacing what was there; counts go to ``out``/cleaning_report."""
+    """Clean the landed bars into ``out``/bars_clean, replacing what was there.
+
+    Counts go to ``out``/cleaning_report and ten of the bars as they landed to ``out``/bars_sample.
+    """
     root = output_root(spark, "clean", out)
     bars = sink_bars(spark, tables_dir)
+    write_report("sample of bars", bars.limit(10), f"{root}/bars_sample")
     write_report("cleaning report", report(bars), f"{root}/cleaning_report")
     return read_table(spark, write_table(clean(bars), f"{root}/bars_clean"))
 

@@ -10,7 +10,7 @@ from tickwise.operators.ledger import clean_ledger as clean_lines
 from tickwise.operators.ledger import latest_line, latest_per_symbol, ledger_ticks, quarantine_ledger, typed_lines
 from tickwise.plans import sql_parts
 from tickwise.plans.common import decoded_ticks, ledger_lines
-from tickwise.session import scratch_path
+from tickwise.session import output_root
 from tickwise.sources.tables import read_table, write_table
 
 
@@ -34,9 +34,9 @@ def ledger_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quarantine_ledger(ledger_lines(spark, tables_dir))
 
 
-def clean_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed, de-duplicated ledger, written as a table that replaces the previous one."""
-    path = write_table(clean_lines(ledger_lines(spark, tables_dir)), scratch_path(spark, "clean_ledger"))
+def clean_ledger(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The typed, de-duplicated ledger, written as a table to ``out`` in place of the previous one."""
+    path = write_table(clean_lines(ledger_lines(spark, tables_dir)), output_root(spark, "clean_ledger", out))
     return read_table(spark, path)
 
 

@@ -3,47 +3,51 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tickwise.operators.ledger import format_ledger
 from tickwise.operators.tickers import fetch_health, parse_tickers
 from tickwise.operators.ticks import encode_ticks
 from tickwise.plans import sql_parts
 from tickwise.plans.common import ticker_responses
-from tickwise.session import scratch_path
-from tickwise.sources.ledger import append_ledger, read_ledger_text
+from tickwise.session import cut_lineage, output_root
+from tickwise.sources.ledger import append_ledger
+from tickwise.sources.tables import read_table, write_table
 from tickwise.sources.topic import write_messages
 
+_POLLED = "seq bigint, timestamp string, symbol string, price string"
+
 
 def parse_ticker_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable prices of the landed replies with the requested pair and poll time."""
     return parse_tickers(ticker_responses(spark, tables_dir)).select("fetch_id", "fetched_at", "symbol", "price")
 
 
-def poll_tickers_to_ledger(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append each usable polled price to a CSV ledger (UTC time text, pair, two-decimal price).
+def poll_tickers_to_ledger(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Append each usable polled price to the CSV ledger ``out``/ledger as UTC time text, pair and two-decimal price.
 
-    The ledger keeps ``seq`` (the poll id) as its arrival column; failed replies give no line.
+    The table ``out``/polls beside it keeps the same lines with ``seq``, the id of their poll, and is returned. A further
+    run on the same folder appends only polls that are not there yet. Failed replies give no line.
     """
-    prices = parse_tickers(ticker_responses(spark, tables_dir))
-    lines = format_ledger(prices.withColumnRenamed("fetch_id", "seq"), time_col="fetched_at", keep=("seq",))
-    path = scratch_path(spark, "ledger")
-    append_ledger(lines, path, extra=("seq",))
-    back = read_ledger_text(spark, path, T.StructType([T.StructField("seq", T.LongType())]))
-    return back.select("seq", "timestamp", "symbol", "price")
-
-
-def publish_ticks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    root = output_root(spark, "poller", out)
+    prices = parse_tickers(ticker_responses(spark, tables_dir)).withColumnRenamed("fetch_id", "seq")
+    # An empty first part, so that the table can be read before the first line.
+    spark.createDataFrame([], _POLLED).write.mode("append").parquet(f"{root}/polls")
+    polls = spark.read.schema(_POLLED).parquet(f"{root}/polls")
+    lines = cut_lineage(format_ledger(prices.join(polls, "seq", "left_anti"), time_col="fetched_at", keep=("seq",)))
+    append_ledger(lines, f"{root}/ledger")
+    lines.select("seq", "timestamp", "symbol", "price").write.mode("append").parquet(f"{root}/polls")
+    return spark.read.schema(_POLLED).parquet(f"{root}/polls")
+
+
+def publish_ticks(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Encode each usable polled price as an ``epoch,pair,price`` message and publish it.
 
-    Offline the topic is a text folder of bare messages; the returned rows pair each message with its poll id.
+    Offline the topic is the text folder ``out``/messages of bare messages; the returned rows pair each message with its poll id.
     """
     prices = parse_tickers(ticker_responses(spark, tables_dir))
     messages = encode_ticks(prices, time_col="fetched_at", keep=("fetch_id",))
-    root = scratch_path(spark, "topic")
-    write_messages(messages, f"{root}/polls", format="parquet", keep=("fetch_id",))
-    published = spark.read.parquet(f"{root}/polls").select("fetch_id", "value")
+    root = output_root(spark, "topic", out)
+    published = read_table(spark, write_table(messages.select("fetch_id", "value"), f"{root}/polls"))
     write_messages(published, f"{root}/messages", format="text")
     return published
 
