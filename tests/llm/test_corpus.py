@@ -316,3 +316,19 @@ def test_few_pieces_are_packed_by_the_linear_program():
     # Filling from the longest piece down would leave room beside every piece of 51.
     plan = packing.plan_sequences({51: 300, 27: 300, 26: 300, 23: 600}, 100)
     assert plan.sequence.max() < 480
+
+
+def test_tokens_of_known_kinds_are_told_from_code(spark):
+    def key(i, n):
+        return hashlib.sha512(str(i).encode()).hexdigest()[:n]  # made-up keys
+
+    kinds = [lambda i: ("use ", f"ghp_{key(i, 36)}", 1), lambda i: ("see ", f"eyJ{key(i, 20)}.eyJ{key(-i, 20)}.x{key(i, 9)}", 1),
+             lambda i: ("db://app:", f"{key(i, 7)}!", 1), lambda i: ("token = ", f"settings.{'abcdefgh'[i % 8]}uth.token", 0),
+             lambda i: ("see ", f"/usr/lib/file{i}.html", 0), lambda i: ("commit ", key(i, 40), 0)]
+    findings = [(b, m, "", y) for i in range(40) for b, m, y in (kind(i) for kind in kinds)]
+    model = secret_scan.fit(spark.createDataFrame(findings, "before string, match string, after string, label int"), trees=20)
+    # The service token and the code are of kinds that the findings lack.
+    secrets = [f"glpat-{key('a', 20)}", f"eyJ{key('b', 30)}.eyJ{key('c', 30)}.{key('d', 30)}", "pa55-word"]
+    text = f"use {secrets[0]} or {secrets[1]} at postgres://admin:{secrets[2]}@host/db with token = process.env.ACCESS_TOKEN and commit {key('e', 40)}"
+    found = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), model).collect()
+    assert [r.match for r in found] == secrets

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,31 +28,25 @@ def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-#: Ids of texts labelled as good that go to every task at a time; more of them take more passes over the corpus.
+#: Ids of texts labelled as good that may go to every task; more of them are joined by a shuffle.
 TRUSTED_BLOCK = 1 << 20
 
 
 def quality_ratios(spark: SparkSession, tables_dir: str, docs: DataFrame, block: int = TRUSTED_BLOCK) -> list[float]:
     """Log ratios over all of ``docs``, with all texts labelled as good as the trusted set.
 
-    The first pass counts the whole corpus and the trusted texts of one block of ids, each further pass the trusted
-    texts of another block, so texts are never shuffled and no task holds more than about ``block`` ids.
+    The corpus is read once, however many labels there are. Up to ``block`` labels texts are not shuffled for it.
     """
     good = _table(spark, tables_dir, "labels").where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    good = storage.stored(good, "trusted-ids")
-    blocks = good.count() // block + 1
-    texts, passes = docs.select("doc_id", "text"), []
-    for at in range(blocks):
-        ids = F.broadcast(good.where(F.pmod(F.xxhash64("doc_id"), F.lit(blocks)) == at))
-        if at == 0:
-            marked = texts.join(ids.withColumn("trusted", F.lit(True)), "doc_id", "left")
-            counts = quality_rules.gram_counts(marked, F.col("trusted"))
-        else:
-            counts = quality_rules.gram_counts(texts.join(ids, "doc_id", "left_semi"), F.lit(True)).withColumn(
-                "n", F.lit(0).cast("bigint"))
-        passes.append(storage.stored(counts, "gram-counts"))
-    return quality_rules.ratios_of_counts(reduce(DataFrame.unionByName, passes).groupBy("bucket").agg(
-        F.sum("n").alias("n"), F.sum("target").alias("target")))
+    good = storage.stored(good.withColumn("trusted", F.lit(True)), "trusted-ids")
+    texts = docs.select("doc_id", "text")
+    if good.count() <= block:
+        marked = texts.join(F.broadcast(good), "doc_id", "left")
+    else:
+        # Texts without an id have no label and need no partner.
+        marked = texts.where("doc_id is not null").join(good, "doc_id", "left").unionByName(
+            texts.where("doc_id is null").withColumn("trusted", F.lit(None).cast("boolean")))
+    return quality_rules.ratios_of_counts(storage.stored(quality_rules.gram_counts(marked, F.col("trusted")), "gram-counts"))
 
 
 def rule_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Secret scanning: long strings and values given to naming words are proposed, a random forest removes the false ones.
 
 The forest sees what tells keys from other long strings: length, how often the kind of character changes, how many
-different characters there are, how much of the string dictionary words cover, whether it is part of a path, and which
-words stand beside it. It is trained on labelled findings.
+different characters there are, how much of the string dictionary words cover, whether it is part of a path, which words
+stand beside it, and whether it has the form of a known kind of token or of program code. It is trained on labelled findings.
 """
 
 from __future__ import annotations
@@ -24,11 +24,22 @@ NAMING = r"(?:api[_ -]?key|access[_ -]?key|auth(?!or(?!i))|bearer|credential|pas
 #: What is assigned to a naming word: up to a space, a quote or the next URL parameter, without closing punctuation.
 _ASSIGNED = (rf"(?<=[\s:=\"'])(?<=(?i:{NAMING})[A-Za-z0-9_-]{{0,16}}[\"']?\s{{0,3}}[:=]\s{{0,3}}[\"']?)"
              r"[^\s\"'<>&=:][^\s\"'<>&]{3,}(?:&(?![A-Za-z0-9_]+=)[^\s\"'<>&]*+)*+(?<![.,;:)])")
-#: Such a value, or sixteen or more key characters; equals signs can only end them.
-CANDIDATE = rf"{_ASSIGNED}|(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{{16,}}+(?:={{1,2}}(?![A-Za-z0-9_+/=.-]))?+"
+#: The password in an address such as scheme://user:password@host.
+_IN_ADDRESS = r"(?<=://[^\s/:@]{1,40}:)[^\s/@]{4,}(?=@)"
+#: Sixteen or more key characters; equals signs can only end them.
+_LONG = r"(?<![A-Za-z0-9_+/.-])[A-Za-z0-9_+/.-]{16,}+(?:={1,2}(?![A-Za-z0-9_+/=.-]))?+"
+CANDIDATE = rf"{_ASSIGNED}|{_IN_ADDRESS}|{_LONG}"
+#: Texts without a match of this have long candidates only; the others are costly to look for at every character.
+_POINTED_AT = rf"(?i:{NAMING})[A-Za-z0-9_-]{{0,16}}[\"']?\s{{0,3}}[:=]|://[^\s/:@]+:[^\s/@]+@"
+#: Beginnings that services give to their tokens, and web tokens of two or three parts.
+KNOWN = (r"^(?:AIza|AKIA|ASIA|gh[opsu]_|github_pat_|glpat-|hf_|npm_|[prs]k_live_|SG\.|sk-|xox[abprs]-)[A-Za-z0-9_.-]{12,}"
+         r"|^eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}")
+#: Names joined by dots, as in program code.
+CODE = r"^[A-Za-z_][a-z_]*(?:\.[A-Za-z_]+)+[\[(]?"
 OTHER = r"(?:checksum|commit|digest|etag|guid|hash|isbn|md5|order|phone|revision|sha-?[0-9]*|tracking|url|uuid|version)"
 
-FEATURES = ("length", "changes", "variety", "digits", "capitals", "covered", "path", "uuid", "named", "assigned", "other")
+FEATURES = ("length", "changes", "variety", "digits", "capitals", "covered", "path", "uuid", "named", "assigned", "other",
+            "known", "code", "address")
 
 
 def _share(match: Column, without: str) -> Column:
@@ -53,6 +64,9 @@ def with_features(findings: DataFrame) -> DataFrame:
         "named": before.rlike(NAMING).cast("double"),
         "assigned": before.rlike(r"[:=]\s*[\"']?$").cast("double"),
         "other": before.rlike(OTHER).cast("double"),
+        "known": match.rlike(KNOWN).cast("double"),
+        "code": match.rlike(CODE + "$").cast("double"),
+        "address": before.rlike("://[^ /:@]+:$").cast("double"),
     })
 
 
@@ -70,7 +84,8 @@ def candidates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
         return F.transform(found, lambda s, i: s.withField("before", F.substring(
             F.concat_ws("", F.get(found, i - 1)["match"], s["before"]), -48, 48)))
 
-    found = let(let(F.coalesce(F.col(text), F.lit("")), lambda t: spans(t, CANDIDATE)), with_neighbour)
+    found = let(let(F.coalesce(F.col(text), F.lit("")), lambda t: F.when(t.rlike(_POINTED_AT), spans(t, CANDIDATE)).otherwise(
+        spans(t, _LONG))), with_neighbour)
     return docs.select(F.col(key).alias("key"), F.explode(found).alias("s")).select(F.col("key").alias(key), "s.*")
 
 
