@@ -332,3 +332,26 @@ def test_tokens_of_known_kinds_are_told_from_code(spark):
     text = f"use {secrets[0]} or {secrets[1]} at postgres://admin:{secrets[2]}@host/db with token = process.env.ACCESS_TOKEN and commit {key('e', 40)}"
     found = secret_scan.find_secrets(spark.createDataFrame([(1, text)], "doc_id bigint, text string"), model).collect()
     assert [r.match for r in found] == secrets
+
+
+def test_trees_are_matched_in_order_and_by_tag():
+    # 1 div (2 ul, 3 p), 4 div against 1 div (3 p), 5 section, 4 div (6 p).
+    page = page_text._Tree([1, 2, 3, 4], [0, 1, 1, 0], ["div", "ul", "p", "div"])
+    wrapper = page_text._Tree([11, 13, 15, 14, 16], [0, 11, 0, 0, 14], ["div", "p", "section", "div", "p"])
+    assert page_text.match_trees(page, wrapper) == {0: 0, 1: 11, 3: 13, 4: 14}
+    assert page_text.match_trees(page, page) == {p: p for p in page.tags}
+
+
+def test_pages_with_class_names_of_their_own_share_a_wrapper(spark):
+    def page(i):
+        # Nothing in tags or classes says what a block is, and the classes are other ones on every page.
+        a, b, c = (hashlib.md5(f"{k}{i}".encode()).hexdigest().translate(str.maketrans("0123456789", "ghijklmnop")) for k in "abc")
+        extra = f"<div class='x{a}'><div>Breaking {i}</div></div>" if i % 5 == 0 else ""
+        return (f"<div class='{a}'><ul><li>Home<li>Sport</ul></div>{extra}<section class='{b}'><h1>Title {i}</h1><p>Story number {i} is told here"
+                f" at length.</p></section><div class='{c}'><p>Printed by the Daily Post</p></div>")
+
+    rows = [(i, f"http://a.example.com/{i}", page(i)) for i in range(40)]
+    texts = {r.page_id: r.text for r in page_text.extract_main_text(
+        spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
+    assert all(texts[i] == f"Title {i}\nStory number {i} is told here at length." for i in range(40) if i % 5)
+    assert all(texts[i] == f"Breaking {i}\nTitle {i}\nStory number {i} is told here at length." for i in range(0, 40, 5))
