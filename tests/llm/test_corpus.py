@@ -299,6 +299,12 @@ def test_pipeline_tells_rows_apart_without_their_ids(spark, scratch):
     assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == [(0, item), (1, PROSE), (2, other), (3, "")]
     clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
     assert sorted((r.doc_id or 0, r.text) for r in clean.collect()) == sorted((i or 0, t) for i, t in rows if t != item)
+    # A table read from files needs no copy for its row numbers.
+    docs.repartition(3).write.parquet(f"{scratch}/documents.parquet")
+    docs = spark.read.parquet(f"{scratch}/documents.parquet")
+    assert sorted(r.text for r in corpus_pipeline.keep_one_of_each(spark, docs, scratch).collect()) == sorted({t for _, t in rows})
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, scratch)
+    assert clean.columns == docs.columns and clean.count() == len(rows) - 2
 
 
 def test_short_lettered_and_assigned_secrets_are_proposed(spark):
