@@ -6,6 +6,7 @@ before it kept, written as Parquet in the shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,26 +21,43 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     return judged.where("kept").select("_doc.*")
 
 
-def _numbered(docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` with a row number ``_row`` that stays the same however often they are read; doc_ids may repeat or be null."""
-    return stored(docs.withColumn("_row", F.monotonically_increasing_id()), label)
+#: Row numbers that may go to every task.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a row number ``_row`` that stays the same however often they are read; doc_ids may repeat or be null.
+
+    A row of a Parquet table is known by its file and its place there. Other rows are written down once.
+    """
+    place = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    try:
+        return docs.select("*", place.alias("_row"))
+    except AnalysisException:
+        return stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``rows`` but those whose ``_row`` is in ``dropped``; texts are shuffled only if that table is large."""
+    dropped = stored(dropped, "dropped-rows")
+    if dropped.count() <= MAX_BROADCAST_ROWS:
+        dropped = F.broadcast(dropped)
+    return rows.join(dropped, "_row", "left_anti").drop("_row")
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each near-duplicate group: that with the smallest doc_id, or any if none has one."""
-    rows = _numbered(docs, "numbered-copies")
+    rows = _numbered(docs)
     key = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "_row").alias("_key")
     groups = near_duplicates.group_near_duplicates(rows.select(key, "text"), "_key")
-    first = groups.where("_key._row = component._row").select("_key._row")
-    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+    return _without(rows, groups.where("_key._row <> component._row").select("_key._row"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without a benchmark question in them."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    rows = _numbered(docs, "numbered-leaks")
-    leaks = decontamination.find_leaks(rows, benchmark, "_row").select("_row").distinct()
-    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
+    rows = _numbered(docs)
+    return _without(rows, decontamination.find_leaks(rows, benchmark, "_row").select("_row").distinct())
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
