@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickwise.llm import decontamination, jobs, near_duplicates, packing, personal_data, quality_rules
 from tickwise.llm.storage import stored
+from tickwise.session import remove_folder, scratch_path
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -83,8 +84,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents table; returns the packed pieces."""
-    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    """Apply all stages to the documents table; returns the packed pieces.
+
+    Each stage's documents are removed once the next stage is written, so two copies of the corpus exist at most.
+    """
+    docs, before = spark.read.parquet(f"{tables_dir}/documents.parquet"), None
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, tables_dir), name.replace(" ", "-"))
+        path = scratch_path(spark, name.replace(" ", "-"))
+        kept = stage(spark, docs, tables_dir)
+        kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
+        if before:
+            remove_folder(spark, before)
+        before = path
     return docs
