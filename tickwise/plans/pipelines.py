@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickwise.operators.backtests import executable_backtest, fill_delays, slot_prices
 from tickwise.operators.bars import price_spread, sliding_bars
 from tickwise.operators.cleaning import clean_bars, cleaning_report
+from tickwise.operators.daily_model import SHAPE_FEATURES, daily_log_loss, daily_models, forecast_days, price_shape
 from tickwise.operators.evaluation import (
     monitoring_summary,
     progress_report,
@@ -20,6 +21,7 @@ from tickwise.operators.evaluation import (
     trade_pnl,
     trading_summary,
 )
+from tickwise.operators.examples import trading_examples
 from tickwise.operators.features import build_features
 from tickwise.operators.ticks import RECORD_KEY, decode_ticks, well_formed
 from tickwise.operators.trainers import (
@@ -114,6 +116,24 @@ def bar_fill_delay_report(spark: SparkSession, tables_dir: str, out: str | None
     return fill_delays(threshold_signal(scored), ticks)
 
 
+def daily_model_trading(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Each day's bars forecast and traded with one model for all pairs, trained on what was known when the day began.
+
+    Under ``out`` (by default a fresh folder) lie the trained ``models``, one row per day, the ``forecasts`` and each
+    day's ``log_loss`` beside that of a constant forecast.
+    """
+    root = output_root(spark, "daily-model", out)
+    run = ticks_to_feature_folders(spark, tables_dir, root)
+    examples = cut_lineage(trading_examples(price_shape(read_table(spark, run.features)), 6,
+                                            feature_cols=SHAPE_FEATURES, with_exit=True))
+    models = read_table(spark, write_table(daily_models(examples), f"{root}/models"))
+    trades = trade_pnl(threshold_signal(forecast_days(examples, models)))
+    forecasts = read_table(spark, write_table(
+        trades.select("symbol", "time", "label", "ret_fwd", "proba_up", "signal", "trade_pnl"), f"{root}/forecasts"))
+    write_report("daily log loss", daily_log_loss(forecasts, models), f"{root}/log_loss")
+    return forecasts
+
+
 # Reference SQL (DuckDB) of the tick-to-feature chain, used by the tests.
 
 TICK_FEATURES_SQL = f"""
