@@ -348,6 +348,17 @@ def test_trees_are_matched_in_order_and_by_tag():
     assert page_text.match_trees(page, page) == {p: p for p in page.tags}
 
 
+def test_large_and_deep_trees_are_matched():
+    def chain(start, n):
+        return page_text._Tree([*range(start, start + n)], [0, *range(start, start + n - 1)], ["div"] * n)
+
+    def fan(start, n):
+        return page_text._Tree([*range(start, start + n)], [0] * n, ["p", "div"] * (n // 2))
+
+    for shape in (chain, fan):
+        assert page_text.match_trees(shape(1, 1500), shape(5001, 1500)) == {0: 0, **{i: i + 5000 for i in range(1, 1501)}}
+
+
 def test_pages_with_class_names_of_their_own_share_a_wrapper(spark):
     def page(i):
         # Nothing in tags or classes says what a block is, and the classes are other ones on every page.

@@ -13,11 +13,12 @@ and comments do not pass for content. A class or id says so only as a whole, and
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from html.parser import HTMLParser
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
@@ -43,9 +44,6 @@ NAMES = frozenset(("ad ads advert adverts advertisement advertising banner bread
 _TEMPLATE_SHARE = 0.6
 _LEAST_PAGES = 4
 _MAX_BROADCAST_TEXTS = 1_000_000
-#: Larger trees, and deeper ones, keep their own places: matching takes time with the product of two trees' sizes.
-_MAX_MATCHED = 1000
-_MAX_DEPTH = 100
 
 
 class _Named:
@@ -83,47 +81,51 @@ class _Tree:
     def __init__(self, places: list[int], parents: list[int], tags: list[str]):
         self.tags = {0: "", **dict(zip(places, tags, strict=True))}
         self.children: dict[int, list[int]] = {place: [] for place in self.tags}
-        self.depth = {0: 0}
         for place, parent in zip(places, parents, strict=True):
             self.children[parent].append(place)
-            self.depth[place] = self.depth[parent] + 1
 
 
 def match_trees(page: _Tree, wrapper: _Tree) -> dict[int, int]:
     """Places of ``page`` with those of ``wrapper`` they correspond to, by simple tree matching.
 
     Two nodes can match if their tags and their parents do; the order of children is kept, and as many nodes as possible
-    are matched.
+    are matched. Trees may be of any size and depth.
     """
-    if max(len(page.tags), len(wrapper.tags)) > _MAX_MATCHED or max(*page.depth.values(), *wrapper.depth.values()) > _MAX_DEPTH:
-        return {}
-    tables: dict[tuple[int, int], list[list[int]]] = {}
-
-    def weight(a: int, b: int) -> int:
-        if page.tags[a] != wrapper.tags[b]:
-            return 0
-        if (a, b) not in tables:
-            ours, theirs = page.children[a], wrapper.children[b]
-            table = [[0] * (len(theirs) + 1)]
-            for i, x in enumerate(ours):
-                row = [0]
-                for j, y in enumerate(theirs):
-                    row.append(max(row[j], table[i][j + 1], table[i][j] + weight(x, y)))
-                table.append(row)
-            tables[a, b] = table
-        return tables[a, b][-1][-1] + 1
-
-    weight(0, 0)
+    def nested(tree: _Tree, place: int) -> list[int]:
+        return [child for child in tree.children[place] if tree.children[child]]
+
+    # Pairs of nodes that could match, parents before their children. Only pairs that both have children need a table.
+    pairs, tables = [(0, 0)], {}
+    for a, b in pairs:
+        inner = defaultdict(list)
+        for y in nested(wrapper, b):
+            inner[wrapper.tags[y]].append(y)
+        pairs.extend((x, y) for x in nested(page, a) for y in inner.get(page.tags[x], ()))
+    for a, b in reversed(pairs):
+        ours, theirs = page.children[a], wrapper.children[b]
+        tags = np.array([wrapper.tags[y] for y in theirs], object)
+        parents = [(j, y) for j, y in enumerate(theirs) if wrapper.children[y]]
+        table = np.zeros((len(ours) + 1, len(theirs) + 1), np.int32)
+        for i, x in enumerate(ours):
+            weights = (tags == page.tags[x]).astype(np.int32)
+            if page.children[x]:
+                for j, y in parents:
+                    if weights[j]:
+                        weights[j] += tables[x, y][-1, -1]
+            table[i + 1, 1:] = np.maximum.accumulate(np.maximum(table[i, 1:], table[i, :-1] + weights))
+        tables[a, b] = table
     found, waiting = {}, [(0, 0)]
     while waiting:
         a, b = waiting.pop()
         found[a] = b
+        if (a, b) not in tables:
+            continue
         table, ours, theirs = tables[a, b], page.children[a], wrapper.children[b]
         i, j = len(ours), len(theirs)
         while i and j:
-            if table[i][j] == table[i - 1][j]:
+            if table[i, j] == table[i - 1, j]:
                 i -= 1
-            elif table[i][j] == table[i][j - 1]:
+            elif table[i, j] == table[i, j - 1]:
                 j -= 1
             else:
                 i, j = i - 1, j - 1
