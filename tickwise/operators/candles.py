@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickwise.operators.bars import slot_parts
 from tickwise.operators.ticks import RECORD_KEY
 
 #: Seconds of each period; every period is a whole number of the ones before it.
@@ -21,7 +22,7 @@ def candles(ticks: DataFrame, slot_col: str | None = None) -> DataFrame:
     """
     minute = F.col(slot_col) if slot_col else F.floor(F.unix_seconds("ts") / 60)
     tick = F.struct("epoch_s", *RECORD_KEY, "price")
-    minutes = ticks.where("ts is not null").groupBy("symbol", minute.alias("_minute")).agg(
+    minutes = ticks.where("ts is not null").groupBy("symbol", minute.alias("_minute"), *slot_parts(ticks, slot_col)).agg(
         F.min(tick).alias("first"), F.max(tick).alias("last"), F.max("price").alias("high"),
         F.min("price").alias("low"), F.count("*").alias("n"))
     start = F.col("_minute") * 60
