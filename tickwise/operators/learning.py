@@ -186,21 +186,24 @@ def _state_rows(k, state: _KeyState, features, lr, delay, key):
     })
 
 
-def _prepare(examples: DataFrame, key: str, order: str, cols: list[str]) -> DataFrame:
-    cols = list(dict.fromkeys(cols))
-    return examples.select(*cols).repartition(key).sortWithinPartitions(key, order)
+def _prepare(examples: DataFrame, key: str, order: str, cols: list[str], gathered: bool = False) -> DataFrame:
+    rows = examples.select(*dict.fromkeys(cols))
+    return (rows if gathered else rows.repartition(key)).sortWithinPartitions(key, order)
 
 
 def online_logistic(examples: DataFrame, features: list[str], label: str = "label", key: str = "symbol",
                     order: str = "n", lr: float = 0.01, label_delay: int = 0,
-                    keep: tuple[str, ...] = ("time",)) -> DataFrame:
-    """``key, order, *keep, proba_up``: each example's probability of a rise, scored before learning it."""
+                    keep: tuple[str, ...] = ("time",), gathered: bool = False) -> DataFrame:
+    """``key, order, *keep, proba_up``: each example's probability of a rise, scored before learning it.
+
+    ``gathered`` says that ``examples`` are partitioned by ``key`` already, so they are not shuffled again.
+    """
     fields = {f.name: f for f in examples.schema.fields}
     cols = [key, order, *keep, label, *features]
     schema = T.StructType([fields[key], fields[order], *[fields[c] for c in keep],
                            T.StructField("proba_up", T.DoubleType())])
     fn = _pass_function(list(features), label, key, order, list(keep), lr, label_delay, SCORES)
-    return _prepare(examples, key, order, cols).mapInPandas(fn, schema)
+    return _prepare(examples, key, order, cols, gathered).mapInPandas(fn, schema)
 
 
 def explain_signals(examples: DataFrame, features: list[str], threshold: float = 0.60, label: str = "label",

@@ -25,6 +25,11 @@ from tickwise.session import cut_lineage
 CSV_TEXT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
+def _gathered(features: DataFrame) -> DataFrame:
+    """Each pair's rows in one partition. The learner needs them there, so its examples are built there too: one shuffle."""
+    return features.repartition("symbol")
+
+
 def score_trading(features: DataFrame, horizon: int = 6, lr: float = 0.01, label_delay: int = 0,
                   include_lookahead: bool = False, with_exit: bool = False) -> DataFrame:
     """Trading examples scored by the online learner: ``symbol, n, time, label, ret_fwd, proba_up``.
@@ -32,10 +37,11 @@ def score_trading(features: DataFrame, horizon: int = 6, lr: float = 0.01, label
     Threshold and fee do not affect learning, so one scoring pass serves any number of them. ``with_exit`` adds
     ``time_fwd``, when the return is known.
     """
-    examples = trading_examples(features, horizon, include_lookahead=include_lookahead, with_exit=with_exit)
+    examples = trading_examples(_gathered(features), horizon, include_lookahead=include_lookahead, split_rows=None,
+                                with_exit=with_exit)
     cols = TRADING_FEATURES + (LOOKAHEAD_COLUMNS if include_lookahead else [])
     keep = ("time", "label", "ret_fwd", *(("time_fwd",) if with_exit else ()))
-    return online_logistic(examples, cols, lr=lr, label_delay=label_delay, keep=keep)
+    return online_logistic(examples, cols, lr=lr, label_delay=label_delay, keep=keep, gathered=True)
 
 
 def decide(scored: DataFrame, threshold: float = 0.60, fee_bps: float = 1.0) -> DataFrame:
@@ -79,8 +85,8 @@ def read_decisions(spark, path: str, schema) -> DataFrame:
 
 def score_online(features: DataFrame, horizon: int = 3, lr: float = 0.01, label_delay: int = 0) -> DataFrame:
     """Monitoring examples scored and classified: ``symbol, n, label, proba_up, prediction``."""
-    examples = monitoring_examples(features, horizon)
-    scored = online_logistic(examples, MONITORING_FEATURES, lr=lr, label_delay=label_delay, keep=("label",))
+    examples = monitoring_examples(_gathered(features), horizon, split_rows=None)
+    scored = online_logistic(examples, MONITORING_FEATURES, lr=lr, label_delay=label_delay, keep=("label",), gathered=True)
     return predict_class(scored)
 
 
@@ -97,8 +103,8 @@ def enriched_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr:
     """
     label = next((c for c in ("label", "y") if c in features.columns), None)
     cols = select_features(features, label)
-    examples = monitoring_examples(features, horizon, feature_cols=cols, label=label)
-    scored = online_logistic(examples, [*cols, "delta1", "delta3"], lr=lr, keep=("label",))
+    examples = monitoring_examples(_gathered(features), horizon, split_rows=None, feature_cols=cols, label=label)
+    scored = online_logistic(examples, [*cols, "delta1", "delta3"], lr=lr, keep=("label",), gathered=True)
     return accuracy_curve(cut_lineage(predict_class(scored)), window)
 
 

@@ -48,14 +48,22 @@ class FeatureRun:
     features: str
 
 
-def ticks_to_feature_folders(spark: SparkSession, tables_dir: str, out: str | None = None) -> FeatureRun:
-    """Run bars -> clean bars -> features, writing each stage and the cleaning counts under ``out``."""
+def ticks_to_feature_folders(spark: SparkSession, tables_dir: str, out: str | None = None,
+                             extra: DataFrame | None = None) -> FeatureRun:
+    """Run bars -> clean bars -> features, writing each stage and the cleaning counts under ``out``.
+
+    ``extra`` holds further columns per ``time, symbol`` for the feature table. They are joined to the narrow bars.
+    """
     root = output_root(spark, "chain", out)
     bars_path = write_table(sliding_bars(decoded_ticks(spark, tables_dir, keep=()), slot_col="_slot"), f"{root}/bars")
     bars = read_table(spark, bars_path)
     write_report("cleaning report", cleaning_report(bars), f"{root}/cleaning_report")
     clean_path = write_table(clean_bars(bars), f"{root}/bars_clean")
-    features_path = write_table(build_features(read_table(spark, clean_path)), f"{root}/features")
+    clean, more = read_table(spark, clean_path), ()
+    if extra is not None:
+        more = tuple(c for c in extra.columns if c not in ("time", "symbol"))
+        clean = read_table(spark, write_table(clean.join(extra, ["time", "symbol"]), f"{root}/bars_enriched"))
+    features_path = write_table(build_features(clean, keep=more), f"{root}/features")
     return FeatureRun(bars_path, clean_path, features_path)
 
 
@@ -87,11 +95,10 @@ def ticks_to_enriched_evaluation(spark: SparkSession, tables_dir: str, out: str
 
     The enriched table brings its own label, and the trainer finds the features by their type.
     """
-    run = ticks_to_feature_folders(spark, tables_dir, out)
     spread = price_spread(decoded_ticks(spark, tables_dir, keep=()), slot_col="_slot")
-    features = read_table(spark, run.features).drop("ma1_fwd3").withColumnRenamed("label_up3", "label")
-    path = write_table(features.join(spread, ["time", "symbol"]), f"{run.features}_enriched")
-    curve = cut_lineage(enriched_curve(read_table(spark, path)))
+    run = ticks_to_feature_folders(spark, tables_dir, out, extra=spread)
+    enriched = read_table(spark, run.features).drop("ma1_fwd3").withColumnRenamed("label_up3", "label")
+    curve = cut_lineage(enriched_curve(enriched))
     write_report("monitoring progress", progress_report(curve, every=1000), f"{run.features}_progress")
     return monitoring_summary(curve)
 
