@@ -27,6 +27,20 @@ def test_trainers_move_the_feature_table_once(spark, scratch):
     assert exchanges(trainers.score_online(features)) == 1
 
 
+def test_gathered_ticks_are_learned_from_without_another_shuffle(spark):
+    rows = [(dt.datetime(2024, 1, 1) + dt.timedelta(seconds=10 * i), s, float(100 + (i * k) % 13))
+            for s, k in (("A", 5), ("B", 7)) for i in range(60)]
+    ticks = spark.createDataFrame(rows, "ts timestamp, symbol string, price double")
+
+    def scores(source, gathered):
+        return trainers.score_online(build_features(bars.sliding_bars(source), split_rows=None), gathered=gathered)
+
+    once, again = scores(ticks.repartition("symbol"), True), scores(ticks, False)
+    assert exchanges(once) == 1 < exchanges(again)
+    found = sorted(map(tuple, once.collect()))
+    assert len(found) > 80 and found == sorted(map(tuple, again.collect()))
+
+
 def test_further_columns_of_the_bars_stay_with_their_rows(spark, scratch):
     features = stored_features(spark, scratch, keep=("ticks",))
     start = dt.datetime(2024, 1, 1)

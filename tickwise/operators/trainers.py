@@ -83,16 +83,21 @@ def read_decisions(spark, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).options(**CSV_TEXT).csv(path)
 
 
-def score_online(features: DataFrame, horizon: int = 3, lr: float = 0.01, label_delay: int = 0) -> DataFrame:
-    """Monitoring examples scored and classified: ``symbol, n, label, proba_up, prediction``."""
-    examples = monitoring_examples(_gathered(features), horizon, split_rows=None)
+def score_online(features: DataFrame, horizon: int = 3, lr: float = 0.01, label_delay: int = 0,
+                 gathered: bool = False) -> DataFrame:
+    """Monitoring examples scored and classified: ``symbol, n, label, proba_up, prediction``.
+
+    ``gathered`` says that ``features`` are partitioned by pair already, so they are not shuffled again.
+    """
+    examples = monitoring_examples(features if gathered else _gathered(features), horizon, split_rows=None)
     scored = online_logistic(examples, MONITORING_FEATURES, lr=lr, label_delay=label_delay, keep=("label",), gathered=True)
     return predict_class(scored)
 
 
-def online_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01) -> DataFrame:
+def online_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01,
+                 gathered: bool = False) -> DataFrame:
     """Accuracy after every example of the monitoring trainer, per pair; scores are checkpointed, so learning runs once."""
-    return accuracy_curve(cut_lineage(score_online(features, horizon, lr)), window)
+    return accuracy_curve(cut_lineage(score_online(features, horizon, lr, gathered=gathered)), window)
 
 
 def enriched_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01) -> DataFrame:
@@ -108,9 +113,10 @@ def enriched_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr:
     return accuracy_curve(cut_lineage(predict_class(scored)), window)
 
 
-def evaluate_online(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01) -> DataFrame:
+def evaluate_online(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01,
+                    gathered: bool = False) -> DataFrame:
     """Final ``n``, ``acc_global`` and ``acc_rolling`` per pair of the monitoring trainer."""
-    return monitoring_summary(online_curve(features, horizon, window, lr))
+    return monitoring_summary(online_curve(features, horizon, window, lr, gathered))
 
 
 def online_progress(features: DataFrame, horizon: int = 3, window: int = 500, every: int = 1000,
