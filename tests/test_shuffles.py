@@ -3,6 +3,7 @@
 import datetime as dt
 
 from tickwise.operators import bars, trainers
+from tickwise.operators.cleaning import clean_bars, cleaning_report
 from tickwise.operators.features import build_features
 from tickwise.operators.watermark import live_and_right_bars
 from tickwise.plans import common
@@ -65,3 +66,13 @@ def test_tasks_hold_no_more_records_when_the_topic_grows(spark, scratch, monkeyp
     assert exchanges(bars.sliding_bars(ticks, slot_col="_slot")) == 2
     found = {r.time: r for r in live_and_right_bars(ticks).collect()}
     assert len(found) == 205 and all(r.written and r.live_ma1 == r.ma1 for r in found.values())
+
+
+def test_counts_of_stored_clean_bars_need_no_shuffle_of_bars(spark, scratch):
+    time = dt.datetime(2024, 1, 1)
+    rows = [(time, "A", 1.0)] * 3 + [(time, "A", 2.0), (time, None, 1.0), (time, "B", float("nan")), (None, "B", 1.0)]
+    landed = spark.createDataFrame(rows, "time timestamp, symbol string, ma1 double")
+    clean_bars(landed).write.parquet(f"{scratch}/clean")
+    counts = cleaning_report(landed, spark.read.parquet(f"{scratch}/clean"))
+    assert "hashpartitioning" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert counts.collect() == cleaning_report(landed).collect() == [(7, 3, 2, 2)]

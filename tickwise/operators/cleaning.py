@@ -66,13 +66,19 @@ def _incomplete(df: DataFrame):
     return cond
 
 
-def cleaning_report(bars: DataFrame) -> DataFrame:
+def cleaning_report(bars: DataFrame, cleaned: DataFrame | None = None) -> DataFrame:
     """Row counts of cleaning: ``rows_in, rows_incomplete, rows_duplicate, rows_out``.
 
     One pass: rows are grouped by their whole content (a partial aggregate, so repeats collapse before
-    the shuffle), then one conditional aggregate counts the groups.
+    the shuffle), then one conditional aggregate counts the groups. With ``cleaned``, the stored result of
+    ``clean_bars``, its rows are counted instead and no bar is shuffled.
     """
     typed = normalize_types(bars).select(*BAR_COLUMNS)
+    if cleaned is not None:
+        counts = typed.agg(F.count(F.lit(1)).alias("rows_in"), F.count(F.when(_incomplete(typed), 1)).alias("rows_incomplete"))
+        return counts.crossJoin(cleaned.agg(F.count(F.lit(1)).alias("rows_out"))).select(
+            "rows_in", "rows_incomplete", (F.col("rows_in") - F.col("rows_incomplete") - F.col("rows_out")).alias("rows_duplicate"),
+            "rows_out")
     grouped = (typed.withColumn("_incomplete", _incomplete(typed))
                .groupBy(*BAR_COLUMNS, "_incomplete").agg(F.count(F.lit(1)).alias("_n")))
     return grouped.agg(

@@ -57,9 +57,9 @@ def ticks_to_feature_folders(spark: SparkSession, tables_dir: str, out: str | No
     root = output_root(spark, "chain", out)
     bars_path = write_table(sliding_bars(decoded_ticks(spark, tables_dir, keep=()), slot_col="_slot"), f"{root}/bars")
     bars = read_table(spark, bars_path)
-    write_report("cleaning report", cleaning_report(bars), f"{root}/cleaning_report")
     clean_path = write_table(clean_bars(bars), f"{root}/bars_clean")
     clean, more = read_table(spark, clean_path), ()
+    write_report("cleaning report", cleaning_report(bars, clean), f"{root}/cleaning_report")
     if extra is not None:
         more = tuple(c for c in extra.columns if c not in ("time", "symbol"))
         clean = read_table(spark, write_table(clean.join(extra, ["time", "symbol"]), f"{root}/bars_enriched"))
