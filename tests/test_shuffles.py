@@ -2,11 +2,13 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tickwise.operators import bars, trainers
 from tickwise.operators.cleaning import clean_bars, cleaning_report
 from tickwise.operators.features import build_features
 from tickwise.operators.watermark import live_and_right_bars
-from tickwise.plans import common
+from tickwise.plans import common, pipelines
 
 
 def stored_features(spark, scratch, keep=()):
@@ -76,3 +78,31 @@ def test_counts_of_stored_clean_bars_need_no_shuffle_of_bars(spark, scratch):
     counts = cleaning_report(landed, spark.read.parquet(f"{scratch}/clean"))
     assert "hashpartitioning" not in counts._jdf.queryExecution().executedPlan().toString()
     assert counts.collect() == cleaning_report(landed).collect() == [(7, 3, 2, 2)]
+
+
+def stored_bars(spark, scratch):
+    """Made-up clean bars: one pair with many, two with few."""
+    start = dt.datetime(2024, 1, 1)
+    rows = [(start + dt.timedelta(seconds=10 * i), s, float(100 + (i * k) % 13)) for s, k, n in (("A", 5, 300), ("B", 7, 60), (None, 3, 70))
+            for i in range(n)]
+    spark.createDataFrame(rows, "time timestamp, symbol string, ma1 double").write.parquet(f"{scratch}/clean")
+    return spark.read.parquet(f"{scratch}/clean")
+
+
+def test_only_long_series_are_cut_into_chunks(spark, scratch):
+    clean = stored_bars(spark, scratch)
+    assert exchanges(build_features(clean, split_rows=300)) == 1
+    some, whole = build_features(clean, split_rows=100), build_features(clean, split_rows=None)
+    assert whole.count() > 350 and some.exceptAll(whole).isEmpty() and whole.exceptAll(some).isEmpty()
+
+
+def test_trainers_shuffle_bars_not_the_wide_features_made_of_them(spark, scratch):
+    clean = stored_bars(spark, scratch).where(F.col("symbol").isNotNull())
+    build_features(clean).write.parquet(f"{scratch}/features")
+    run = pipelines.FeatureRun("", f"{scratch}/clean", f"{scratch}/features")
+    features, stored = pipelines.gathered_features(spark, run).where(F.col("symbol").isNotNull()), spark.read.parquet(run.features)
+    scored = trainers.score_trading(features, gathered=True)
+    moved = [line for line in scored._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange " in line]
+    assert len(moved) == 1 and "vol_20" not in moved[0]
+    assert scored.exceptAll(trainers.score_trading(stored)).isEmpty() and scored.count() > 300
+    assert features.exceptAll(stored).isEmpty() and stored.exceptAll(features).isEmpty()

@@ -31,14 +31,15 @@ def _gathered(features: DataFrame) -> DataFrame:
 
 
 def score_trading(features: DataFrame, horizon: int = 6, lr: float = 0.01, label_delay: int = 0,
-                  include_lookahead: bool = False, with_exit: bool = False) -> DataFrame:
+                  include_lookahead: bool = False, with_exit: bool = False, gathered: bool = False) -> DataFrame:
     """Trading examples scored by the online learner: ``symbol, n, time, label, ret_fwd, proba_up``.
 
     Threshold and fee do not affect learning, so one scoring pass serves any number of them. ``with_exit`` adds
-    ``time_fwd``, when the return is known.
+    ``time_fwd``, when the return is known. ``gathered`` says that ``features`` are partitioned by pair already, so they are
+    not shuffled again.
     """
-    examples = trading_examples(_gathered(features), horizon, include_lookahead=include_lookahead, split_rows=None,
-                                with_exit=with_exit)
+    examples = trading_examples(features if gathered else _gathered(features), horizon, include_lookahead=include_lookahead,
+                                split_rows=None, with_exit=with_exit)
     cols = TRADING_FEATURES + (LOOKAHEAD_COLUMNS if include_lookahead else [])
     keep = ("time", "label", "ret_fwd", *(("time_fwd",) if with_exit else ()))
     return online_logistic(examples, cols, lr=lr, label_delay=label_delay, keep=keep, gathered=True)
@@ -50,10 +51,12 @@ def decide(scored: DataFrame, threshold: float = 0.60, fee_bps: float = 1.0) ->
 
 
 def evaluate_trading(features: DataFrame, horizon: int = 6, threshold: float = 0.60, fee_bps: float = 1.0,
-                     lr: float = 0.01, label_delay: int = 0, include_lookahead: bool = False) -> DataFrame:
+                     lr: float = 0.01, label_delay: int = 0, include_lookahead: bool = False,
+                     gathered: bool = False) -> DataFrame:
     """Per-pair decisions of the trading trainer: ``symbol, n, time, proba_up, signal, y_true, ret_fwd,
     trade_pnl``. Long or flat, never short."""
-    return decide(score_trading(features, horizon, lr, label_delay, include_lookahead), threshold, fee_bps)
+    scored = score_trading(features, horizon, lr, label_delay, include_lookahead, gathered=gathered)
+    return decide(scored, threshold, fee_bps)
 
 
 def trading_run_summary(features: DataFrame, **kwargs) -> DataFrame:
@@ -71,10 +74,11 @@ def write_decisions(decisions: DataFrame, root: str, threshold: float, fee_bps:
                     run_time: datetime | None = None) -> str:
     """Overwrite a headed CSV folder of decisions named after the run; written in parallel.
 
-    Texts are written as they are (pairs with spaces around keep them).
+    Texts are written as they are (pairs with spaces around keep them). The files are compressed with gzip, which CSV readers
+    unpack by themselves and which leaves a third of their size.
     """
     path = f"{root.rstrip('/')}/{run_name(threshold, fee_bps, run_time)}"
-    decisions.write.mode("overwrite").options(**CSV_TEXT).csv(path)
+    decisions.write.mode("overwrite").options(**CSV_TEXT, compression="gzip").csv(path)
     return path
 
 
@@ -100,7 +104,8 @@ def online_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: f
     return accuracy_curve(cut_lineage(score_online(features, horizon, lr, gathered=gathered)), window)
 
 
-def enriched_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01) -> DataFrame:
+def enriched_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr: float = 0.01,
+                   gathered: bool = False) -> DataFrame:
     """Accuracy curve of the monitoring trainer on a table with columns of its own.
 
     Every numeric column is a feature, whatever its name. A ``label`` or ``y`` column is kept as the label; without
@@ -108,7 +113,8 @@ def enriched_curve(features: DataFrame, horizon: int = 3, window: int = 500, lr:
     """
     label = next((c for c in ("label", "y") if c in features.columns), None)
     cols = select_features(features, label)
-    examples = monitoring_examples(_gathered(features), horizon, split_rows=None, feature_cols=cols, label=label)
+    source = features if gathered else _gathered(features)
+    examples = monitoring_examples(source, horizon, split_rows=None, feature_cols=cols, label=label)
     scored = online_logistic(examples, [*cols, "delta1", "delta3"], lr=lr, keep=("label",), gathered=True)
     return accuracy_curve(cut_lineage(predict_class(scored)), window)
 

@@ -39,13 +39,21 @@ from tickwise.session import cut_lineage, output_root
 from tickwise.sources.tables import read_table, write_table
 
 
+#: Clean bars that a trainer's task takes in, so that its memory does not grow with the topic.
+BARS_PER_TASK = 500_000
+
+
 @dataclass
 class FeatureRun:
-    """Folders written by one run of the tick-to-feature chain."""
+    """Folders written by one run of the tick-to-feature chain.
+
+    ``clean`` holds the bars that the features are made of, with the columns ``further`` that go with them.
+    """
 
     bars: str
     clean: str
     features: str
+    further: tuple[str, ...] = ()
 
 
 def ticks_to_feature_folders(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -62,9 +70,21 @@ def ticks_to_feature_folders(spark: SparkSession, tables_dir: str, out: str | No
     write_report("cleaning report", cleaning_report(bars, clean), f"{root}/cleaning_report")
     if extra is not None:
         more = tuple(c for c in extra.columns if c not in ("time", "symbol"))
-        clean = read_table(spark, write_table(clean.join(extra, ["time", "symbol"]), f"{root}/bars_enriched"))
+        clean_path = write_table(clean.join(extra, ["time", "symbol"]), f"{root}/bars_enriched")
+        clean = read_table(spark, clean_path)
     features_path = write_table(build_features(clean, keep=more), f"{root}/features")
-    return FeatureRun(bars_path, clean_path, features_path)
+    return FeatureRun(bars_path, clean_path, features_path, more)
+
+
+def gathered_features(spark: SparkSession, run: FeatureRun) -> DataFrame:
+    """The run's feature table with all rows of a pair in one partition, as the trainers need them.
+
+    Features are many times as wide as the bars they are made of. So the bars are shuffled and the features worked out again
+    behind the shuffle; the rows are those of the features folder.
+    """
+    clean = read_table(spark, run.clean)
+    tasks = max(spark.sparkContext.defaultParallelism, clean.count() // BARS_PER_TASK + 1)
+    return build_features(clean.repartition(tasks, "symbol"), split_rows=None, keep=run.further)
 
 
 def ticks_to_features(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
@@ -75,7 +95,7 @@ def ticks_to_features(spark: SparkSession, tables_dir: str, out: str | None = No
 def ticks_to_trading_summary(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-pair trading results from the landed tick topic; decisions are written as a CSV run folder."""
     run = ticks_to_feature_folders(spark, tables_dir, out)
-    decisions = evaluate_trading(read_table(spark, run.features))
+    decisions = evaluate_trading(gathered_features(spark, run), gathered=True)
     path = write_decisions(decisions, f"{run.features}_decisions", 0.60, 1.0)
     written = read_decisions(spark, path, decisions.schema)
     return trading_summary(written)
