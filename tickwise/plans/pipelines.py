@@ -129,7 +129,7 @@ def ticks_to_executable_backtest(spark: SparkSession, tables_dir: str, out: str
     Labels are learned only once known. Prices and scored signals are read more than once and so checkpointed.
     """
     run = ticks_to_feature_folders(spark, tables_dir, out)
-    scored = score_trading(read_table(spark, run.features), label_delay=6, with_exit=True)
+    scored = score_trading(gathered_features(spark, run), label_delay=6, with_exit=True, gathered=True)
     trades = cut_lineage(trade_pnl(threshold_signal(scored)).select("symbol", "n", "time", "time_fwd", "signal", "trade_pnl"))
     ticks = decode_ticks(well_formed(topic_records(spark, tables_dir)), keep=tuple(RECORD_KEY))
     return executable_backtest(trades, cut_lineage(slot_prices(ticks)))
@@ -138,7 +138,7 @@ def ticks_to_executable_backtest(spark: SparkSession, tables_dir: str, out: str
 def bar_fill_delay_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per pair and UTC hour, how long trading signals wait for a tick to buy at once their bar is complete."""
     run = ticks_to_feature_folders(spark, tables_dir, out)
-    scored = score_trading(read_table(spark, run.features), label_delay=6)
+    scored = score_trading(gathered_features(spark, run), label_delay=6, gathered=True)
     ticks = decode_ticks(well_formed(topic_records(spark, tables_dir)), keep=())
     return fill_delays(threshold_signal(scored), ticks)
 
