@@ -104,8 +104,7 @@ def ticks_to_trading_summary(spark: SparkSession, tables_dir: str, out: str | No
 def ticks_to_online_evaluation(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Per-pair accuracies of the monitoring trainer from the landed tick topic; writes all progress rows."""
     run = ticks_to_feature_folders(spark, tables_dir, out)
-    features = read_table(spark, run.features)
-    curve = cut_lineage(online_curve(features))
+    curve = cut_lineage(online_curve(gathered_features(spark, run), gathered=True))
     write_report("monitoring progress", progress_report(curve, every=1000), f"{run.features}_progress")
     return monitoring_summary(curve)
 
@@ -117,8 +116,8 @@ def ticks_to_enriched_evaluation(spark: SparkSession, tables_dir: str, out: str
     """
     spread = price_spread(decoded_ticks(spark, tables_dir, keep=()), slot_col="_slot")
     run = ticks_to_feature_folders(spark, tables_dir, out, extra=spread)
-    enriched = read_table(spark, run.features).drop("ma1_fwd3").withColumnRenamed("label_up3", "label")
-    curve = cut_lineage(enriched_curve(enriched))
+    enriched = gathered_features(spark, run).drop("ma1_fwd3").withColumnRenamed("label_up3", "label")
+    curve = cut_lineage(enriched_curve(enriched, gathered=True))
     write_report("monitoring progress", progress_report(curve, every=1000), f"{run.features}_progress")
     return monitoring_summary(curve)
 
