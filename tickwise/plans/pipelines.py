@@ -150,8 +150,8 @@ def daily_model_trading(spark: SparkSession, tables_dir: str, out: str | None =
     """
     root = output_root(spark, "daily-model", out)
     run = ticks_to_feature_folders(spark, tables_dir, root)
-    examples = cut_lineage(trading_examples(price_shape(read_table(spark, run.features)), 6,
-                                            feature_cols=SHAPE_FEATURES, with_exit=True))
+    examples = cut_lineage(trading_examples(price_shape(gathered_features(spark, run)), 6, feature_cols=SHAPE_FEATURES,
+                                            split_rows=None, with_exit=True))
     models = read_table(spark, write_table(daily_models(examples), f"{root}/models"))
     trades = trade_pnl(threshold_signal(forecast_days(examples, models)))
     forecasts = read_table(spark, write_table(
