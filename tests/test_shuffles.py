@@ -83,8 +83,8 @@ def test_counts_of_stored_clean_bars_need_no_shuffle_of_bars(spark, scratch):
 def stored_bars(spark, scratch):
     """Made-up clean bars: one pair with many, two with few."""
     start = dt.datetime(2024, 1, 1)
-    rows = [(start + dt.timedelta(seconds=10 * i), s, float(100 + (i * k) % 13)) for s, k, n in (("A", 5, 300), ("B", 7, 60), (None, 3, 70))
-            for i in range(n)]
+    rows = [(start + dt.timedelta(seconds=10 * i), s, float(100 + (i * k) % 13))
+            for s, k, n in (("A", 5, 300), ("B", 7, 60), (None, 3, 70)) for i in range(n)]
     spark.createDataFrame(rows, "time timestamp, symbol string, ma1 double").write.parquet(f"{scratch}/clean")
     return spark.read.parquet(f"{scratch}/clean")
 
@@ -100,7 +100,8 @@ def test_trainers_shuffle_bars_not_the_wide_features_made_of_them(spark, scratch
     clean = stored_bars(spark, scratch).where(F.col("symbol").isNotNull())
     build_features(clean).write.parquet(f"{scratch}/features")
     run = pipelines.FeatureRun("", f"{scratch}/clean", f"{scratch}/features")
-    features, stored = pipelines.gathered_features(spark, run).where(F.col("symbol").isNotNull()), spark.read.parquet(run.features)
+    stored = spark.read.parquet(run.features)
+    features = pipelines.gathered_features(spark, run).where(F.col("symbol").isNotNull())
     scored = trainers.score_trading(features, gathered=True)
     moved = [line for line in scored._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange " in line]
     assert len(moved) == 1 and "vol_20" not in moved[0]
